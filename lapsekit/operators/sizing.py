@@ -1,0 +1,18 @@
+"""Broadcast a side only behind a checked size bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_at_most(df: DataFrame, max_rows: int) -> DataFrame:
+    """Broadcast hint when ``df`` has at most ``max_rows`` rows, else unchanged.
+
+    The check reads at most ``max_rows + 1`` rows. Above the bound the join
+    falls back to the planner's choice, where adaptive execution can still
+    pick a broadcast from the real shuffle size or split skewed keys.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

@@ -1,0 +1,11 @@
+"""Reference SQL for the jobs whose result SQL can state, keyed by job name.
+
+Each statement runs unchanged in DuckDB over the input tables registered as
+views under their own names, and is what the tests compare the Spark jobs
+with. The statements live beside the jobs they check; this module only
+collects them.
+"""
+
+from __future__ import annotations
+
+SQL: dict[str, str] = {}

@@ -1,0 +1,45 @@
+"""Write state changes back to the operational database as keyed updates.
+
+Spark's JDBC writer can only insert, so the change set (one row per changed
+record and column, never the unchanged rest of the table) is appended to a
+staging table in parallel, and one set-based statement per target table,
+generated here, applies it on the database side as a keyed update.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+CHANGE_COLUMNS = ("table_name", "key_column", "key_value", "column_name", "old_value", "new_value")
+
+
+def column_changes(before: DataFrame, after: DataFrame, table: str, key: str, columns: Sequence[str]) -> DataFrame:
+    """One row per (record, column) whose value differs between the versions."""
+    b = before.select(key, *[F.col(c).alias(f"_old_{c}") for c in columns])
+    joined = after.select(key, *columns).join(b, key, "inner")
+    entries = F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"_old_{c}").cast("string").alias("old_value"),
+                 F.col(c).cast("string").alias("new_value"), (~F.col(c).eqNullSafe(F.col(f"_old_{c}"))).alias("_d"))
+        for c in columns
+    ])
+    return joined.select(F.col(key).cast("string").alias("key_value"), F.inline(entries)).where("_d").select(
+        F.lit(table).alias("table_name"), F.lit(key).alias("key_column"), "key_value", "column_name", "old_value", "new_value"
+    )
+
+
+def write_staging(changes: DataFrame, url: str, staging_table: str, properties: dict | None = None, partitions: int = 8) -> None:
+    """Append the change set to a staging table over JDBC, ``partitions`` connections at a time."""
+    changes.repartition(partitions).write.mode("append").jdbc(url, staging_table, properties=properties or {})
+
+
+def update_statement(target: str, staging_table: str, key: str, column: str, sql_type: str) -> str:
+    """A set-based keyed update applying one column's staged changes (ANSI SQL)."""
+    return (
+        f"UPDATE {target} SET {column} = (SELECT CAST(s.new_value AS {sql_type}) FROM {staging_table} s "
+        f"WHERE s.table_name = '{target}' AND s.column_name = '{column}' AND s.key_value = CAST({target}.{key} AS VARCHAR(64))) "
+        f"WHERE EXISTS (SELECT 1 FROM {staging_table} s WHERE s.table_name = '{target}' AND s.column_name = '{column}' "
+        f"AND s.key_value = CAST({target}.{key} AS VARCHAR(64)))"
+    )
