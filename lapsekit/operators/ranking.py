@@ -7,6 +7,13 @@ partition in its upper bits and the position in its lower bits), and shifted
 by the running total of the partition sizes. Only one row per partition
 reaches the offset computation, so its size is bounded by the partition
 count, not by the data.
+
+The numbered rows are checkpointed to the session's shared checkpoint
+folder before they are used twice (for the sizes and for the positions):
+range bounds are sampled from the input, whose row order after a shuffle
+can differ between two reads, so without a single materialised copy the
+two uses could see different partitionings. The checkpoint also keeps the
+numbering stable when an executor is lost and tasks are rerun.
 """
 
 from __future__ import annotations
@@ -16,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapsekit.sinks.store import scratch_root
+
 _POS_BITS = 33
 
 
@@ -46,10 +55,12 @@ def with_global_rank(
         base = base.withColumn("_tb", F.monotonically_increasing_id())
         keys = keys + [F.col("_tb")]
     ordered = base.repartitionByRange(_partitions(df, partitions), *keys).sortWithinPartitions(*keys)
+    scratch_root(df.sparkSession)
     tagged = (
         ordered.withColumn("_rid", F.monotonically_increasing_id())
         .withColumn("_pid", F.shiftright("_rid", _POS_BITS))
         .withColumn("_pos", F.col("_rid") - F.shiftleft(F.col("_pid"), _POS_BITS))
+        .checkpoint(eager=True)
     )
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a bounded, broadcastable table of offsets.

@@ -8,4 +8,24 @@ collects them.
 
 from __future__ import annotations
 
-SQL: dict[str, str] = {}
+from lapsekit.plans import certificates, escalation
+
+SQL: dict[str, str] = {
+    "needs_attention_notices": escalation.NEEDS_ATTENTION_NOTICES_SQL,
+    "critical_notices": escalation.CRITICAL_NOTICES_SQL,
+    "needs_attention_advance": escalation.NEEDS_ATTENTION_ADVANCE_SQL,
+    "needs_attention_advance_delivered": escalation.NEEDS_ATTENTION_ADVANCE_DELIVERED_SQL,
+    "critical_advance": escalation.CRITICAL_ADVANCE_SQL,
+    "critical_advance_delivered": escalation.CRITICAL_ADVANCE_DELIVERED_SQL,
+    "cert_reminder_notices": certificates.CERT_REMINDER_NOTICES_SQL,
+    "cert_final_notices": certificates.CERT_FINAL_NOTICES_SQL,
+    "cert_reminder_mark_sent": certificates.CERT_REMINDER_MARK_SENT_SQL,
+    "cert_final_mark_sent": certificates.CERT_FINAL_MARK_SENT_SQL,
+    "certificates_long": certificates.CERTIFICATES_LONG_SQL,
+    "cert_due_counts": certificates.CERT_DUE_COUNTS_SQL,
+    "uncontactable_investigators": certificates.UNCONTACTABLE_INVESTIGATORS_SQL,
+    "flags_blocking_renewal": certificates.FLAGS_BLOCKING_RENEWAL_SQL,
+    "cert_status_summary": certificates.CERT_STATUS_SUMMARY_SQL,
+    "shared_mailboxes": certificates.SHARED_MAILBOXES_SQL,
+    "cert_catch_up": certificates.CERT_CATCH_UP_SQL,
+}

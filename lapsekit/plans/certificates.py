@@ -24,7 +24,7 @@ from lapsekit.operators.reshape import unpivot_certificates
 from lapsekit.operators.state import mark_sent
 from lapsekit.params import RunParams
 from lapsekit.plans import messages
-from lapsekit.rules import CERTIFICATE_RULES, CERTIFICATES, Certificate, CertificateRule
+from lapsekit.rules import CERTIFICATE_RULES, CERTIFICATES, FINAL, REMINDER, Certificate, CertificateRule
 from lapsekit.sinks.outbox import read_outbox, write_outbox
 from lapsekit.sinks.store import Store
 from lapsekit.sinks.versions import VersionedTable
@@ -261,3 +261,156 @@ def catch_up(investigators: DataFrame, start: dt.date, end: dt.date, rules: Sequ
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ------------------------------------------------------------- reference SQL
+
+def _lit(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+def _long_sql(flag_family: str) -> str:
+    parts = [
+        f"SELECT investigator_id, name, email_address, '{c.name}' AS cert, {c.position} AS cert_pos, "
+        f"{c.expiry} AS expiry_date, {getattr(c, flag_family)} AS sent FROM investigators"
+        for c in CERTIFICATES
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+def _due_cert_sql(rule: CertificateRule) -> str:
+    return f"""
+  SELECT * FROM ({_long_sql(rule.flag)}) c
+  WHERE expiry_date IS NOT NULL AND email_address IS NOT NULL AND trim(email_address, ' ') <> ''
+    AND date_diff('day', DATE '2002-01-01', expiry_date) BETWEEN {rule.lo} AND {rule.hi}
+    AND (sent IS NULL OR sent = 0)"""
+
+
+def _cert_notices_sql(rule: CertificateRule) -> str:
+    return f"""
+WITH due AS ({_due_cert_sql(rule)})
+SELECT DATE '2002-01-01' AS run_date, {_lit(rule.job)} AS job, 'reminder' AS kind, investigator_id, cert, name,
+       expiry_date, 'reminders@example.org' AS sender, [email_address, 'admin@example.org'] AS recipients,
+       CAST(row_number() OVER (ORDER BY cert_pos, expiry_date, investigator_id) AS INTEGER) AS notice_rank,
+       printf({_lit(rule.subject)}, cert) AS subject,
+       printf({_lit(rule.body)}, coalesce(name, ''), cert, strftime(expiry_date, '%Y-%m-%d')) AS body
+FROM due
+"""
+
+
+def _mark_sent_sql(rule: CertificateRule) -> str:
+    cols = []
+    for f in schemas.INVESTIGATORS.fieldNames():
+        cert = next((c for c in CERTIFICATES if rule.flag_column(c) == f), None)
+        if cert is None:
+            cols.append(f)
+        else:
+            cols.append(
+                f"CASE WHEN EXISTS (SELECT 1 FROM hit h WHERE h.investigator_id = i.investigator_id "
+                f"AND h.cert = '{cert.name}') THEN 1 ELSE {f} END AS {f}"
+            )
+    return f"""
+WITH due AS ({_due_cert_sql(rule)}),
+ok AS (SELECT DISTINCT investigator_id, cert FROM deliveries
+       WHERE job = {_lit(rule.job)} AND kind = 'reminder' AND run_date = DATE '2002-01-01' AND ok),
+hit AS (SELECT due.investigator_id, due.cert FROM due JOIN ok
+        ON ok.investigator_id = due.investigator_id AND ok.cert = due.cert)
+SELECT {", ".join(cols)} FROM investigators i
+"""
+
+
+_ALL_LONG = "\nUNION ALL\n".join(
+    f"SELECT investigator_id, name, email_address, '{c.name}' AS cert, {c.position} AS cert_pos, {c.expiry} AS expiry_date, "
+    f"{c.sent_60} AS sent_60, {c.sent_30} AS sent_30 FROM investigators"
+    for c in CERTIFICATES
+)
+
+CERT_REMINDER_NOTICES_SQL = _cert_notices_sql(REMINDER)
+CERT_FINAL_NOTICES_SQL = _cert_notices_sql(FINAL)
+CERT_REMINDER_MARK_SENT_SQL = _mark_sent_sql(REMINDER)
+CERT_FINAL_MARK_SENT_SQL = _mark_sent_sql(FINAL)
+
+CERTIFICATES_LONG_SQL = f"""
+SELECT investigator_id, cert, CAST(cert_pos AS INTEGER) AS cert_pos, expiry_date,
+       CAST(sent_60 AS INTEGER) AS sent_60, CAST(sent_30 AS INTEGER) AS sent_30
+FROM ({_ALL_LONG}) l
+"""
+
+CERT_DUE_COUNTS_SQL = f"""
+WITH grid AS (
+  SELECT * FROM (VALUES ('cert_reminder'), ('cert_final')) j(job), (VALUES ('APL'), ('GCP'), ('HSP')) c(cert)
+), due AS (
+  SELECT 'cert_reminder' AS job, cert FROM ({_due_cert_sql(REMINDER)}) a
+  UNION ALL
+  SELECT 'cert_final' AS job, cert FROM ({_due_cert_sql(FINAL)}) b
+)
+SELECT g.job, g.cert, CAST(count(d.cert) AS BIGINT) AS due_count
+FROM grid g LEFT JOIN due d ON d.job = g.job AND d.cert = g.cert
+GROUP BY g.job, g.cert
+"""
+
+UNCONTACTABLE_INVESTIGATORS_SQL = f"""
+WITH l AS ({_ALL_LONG}),
+q AS (
+  SELECT * FROM l
+  WHERE (email_address IS NULL OR trim(email_address, ' ') = '') AND expiry_date IS NOT NULL AND (
+    (date_diff('day', DATE '2002-01-01', expiry_date) BETWEEN 0 AND 30 AND (sent_60 IS NULL OR sent_60 = 0))
+    OR (date_diff('day', DATE '2002-01-01', expiry_date) BETWEEN 0 AND 7 AND (sent_30 IS NULL OR sent_30 = 0)))
+)
+SELECT investigator_id, any_value(name) AS name, any_value(email_address) AS email_address,
+       list(DISTINCT cert ORDER BY cert) AS certs
+FROM q GROUP BY investigator_id
+"""
+
+FLAGS_BLOCKING_RENEWAL_SQL = f"""
+WITH l AS ({_ALL_LONG})
+SELECT investigator_id, cert, '60_day' AS flag, expiry_date FROM l
+WHERE sent_60 = 1 AND date_diff('day', DATE '2002-01-01', expiry_date) > 30
+UNION ALL
+SELECT investigator_id, cert, '30_day' AS flag, expiry_date FROM l
+WHERE sent_30 = 1 AND date_diff('day', DATE '2002-01-01', expiry_date) > 7
+"""
+
+CERT_STATUS_SUMMARY_SQL = f"""
+WITH l AS ({_ALL_LONG}),
+b AS (
+  SELECT cert, CASE WHEN expiry_date IS NULL THEN 'missing'
+                    WHEN date_diff('day', DATE '2002-01-01', expiry_date) < 0 THEN 'expired'
+                    WHEN date_diff('day', DATE '2002-01-01', expiry_date) <= 7 THEN 'final_window'
+                    WHEN date_diff('day', DATE '2002-01-01', expiry_date) <= 30 THEN 'reminder_window'
+                    ELSE 'valid' END AS bucket
+  FROM l
+), grid AS (
+  SELECT * FROM (VALUES ('APL'), ('GCP'), ('HSP')) c(cert),
+                (VALUES ('missing'), ('expired'), ('final_window'), ('reminder_window'), ('valid')) k(bucket)
+)
+SELECT g.cert, g.bucket, CAST(count(b.cert) AS BIGINT) AS investigators
+FROM grid g LEFT JOIN b ON b.cert = g.cert AND b.bucket = g.bucket
+GROUP BY g.cert, g.bucket
+"""
+
+SHARED_MAILBOXES_SQL = """
+WITH f AS (
+  SELECT investigator_id, lower(trim(email_address, ' ')) AS mailbox FROM investigators
+  WHERE email_address IS NOT NULL
+)
+SELECT mailbox, CAST(count(*) AS BIGINT) AS investigators, list(investigator_id ORDER BY investigator_id) AS investigator_ids
+FROM f WHERE mailbox <> '' GROUP BY mailbox HAVING count(*) >= 2
+"""
+
+# Brute force: every replayed day is tried and the first qualifying one kept.
+CERT_CATCH_UP_SQL = f"""
+WITH l AS ({_ALL_LONG}),
+days AS (SELECT CAST(d AS DATE) AS d FROM range(DATE '2002-01-01', DATE '2002-02-01', INTERVAL 1 DAY) t(d)),
+ok AS (SELECT * FROM l WHERE expiry_date IS NOT NULL AND email_address IS NOT NULL AND trim(email_address, ' ') <> ''),
+r AS (
+  SELECT min(days.d) AS run_date, 'cert_reminder' AS job, investigator_id, cert, expiry_date FROM ok, days
+  WHERE date_diff('day', days.d, expiry_date) BETWEEN 0 AND 30 AND (sent_60 IS NULL OR sent_60 = 0)
+  GROUP BY investigator_id, cert, expiry_date
+  UNION ALL
+  SELECT min(days.d) AS run_date, 'cert_final' AS job, investigator_id, cert, expiry_date FROM ok, days
+  WHERE date_diff('day', days.d, expiry_date) BETWEEN 0 AND 7 AND (sent_30 IS NULL OR sent_30 = 0)
+  GROUP BY investigator_id, cert, expiry_date
+)
+SELECT run_date, job, investigator_id, cert, expiry_date FROM r
+"""

@@ -23,7 +23,8 @@ from lapsekit.operators.ranking import with_global_rank
 from lapsekit.operators.state import advance_all, advance_delivered, changed_rows
 from lapsekit.params import RunParams
 from lapsekit.plans import messages
-from lapsekit.rules import EscalationRule
+from lapsekit import schemas
+from lapsekit.rules import CRITICAL, NEEDS_ATTENTION, EscalationRule
 from lapsekit.sinks.outbox import read_outbox, write_outbox
 from lapsekit.sinks.store import Store
 from lapsekit.sinks.versions import VersionedTable
@@ -154,3 +155,79 @@ def run_advance(
     changed = changed_rows(submissions, result, "submission_id", ["expirystatus", rule.flag]).count()
     messages.append_audit(messages.run_event(spark, rule.job, "updated", changed, params), store.audit)
     return result
+
+
+# ------------------------------------------------------------- reference SQL
+
+def _lit(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+def _due_sql(rule: EscalationRule) -> str:
+    return (
+        f"expiry_date IS NOT NULL AND date_diff('day', DATE '2002-01-01', expiry_date) <= {rule.window_days} "
+        f"AND expirystatus = {_lit(rule.status)} AND {rule.flag} = 0"
+    )
+
+
+def _notices_sql(rule: EscalationRule) -> str:
+    return f"""
+WITH due AS (
+  SELECT project, regbody, expiry_date FROM irb_submissions WHERE {_due_sql(rule)}
+), pairs AS (
+  SELECT d.project, d.regbody, d.expiry_date, c.emailaddress
+  FROM due d JOIN projectemails c ON c.project = d.project
+  WHERE c.emailaddress IS NOT NULL
+), keyed AS (
+  SELECT project, regbody, expiry_date, list(emailaddress ORDER BY emailaddress) AS addrs
+  FROM pairs GROUP BY project, regbody, expiry_date
+)
+SELECT DATE '2002-01-01' AS run_date, {_lit(rule.job)} AS job, 'reminder' AS kind,
+       project, regbody, expiry_date, 'reminders@example.org' AS sender,
+       list_append(addrs, 'admin@example.org') AS recipients,
+       CAST(row_number() OVER (ORDER BY expiry_date, project, regbody NULLS FIRST) AS INTEGER) AS notice_rank,
+       printf({_lit(rule.subject)}, project, coalesce(regbody, '')) AS subject,
+       printf({_lit(rule.body)}, project, coalesce(regbody, ''), strftime(expiry_date, '%Y-%m-%d')) AS body
+FROM keyed
+"""
+
+
+def _advance_sql(rule: EscalationRule, scope: str) -> str:
+    cols = schemas.IRB_SUBMISSIONS.fieldNames()
+    if scope == "all_due":
+        hit = f"({_due_sql(rule)}) AND (SELECT count(*) > 0 FROM delivered)"
+    else:
+        hit = (
+            f"({_due_sql(rule)}) AND EXISTS (SELECT 1 FROM delivered k WHERE k.project = s.project "
+            "AND k.regbody IS NOT DISTINCT FROM s.regbody AND k.expiry_date = s.expiry_date)"
+        )
+    select = []
+    for c in cols:
+        if c == "expirystatus":
+            select.append(f"CASE WHEN {hit} THEN {_lit(rule.next_status)} ELSE expirystatus END AS expirystatus")
+        elif c == rule.flag:
+            select.append(f"CASE WHEN {hit} THEN 1 ELSE {c} END AS {c}")
+        else:
+            select.append(c)
+    return f"""
+WITH notices AS (
+  SELECT DISTINCT project, regbody, expiry_date FROM irb_submissions
+  WHERE {_due_sql(rule)}
+    AND project IN (SELECT project FROM projectemails WHERE emailaddress IS NOT NULL)
+), delivered AS (
+  SELECT * FROM notices n WHERE EXISTS (
+    SELECT 1 FROM deliveries d
+    WHERE d.job = {_lit(rule.job)} AND d.kind = 'reminder' AND d.run_date = DATE '2002-01-01' AND d.ok
+      AND d.project IS NOT DISTINCT FROM n.project AND d.regbody IS NOT DISTINCT FROM n.regbody
+      AND d.expiry_date IS NOT DISTINCT FROM n.expiry_date)
+)
+SELECT {", ".join(select)} FROM irb_submissions s
+"""
+
+
+NEEDS_ATTENTION_NOTICES_SQL = _notices_sql(NEEDS_ATTENTION)
+CRITICAL_NOTICES_SQL = _notices_sql(CRITICAL)
+NEEDS_ATTENTION_ADVANCE_SQL = _advance_sql(NEEDS_ATTENTION, "all_due")
+NEEDS_ATTENTION_ADVANCE_DELIVERED_SQL = _advance_sql(NEEDS_ATTENTION, "delivered")
+CRITICAL_ADVANCE_SQL = _advance_sql(CRITICAL, "all_due")
+CRITICAL_ADVANCE_DELIVERED_SQL = _advance_sql(CRITICAL, "delivered")
