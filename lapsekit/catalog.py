@@ -486,7 +486,11 @@ def outbox_resume_after_stop(spark: SparkSession, root: str) -> DataFrame:
     from lapsekit.sinks.outbox import read_outbox
 
     out = read_outbox(spark, store.outbox, P.as_of).where(F.col("kind") == "reminder")
-    return out.select("job", "project", "regbody", "expiry_date", "investigator_id", "cert", "recipients")
+    board = F.col("job").isin(NEEDS_ATTENTION.job, CRITICAL.job)
+    return out.select(
+        "job", "project", "regbody", F.when(board, F.col("expiry_date")).alias("expiry_date"),
+        "investigator_id", "cert", "recipients",
+    )
 
 
 # --------------------------------------------------------------- streaming

@@ -8,7 +8,7 @@ collects them.
 
 from __future__ import annotations
 
-from lapsekit.plans import certificates, escalation
+from lapsekit.plans import approvals, certificates, contacts, daily, deliveries, escalation, integrity, migration, outcomes
 
 SQL: dict[str, str] = {
     "needs_attention_notices": escalation.NEEDS_ATTENTION_NOTICES_SQL,
@@ -28,4 +28,49 @@ SQL: dict[str, str] = {
     "cert_status_summary": certificates.CERT_STATUS_SUMMARY_SQL,
     "shared_mailboxes": certificates.SHARED_MAILBOXES_SQL,
     "cert_catch_up": certificates.CERT_CATCH_UP_SQL,
+    "due_submission_contacts": contacts.DUE_SUBMISSION_CONTACTS_SQL,
+    "due_without_contact": contacts.DUE_WITHOUT_CONTACT_SQL,
+    "notice_keys_repeated": contacts.NOTICE_KEYS_REPEATED_SQL,
+    "projects_without_contacts": contacts.PROJECTS_WITHOUT_CONTACTS_SQL,
+    "address_variants": contacts.ADDRESS_VARIANTS_SQL,
+    "contact_digest": contacts.CONTACT_DIGEST_SQL,
+    "regbody_workload": contacts.REGBODY_WORKLOAD_SQL,
+    "current_approval_per_study": approvals.CURRENT_APPROVAL_PER_STUDY_SQL,
+    "lapsed_approvals": approvals.LAPSED_APPROVALS_SQL,
+    "renewal_gaps": approvals.RENEWAL_GAPS_SQL,
+    "time_to_approval": approvals.TIME_TO_APPROVAL_SQL,
+    "expiry_calendar": approvals.EXPIRY_CALENDAR_SQL,
+    "irb_stage_summary": approvals.IRB_STAGE_SUMMARY_SQL,
+    "regbody_variants": approvals.REGBODY_VARIANTS_SQL,
+    "submissions_quality_report": approvals.SUBMISSIONS_QUALITY_REPORT_SQL,
+    "quarantine_bad_submissions": approvals.QUARANTINE_BAD_SUBMISSIONS_SQL,
+    "delivered_counts": deliveries.DELIVERED_COUNTS_SQL,
+    "heartbeat_days": deliveries.HEARTBEAT_DAYS_SQL,
+    "delivery_failure_rates": deliveries.DELIVERY_FAILURE_RATES_SQL,
+    "retry_summary": deliveries.RETRY_SUMMARY_SQL,
+    "latest_delivery_status": deliveries.LATEST_DELIVERY_STATUS_SQL,
+    "late_delivery_reports": deliveries.LATE_DELIVERY_REPORTS_SQL,
+    "unmatched_delivery_reports": deliveries.UNMATCHED_DELIVERY_REPORTS_SQL,
+    "deliveries_stream_outcomes": deliveries.DELIVERIES_STREAM_OUTCOMES_SQL,
+    "deliveries_hourly_counts": deliveries.DELIVERIES_HOURLY_COUNTS_SQL,
+    "deliveries_stream_flag_updates": deliveries.DELIVERIES_STREAM_FLAG_UPDATES_SQL,
+    "fk_integrity_report": integrity.FK_INTEGRITY_REPORT_SQL,
+    "fk_orphan_keys": integrity.FK_ORPHAN_KEYS_SQL,
+    "sample_transfer_orphans": integrity.SAMPLE_TRANSFER_ORPHANS_SQL,
+    "migration_key_report": integrity.MIGRATION_KEY_REPORT_SQL,
+    "legacy_projects_missing": migration.LEGACY_PROJECTS_MISSING_SQL,
+    "legacy_contacts_missing": migration.LEGACY_CONTACTS_MISSING_SQL,
+    "legacy_approvals_missing": migration.LEGACY_APPROVALS_MISSING_SQL,
+    "insert_missing_projects": migration.INSERT_MISSING_PROJECTS_SQL,
+    "insert_missing_contacts": migration.INSERT_MISSING_CONTACTS_SQL,
+    "migrate_projects": migration.MIGRATE_PROJECTS_SQL,
+    "migrate_projectemails": migration.MIGRATE_PROJECTEMAILS_SQL,
+    "migration_reconciliation": migration.MIGRATION_RECONCILIATION_SQL,
+    "legacy_duplicate_rows": migration.LEGACY_DUPLICATE_ROWS_SQL,
+    "legacy_key_collisions": migration.LEGACY_KEY_COLLISIONS_SQL,
+    "legacy_migration": migration.LEGACY_MIGRATION_SQL,
+    "notice_outcomes": outcomes.NOTICE_OUTCOMES_SQL,
+    "reminder_audit_events": outcomes.REMINDER_AUDIT_EVENTS_SQL,
+    "daily_reminder_run": daily.DAILY_REMINDER_RUN_SQL,
+    "outbox_resume_after_stop": daily.OUTBOX_RESUME_AFTER_STOP_SQL,
 }

@@ -169,3 +169,112 @@ def with_reasons(submissions: DataFrame, projects: DataFrame, regbodies: DataFra
         F.array(*[F.when(F.col(f"_rule_{r}"), F.lit(r)) for r in names]), lambda x: x.isNotNull()
     )
     return checked.select(*submissions.columns, reasons.alias("reasons")).withColumn("valid", F.size("reasons") == 0)
+
+
+# ------------------------------------------------------------- reference SQL
+
+CURRENT_APPROVAL_PER_STUDY_SQL = """
+SELECT project, regbody, submission_id, expiry_date, expirystatus FROM (
+  SELECT *, row_number() OVER (PARTITION BY project, regbody
+                               ORDER BY expiry_date DESC NULLS LAST, submission_id DESC) AS rn
+  FROM irb_submissions) t
+WHERE rn = 1
+"""
+
+LAPSED_APPROVALS_SQL = """
+SELECT project, regbody, submission_id, expiry_date,
+       CAST(date_diff('day', expiry_date, DATE '2002-01-01') AS INTEGER) AS days_lapsed
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY project, regbody ORDER BY expiry_date DESC, submission_id DESC) AS rn
+  FROM irb_submissions
+  WHERE project IS NOT NULL AND regbody IS NOT NULL AND expiry_date IS NOT NULL) t
+WHERE rn = 1 AND expiry_date < DATE '2002-01-01'
+"""
+
+RENEWAL_GAPS_SQL = """
+WITH o AS (
+  SELECT project, regbody, submission_id, submission_date, expiry_date,
+         lag(submission_id) OVER w AS prev_id, lag(expiry_date) OVER w AS prev_expiry
+  FROM irb_submissions
+  WHERE project IS NOT NULL AND regbody IS NOT NULL AND submission_date IS NOT NULL AND expiry_date IS NOT NULL
+  WINDOW w AS (PARTITION BY project, regbody ORDER BY expiry_date, submission_id)
+)
+SELECT project, regbody, prev_id AS prev_submission_id, submission_id AS next_submission_id,
+       CAST(date_diff('day', prev_expiry, submission_date) AS INTEGER) AS gap_days
+FROM o WHERE prev_id IS NOT NULL AND submission_date > prev_expiry
+"""
+
+TIME_TO_APPROVAL_SQL = """
+SELECT regbody, CAST(count(*) AS BIGINT) AS approvals, avg(d)::DOUBLE AS mean_days,
+       quantile_cont(d, 0.5)::DOUBLE AS median_days
+FROM (SELECT regbody, date_diff('day', submission_date, approval_date) AS d FROM irb_submissions
+      WHERE submission_date IS NOT NULL AND approval_date IS NOT NULL AND approval_date >= submission_date) t
+GROUP BY regbody
+"""
+
+EXPIRY_CALENDAR_SQL = """
+SELECT regbody, CAST(date_trunc('month', expiry_date) AS DATE) AS expiry_month, CAST(count(*) AS BIGINT) AS expiring
+FROM irb_submissions WHERE expiry_date BETWEEN DATE '2002-01-01' AND DATE '2002-12-31'
+GROUP BY regbody, date_trunc('month', expiry_date)
+"""
+
+IRB_STAGE_SUMMARY_SQL = """
+SELECT expirystatus, needsattentionsent, criticalsent, CAST(count(*) AS BIGINT) AS submissions
+FROM irb_submissions GROUP BY expirystatus, needsattentionsent, criticalsent
+"""
+
+REGBODY_VARIANTS_SQL = """
+SELECT s.regbody, (SELECT r.regbody FROM regbodies r
+                   WHERE lower(trim(r.regbody, ' ')) = lower(trim(s.regbody, ' '))) AS canonical,
+       CAST(count(*) AS BIGINT) AS row_count
+FROM irb_submissions s
+WHERE s.regbody IS NOT NULL AND s.regbody NOT IN (SELECT regbody FROM regbodies)
+GROUP BY s.regbody
+"""
+
+_RULES_SQL = """
+SELECT s.submission_id,
+  s.project IS NULL AS null_project,
+  s.project IS NOT NULL AND s.project NOT IN (SELECT project FROM projects) AS orphan_project,
+  s.regbody IS NULL AS null_regbody,
+  s.regbody IS NOT NULL AND s.regbody NOT IN (SELECT regbody FROM regbodies) AS orphan_regbody,
+  s.expiry_date IS NULL AS null_expiry_date,
+  s.expirystatus IS NULL OR s.expirystatus NOT IN ('OK', 'Needs Attention', 'Critical') AS unknown_status,
+  s.needsattentionsent IS NULL OR s.needsattentionsent NOT IN (0, 1)
+    OR s.criticalsent IS NULL OR s.criticalsent NOT IN (0, 1) AS bad_flag,
+  coalesce(s.expiry_date < s.submission_date, false) AS expiry_before_submission,
+  coalesce(s.modified_at < s.created_at, false) AS modified_before_created
+FROM irb_submissions s
+"""
+
+SUBMISSIONS_QUALITY_REPORT_SQL = f"""
+WITH r AS ({_RULES_SQL})
+SELECT rule_name, CAST(violations AS BIGINT) AS violations FROM (
+  SELECT 'null_project' AS rule_name, count_if(null_project) AS violations FROM r
+  UNION ALL SELECT 'orphan_project', count_if(orphan_project) FROM r
+  UNION ALL SELECT 'null_regbody', count_if(null_regbody) FROM r
+  UNION ALL SELECT 'orphan_regbody', count_if(orphan_regbody) FROM r
+  UNION ALL SELECT 'null_expiry_date', count_if(null_expiry_date) FROM r
+  UNION ALL SELECT 'unknown_status', count_if(unknown_status) FROM r
+  UNION ALL SELECT 'bad_flag', count_if(bad_flag) FROM r
+  UNION ALL SELECT 'expiry_before_submission', count_if(expiry_before_submission) FROM r
+  UNION ALL SELECT 'modified_before_created', count_if(modified_before_created) FROM r) t
+"""
+
+QUARANTINE_BAD_SUBMISSIONS_SQL = f"""
+WITH r AS ({_RULES_SQL}),
+l AS (
+  SELECT submission_id, list_filter([
+    CASE WHEN bad_flag THEN 'bad_flag' END,
+    CASE WHEN expiry_before_submission THEN 'expiry_before_submission' END,
+    CASE WHEN modified_before_created THEN 'modified_before_created' END,
+    CASE WHEN null_expiry_date THEN 'null_expiry_date' END,
+    CASE WHEN null_project THEN 'null_project' END,
+    CASE WHEN null_regbody THEN 'null_regbody' END,
+    CASE WHEN orphan_project THEN 'orphan_project' END,
+    CASE WHEN orphan_regbody THEN 'orphan_regbody' END,
+    CASE WHEN unknown_status THEN 'unknown_status' END], lambda x: x IS NOT NULL) AS reasons
+  FROM r
+)
+SELECT submission_id, len(reasons) = 0 AS valid, reasons FROM l
+"""

@@ -143,3 +143,102 @@ def unmatched_reports(deliveries: DataFrame, submissions: DataFrame, investigato
     return allr.groupBy("job").agg(
         F.count(F.lit(1)).alias("report_rows"), F.count_if(~F.col("matched")).alias("unmatched_rows")
     )
+
+
+# ------------------------------------------------------------- reference SQL
+
+_NKEY = "run_date, job, project, regbody, expiry_date, investigator_id, cert"
+
+DELIVERED_COUNTS_SQL = f"""
+WITH n AS (SELECT {_NKEY}, bool_or(coalesce(ok, false)) AS delivered FROM deliveries
+           WHERE kind = 'reminder' GROUP BY {_NKEY})
+SELECT run_date, job, CAST(count(*) AS BIGINT) AS notices, CAST(count_if(delivered) AS BIGINT) AS delivered
+FROM n GROUP BY run_date, job
+"""
+
+HEARTBEAT_DAYS_SQL = """
+WITH days AS (SELECT CAST(d AS DATE) AS run_date FROM range(DATE '2001-01-01', DATE '2002-01-02', INTERVAL 1 DAY) t(d)),
+jobs AS (SELECT * FROM (VALUES ('needs_attention'), ('critical'), ('cert_reminder'), ('cert_final')) j(job))
+SELECT days.run_date, jobs.job FROM days, jobs
+WHERE NOT EXISTS (SELECT 1 FROM deliveries d WHERE d.run_date = days.run_date AND d.job = jobs.job
+                  AND d.kind = 'reminder' AND d.ok)
+"""
+
+DELIVERY_FAILURE_RATES_SQL = f"""
+WITH r AS (SELECT * FROM deliveries WHERE kind = 'reminder'),
+n AS (SELECT {_NKEY}, bool_or(coalesce(ok, false)) AS delivered FROM r GROUP BY {_NKEY}),
+a AS (SELECT job, CAST(date_trunc('month', run_date) AS DATE) AS run_month, count(DISTINCT attempt_id) AS attempts
+      FROM r GROUP BY 1, 2),
+m AS (SELECT job, CAST(date_trunc('month', run_date) AS DATE) AS run_month, count(*) AS notices,
+             count_if(delivered) AS delivered FROM n GROUP BY 1, 2)
+SELECT m.job, m.run_month, CAST(notices AS BIGINT) AS notices, CAST(delivered AS BIGINT) AS delivered,
+       CAST(notices - delivered AS BIGINT) AS failed, CAST(attempts AS BIGINT) AS attempts,
+       CAST((notices - delivered) AS DOUBLE) / notices AS failure_rate
+FROM m JOIN a USING (job, run_month)
+"""
+
+RETRY_SUMMARY_SQL = f"""
+WITH a AS (SELECT DISTINCT {_NKEY}, attempt_id, attempted_at, coalesce(ok, false) AS ok
+           FROM deliveries WHERE kind = 'reminder'),
+o AS (SELECT *, row_number() OVER (PARTITION BY {_NKEY} ORDER BY attempted_at, attempt_id) AS pos FROM a),
+t AS (SELECT job, CAST(min(CASE WHEN ok THEN pos END) AS INTEGER) AS tries FROM o GROUP BY {_NKEY})
+SELECT job, tries, CAST(count(*) AS BIGINT) AS notices FROM t GROUP BY job, tries
+"""
+
+LATEST_DELIVERY_STATUS_SQL = """
+SELECT run_date, job, kind, project, regbody, expiry_date, investigator_id, cert, attempt_id, ok, error, attempted_at
+FROM (SELECT *, row_number() OVER (PARTITION BY run_date, job, kind, project, regbody, expiry_date, investigator_id, cert
+                                   ORDER BY attempted_at DESC, attempt_id DESC) AS rn FROM deliveries) t
+WHERE rn = 1
+"""
+
+LATE_DELIVERY_REPORTS_SQL = """
+WITH l AS (SELECT job, attempt_id, date_diff('day', run_date, CAST(attempted_at AS DATE)) AS days_late FROM deliveries)
+SELECT job, CAST(count(DISTINCT attempt_id) AS BIGINT) AS late_attempts, CAST(max(days_late) AS INTEGER) AS max_days_late
+FROM l WHERE days_late >= 2 GROUP BY job
+"""
+
+UNMATCHED_DELIVERY_REPORTS_SQL = """
+WITH r AS (SELECT * FROM deliveries WHERE kind = 'reminder'),
+m AS (
+  SELECT job, CASE
+    WHEN job IN ('needs_attention', 'critical') THEN EXISTS (
+      SELECT 1 FROM irb_submissions s WHERE s.project IS NOT DISTINCT FROM r.project
+        AND s.regbody IS NOT DISTINCT FROM r.regbody AND s.expiry_date IS NOT DISTINCT FROM r.expiry_date)
+    WHEN job IN ('cert_reminder', 'cert_final') THEN EXISTS (
+      SELECT 1 FROM investigators i WHERE i.investigator_id = r.investigator_id AND (
+        (r.cert = 'APL' AND i.apl_expiry_date = r.expiry_date) OR
+        (r.cert = 'GCP' AND i.gcp_expiry_date = r.expiry_date) OR
+        (r.cert = 'HSP' AND i.hsp_expiry_date = r.expiry_date)))
+    ELSE false END AS matched
+  FROM r)
+SELECT job, CAST(count(*) AS BIGINT) AS report_rows, CAST(count_if(NOT matched) AS BIGINT) AS unmatched_rows
+FROM m GROUP BY job
+"""
+
+DELIVERIES_STREAM_OUTCOMES_SQL = """
+WITH a AS (SELECT DISTINCT ON (attempt_id) * FROM deliveries)
+SELECT run_date, job, kind, project, regbody, expiry_date, investigator_id, cert,
+       CAST(count(*) AS BIGINT) AS attempts, bool_or(coalesce(ok, false)) AS delivered, max(attempted_at) AS last_attempt_at
+FROM a GROUP BY run_date, job, kind, project, regbody, expiry_date, investigator_id, cert
+"""
+
+DELIVERIES_HOURLY_COUNTS_SQL = """
+WITH a AS (SELECT DISTINCT ON (attempt_id) * FROM deliveries)
+SELECT job, date_trunc('hour', attempted_at) AS window_start, CAST(count(*) AS BIGINT) AS attempts,
+       CAST(count_if(coalesce(ok, false)) AS BIGINT) AS delivered
+FROM a GROUP BY job, date_trunc('hour', attempted_at)
+"""
+
+DELIVERIES_STREAM_FLAG_UPDATES_SQL = """
+WITH s AS (SELECT DISTINCT investigator_id, job, cert FROM deliveries
+           WHERE kind = 'reminder' AND ok AND cert IN ('APL', 'GCP', 'HSP') AND job IN ('cert_reminder', 'cert_final'))
+SELECT i.investigator_id, i.name, i.email_address, i.apl_expiry_date, i.gcp_expiry_date, i.hsp_expiry_date,
+  CASE WHEN EXISTS (SELECT 1 FROM s WHERE s.investigator_id = i.investigator_id AND s.job = 'cert_reminder' AND s.cert = 'APL') THEN 1 ELSE i.apl_60_day_sent END AS apl_60_day_sent,
+  CASE WHEN EXISTS (SELECT 1 FROM s WHERE s.investigator_id = i.investigator_id AND s.job = 'cert_reminder' AND s.cert = 'GCP') THEN 1 ELSE i.gcp_60_day_sent END AS gcp_60_day_sent,
+  CASE WHEN EXISTS (SELECT 1 FROM s WHERE s.investigator_id = i.investigator_id AND s.job = 'cert_reminder' AND s.cert = 'HSP') THEN 1 ELSE i.hsp_60_day_sent END AS hsp_60_day_sent,
+  CASE WHEN EXISTS (SELECT 1 FROM s WHERE s.investigator_id = i.investigator_id AND s.job = 'cert_final' AND s.cert = 'APL') THEN 1 ELSE i.apl_30_day_sent END AS apl_30_day_sent,
+  CASE WHEN EXISTS (SELECT 1 FROM s WHERE s.investigator_id = i.investigator_id AND s.job = 'cert_final' AND s.cert = 'GCP') THEN 1 ELSE i.gcp_30_day_sent END AS gcp_30_day_sent,
+  CASE WHEN EXISTS (SELECT 1 FROM s WHERE s.investigator_id = i.investigator_id AND s.job = 'cert_final' AND s.cert = 'HSP') THEN 1 ELSE i.hsp_30_day_sent END AS hsp_30_day_sent
+FROM investigators i
+"""

@@ -95,3 +95,54 @@ def orphan_keys(tables: Mapping[str, DataFrame], keys: Sequence[ForeignKey]) ->
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ------------------------------------------------------------- reference SQL
+
+def _report_sql(keys: Sequence[ForeignKey], names: Mapping[str, str]) -> str:
+    parts = []
+    for fk in keys:
+        child, parent = names.get(fk.child, fk.child), names.get(fk.parent, fk.parent)
+        nn = " AND ".join(f"c.{c} IS NOT NULL" for c in fk.columns)
+        eq = " AND ".join(f"p.{c} = c.{c}" for c in fk.columns)
+        parts.append(
+            f"SELECT '{fk.child}' AS child_table, '{fk.parent}' AS parent_table, '{fk.key_columns}' AS key_columns, "
+            f"CAST(count(*) AS BIGINT) AS orphan_rows FROM {child} c WHERE {nn} "
+            f"AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE {eq})"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+def _orphan_keys_sql(keys: Sequence[ForeignKey]) -> str:
+    parts = []
+    for fk in keys:
+        nn = " AND ".join(f"c.{c} IS NOT NULL" for c in fk.columns)
+        eq = " AND ".join(f"p.{c} = c.{c}" for c in fk.columns)
+        value = "[" + ", ".join(f"CAST(c.{c} AS VARCHAR)" for c in fk.columns) + "]"
+        parts.append(
+            f"SELECT '{fk.child}' AS child_table, '{fk.key_columns}' AS key_columns, {value} AS key_value, "
+            f"CAST(count(*) AS BIGINT) AS orphan_rows FROM {fk.child} c WHERE {nn} "
+            f"AND NOT EXISTS (SELECT 1 FROM {fk.parent} p WHERE {eq}) GROUP BY {', '.join('c.' + c for c in fk.columns)}"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+FK_INTEGRITY_REPORT_SQL = _report_sql(CURRENT_KEYS, {})
+FK_ORPHAN_KEYS_SQL = _orphan_keys_sql(CURRENT_KEYS)
+
+SAMPLE_TRANSFER_ORPHANS_SQL = """
+SELECT sample_id, project, mta_institution FROM sample_tracking s
+WHERE project IS NOT NULL AND mta_institution IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM mta_tracking m WHERE m.project = s.project AND m.mta_institution = s.mta_institution)
+"""
+
+# The migrated snapshot: reloaded tables from the legacy lists, the rest empty.
+_EMPTY_PROJECT = "(SELECT CAST(NULL AS VARCHAR) AS project, CAST(NULL AS VARCHAR) AS regbody, CAST(NULL AS VARCHAR) AS mta_institution, CAST(NULL AS VARCHAR) AS sample_type WHERE false)"
+MIGRATION_KEY_REPORT_SQL = _report_sql(SCHEMA_KEYS, {
+    "projects": "legacy_projects",
+    "projectemails": "legacy_projectemails",
+    "irb_submissions": "projectbodies",
+    "sample_tracking": _EMPTY_PROJECT, "mta_tracking": _EMPTY_PROJECT, "mta_institutions": _EMPTY_PROJECT,
+    "sample_types": _EMPTY_PROJECT, "informed_consents": _EMPTY_PROJECT, "project_documents": _EMPTY_PROJECT,
+    "monitoring": _EMPTY_PROJECT, "training": _EMPTY_PROJECT, "sae": _EMPTY_PROJECT,
+})

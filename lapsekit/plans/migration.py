@@ -233,3 +233,86 @@ def snapshot(spark: SparkSession, source: TableSource, names, root: str) -> Data
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ------------------------------------------------------------- reference SQL
+
+LEGACY_PROJECTS_MISSING_SQL = """
+SELECT project FROM legacy_projects l WHERE NOT EXISTS (SELECT 1 FROM projects p WHERE p.project = l.project)
+"""
+
+LEGACY_CONTACTS_MISSING_SQL = """
+SELECT project, emailaddress FROM legacy_projectemails l WHERE NOT EXISTS (
+  SELECT 1 FROM projectemails p WHERE p.project = l.project AND p.emailaddress = l.emailaddress)
+"""
+
+LEGACY_APPROVALS_MISSING_SQL = """
+SELECT project, regbody, submissiondate, expirydate, expirystatus, needsattentionsent, criticalsent
+FROM projectbodies l WHERE NOT EXISTS (
+  SELECT 1 FROM irb_submissions s WHERE s.project = l.project AND s.regbody = l.regbody)
+"""
+
+INSERT_MISSING_PROJECTS_SQL = """
+SELECT project, regulatory_binder_status FROM projects
+UNION ALL
+SELECT project, 'Does not Exist' FROM legacy_projects l WHERE NOT EXISTS (SELECT 1 FROM projects p WHERE p.project = l.project)
+"""
+
+INSERT_MISSING_CONTACTS_SQL = """
+SELECT project, emailaddress FROM projectemails
+UNION ALL
+SELECT project, emailaddress FROM legacy_projectemails l WHERE NOT EXISTS (
+  SELECT 1 FROM projectemails p WHERE p.project = l.project AND p.emailaddress = l.emailaddress)
+"""
+
+MIGRATE_PROJECTS_SQL = "SELECT project, 'Does not Exist' AS regulatory_binder_status FROM legacy_projects"
+
+MIGRATE_PROJECTEMAILS_SQL = "SELECT project, emailaddress FROM legacy_projectemails"
+
+MIGRATION_RECONCILIATION_SQL = """
+WITH l AS (SELECT project, regbody, count(*) AS n, max(expirydate) AS m FROM projectbodies
+           WHERE project IS NOT NULL AND regbody IS NOT NULL GROUP BY project, regbody),
+c AS (SELECT project, regbody, count(*) AS n, max(expiry_date) AS m FROM irb_submissions
+      WHERE project IS NOT NULL AND regbody IS NOT NULL GROUP BY project, regbody)
+SELECT coalesce(l.project, c.project) AS project, coalesce(l.regbody, c.regbody) AS regbody,
+       CAST(coalesce(l.n, 0) AS BIGINT) AS legacy_rows, CAST(coalesce(c.n, 0) AS BIGINT) AS current_rows,
+       l.m AS legacy_max_expiry, c.m AS current_max_expiry
+FROM l FULL OUTER JOIN c ON l.project = c.project AND l.regbody = c.regbody
+"""
+
+LEGACY_DUPLICATE_ROWS_SQL = """
+WITH b AS (SELECT count(*) AS n FROM legacy_projectemails GROUP BY project, emailaddress),
+c AS (SELECT count(*) AS n FROM projectbodies
+      GROUP BY project, regbody, submissiondate, expirydate, expirystatus, needsattentionsent, criticalsent)
+SELECT 'legacy_projects' AS table_name, CAST(sum(n - 1) AS BIGINT) AS extra_rows, CAST(count_if(n > 1) AS BIGINT) AS repeated_groups FROM (SELECT project, count(*) AS n FROM legacy_projects GROUP BY project) t
+UNION ALL
+SELECT 'legacy_projectemails', CAST(sum(n - 1) AS BIGINT), CAST(count_if(n > 1) AS BIGINT) FROM b
+UNION ALL
+SELECT 'projectbodies', CAST(sum(n - 1) AS BIGINT), CAST(count_if(n > 1) AS BIGINT) FROM c
+"""
+
+LEGACY_KEY_COLLISIONS_SQL = """
+WITH f AS (SELECT project, lower(trim(project, ' ')) AS folded FROM legacy_projects WHERE project IS NOT NULL)
+SELECT folded, list(DISTINCT project ORDER BY project) AS variants, CAST(count(*) AS BIGINT) AS row_count
+FROM f GROUP BY folded HAVING count(DISTINCT project) >= 2
+"""
+
+LEGACY_MIGRATION_SQL = """
+WITH counts AS (
+  SELECT 'projects' AS table_name, (SELECT count(*) FROM legacy_projects) AS row_count
+  UNION ALL SELECT 'regbodies', (SELECT count(*) FROM regbodies)
+  UNION ALL SELECT 'emails', (SELECT count(*) FROM emails)
+  UNION ALL SELECT 'projectemails', (SELECT count(*) FROM legacy_projectemails)
+  UNION ALL SELECT 'irb_submissions', (SELECT count(*) FROM projectbodies)
+), orphans AS (
+  SELECT (SELECT count(*) FROM projectbodies c WHERE c.project IS NOT NULL
+            AND NOT EXISTS (SELECT 1 FROM legacy_projects p WHERE p.project = c.project))
+       + (SELECT count(*) FROM projectbodies c WHERE c.regbody IS NOT NULL
+            AND NOT EXISTS (SELECT 1 FROM regbodies p WHERE p.regbody = c.regbody))
+       + (SELECT count(*) FROM legacy_projectemails c WHERE c.project IS NOT NULL
+            AND NOT EXISTS (SELECT 1 FROM legacy_projects p WHERE p.project = c.project))
+       + (SELECT count(*) FROM legacy_projectemails c WHERE c.emailaddress IS NOT NULL
+            AND NOT EXISTS (SELECT 1 FROM emails p WHERE p.emailaddress = c.emailaddress)) AS n
+)
+SELECT table_name, CAST(row_count AS BIGINT) AS row_count, (SELECT n = 0 FROM orphans) AS published FROM counts
+"""

@@ -111,3 +111,93 @@ def run_day_audit(spark: SparkSession, tables: Mapping[str, DataFrame], params:
     append_audit(conform(ided, schemas.AUDIT_EVENTS), store.audit)
     written = spark.read.schema(schemas.AUDIT_EVENTS).parquet(store.audit).where(F.col("run_date") == F.lit(params.as_of))
     return written.select(*AUDIT_COLUMNS)
+
+
+# ------------------------------------------------------------- reference SQL
+
+def _due_irb(window: int, status: str, flag: str) -> str:
+    return (
+        f"expiry_date IS NOT NULL AND date_diff('day', DATE '2002-01-01', expiry_date) <= {window} "
+        f"AND expirystatus = '{status}' AND {flag} = 0"
+    )
+
+
+_CONTACTED = "project IN (SELECT project FROM projectemails WHERE emailaddress IS NOT NULL)"
+
+
+def _due_cert(hi: int, family: str) -> str:
+    parts = [
+        f"SELECT investigator_id, '{c}' AS cert, {p}_expiry_date AS e, {p}_{family}_day_sent AS s, email_address FROM investigators"
+        for c, p in (("APL", "apl"), ("GCP", "gcp"), ("HSP", "hsp"))
+    ]
+    return (
+        "SELECT investigator_id, cert FROM (" + " UNION ALL ".join(parts) + ") l "
+        f"WHERE e IS NOT NULL AND email_address IS NOT NULL AND trim(email_address, ' ') <> '' "
+        f"AND date_diff('day', DATE '2002-01-01', e) BETWEEN 0 AND {hi} AND (s IS NULL OR s = 0)"
+    )
+
+
+DAY_NOTICES_SQL = f"""
+  SELECT DISTINCT 'needs_attention' AS job, project, regbody, expiry_date, CAST(NULL AS BIGINT) AS investigator_id,
+         CAST(NULL AS VARCHAR) AS cert FROM irb_submissions
+  WHERE {_due_irb(61, 'OK', 'needsattentionsent')} AND {_CONTACTED}
+  UNION ALL
+  SELECT DISTINCT 'critical', project, regbody, expiry_date, NULL, NULL FROM irb_submissions
+  WHERE {_due_irb(31, 'Needs Attention', 'criticalsent')} AND {_CONTACTED}
+  UNION ALL
+  SELECT 'cert_reminder', NULL, NULL, NULL, investigator_id, cert FROM ({_due_cert(30, '60')}) a
+  UNION ALL
+  SELECT 'cert_final', NULL, NULL, NULL, investigator_id, cert FROM ({_due_cert(7, '30')}) b
+"""
+
+_ATTEMPTS = """
+  SELECT n.job, n.project, n.regbody, n.expiry_date, n.investigator_id, n.cert, d.attempt_id, d.ok, d.error, d.attempted_at
+  FROM notices n LEFT JOIN (SELECT * FROM deliveries WHERE kind = 'reminder' AND run_date = DATE '2002-01-01') d
+    ON d.job = n.job AND (
+      (n.job IN ('needs_attention', 'critical') AND d.project IS NOT DISTINCT FROM n.project
+        AND d.regbody IS NOT DISTINCT FROM n.regbody AND d.expiry_date IS NOT DISTINCT FROM n.expiry_date)
+      OR (n.job IN ('cert_reminder', 'cert_final') AND d.investigator_id IS NOT DISTINCT FROM n.investigator_id
+        AND d.cert IS NOT DISTINCT FROM n.cert))
+"""
+
+NOTICE_OUTCOMES_SQL = f"""
+WITH notices AS ({DAY_NOTICES_SQL}), a AS ({_ATTEMPTS})
+SELECT job, project, regbody, expiry_date, investigator_id, cert,
+       CASE WHEN bool_or(coalesce(ok, false)) THEN 'delivered'
+            WHEN count(attempt_id) > 0 THEN 'failed' ELSE 'pending' END AS outcome,
+       CAST(count(DISTINCT attempt_id) AS BIGINT) AS attempts,
+       min(CASE WHEN ok THEN attempted_at END) AS first_ok_at
+FROM a GROUP BY job, project, regbody, expiry_date, investigator_id, cert
+"""
+
+REMINDER_AUDIT_EVENTS_SQL = f"""
+WITH notices AS ({DAY_NOTICES_SQL}), a AS ({_ATTEMPTS}),
+o AS (
+  SELECT job, project, regbody, expiry_date, investigator_id, cert,
+         CASE WHEN bool_or(coalesce(ok, false)) THEN 'sent'
+              WHEN count(attempt_id) > 0 THEN 'failed' ELSE 'pending' END AS event,
+         arg_max(error, attempted_at::VARCHAR || lpad(CAST(attempt_id AS VARCHAR), 20, '0')) AS last_error
+  FROM a GROUP BY job, project, regbody, expiry_date, investigator_id, cert
+),
+jobs AS (SELECT * FROM (VALUES ('needs_attention'), ('critical'), ('cert_reminder'), ('cert_final')) j(job)),
+due AS (
+  SELECT 'needs_attention' AS job, count(*) AS n FROM irb_submissions WHERE {_due_irb(61, 'OK', 'needsattentionsent')}
+  UNION ALL SELECT 'critical', count(*) FROM irb_submissions WHERE {_due_irb(31, 'Needs Attention', 'criticalsent')}
+),
+upd AS (
+  SELECT jobs.job, CASE
+    WHEN jobs.job IN ('needs_attention', 'critical') THEN
+      CASE WHEN EXISTS (SELECT 1 FROM o WHERE o.job = jobs.job AND o.event = 'sent')
+           THEN (SELECT n FROM due WHERE due.job = jobs.job) ELSE 0 END
+    ELSE (SELECT count(DISTINCT investigator_id) FROM o WHERE o.job = jobs.job AND o.event = 'sent') END AS n
+  FROM jobs
+)
+SELECT DATE '2002-01-01' AS run_date, job, event, project, regbody, expiry_date, investigator_id, cert,
+       CAST(NULL AS BIGINT) AS row_count, CASE WHEN event = 'failed' THEN last_error END AS detail
+FROM o
+UNION ALL
+SELECT DATE '2002-01-01', job, 'updated', NULL, NULL, NULL, NULL, NULL, CAST(n AS BIGINT), NULL FROM upd
+UNION ALL
+SELECT DATE '2002-01-01', job, 'heartbeat', NULL, NULL, NULL, NULL, NULL, NULL, NULL FROM jobs
+WHERE NOT EXISTS (SELECT 1 FROM notices n WHERE n.job = jobs.job)
+"""
