@@ -249,13 +249,18 @@ def submissions_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_bad_submissions(spark: SparkSession, root: str) -> DataFrame:
-    """Approvals split into a clean table and a quarantine table with reasons."""
+    """Approvals split into a clean table and a quarantine table with reasons.
+
+    One pass writes both: the ``valid=true`` partition is the clean table
+    (reasons empty) and ``valid=false`` the quarantine, each row carrying
+    the rules it breaks; together they hold every input row once.
+    """
     t = _tables(spark, root, "irb_submissions", "projects", "regbodies")
     checked = approvals.with_reasons(t["irb_submissions"], t["projects"], t["regbodies"])
-    store = Store.fresh(spark, "quarantine")
-    checked.write.mode("overwrite").partitionBy("valid").parquet(store.table("checked_submissions"))
-    back = spark.read.parquet(store.table("checked_submissions"))
-    return back.select("submission_id", "valid", "reasons")
+    path = Store.fresh(spark, "quarantine").table("checked_submissions")
+    checked.write.mode("overwrite").partitionBy("valid").parquet(path)
+    back = spark.read.parquet(path)
+    return back.select("submission_id", F.col("valid").cast("boolean").alias("valid"), "reasons")
 
 
 # ----------------------------------------------------------------- migration
