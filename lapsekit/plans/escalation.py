@@ -20,7 +20,7 @@ from lapsekit.operators.contacts import contacted_projects
 from lapsekit.operators.grouping import group_recipients, notice_keys, with_admin
 from lapsekit.operators.outcomes import day_reports
 from lapsekit.operators.ranking import with_global_rank
-from lapsekit.operators.state import advance_all, advance_delivered, changed_rows
+from lapsekit.operators.state import advance_all, advance_delivered
 from lapsekit.params import RunParams
 from lapsekit.plans import messages
 from lapsekit import schemas
@@ -129,13 +129,21 @@ def advance(
     delivered nothing changes. ``scope="delivered"``: only due rows whose own
     notice was delivered move, so none escalates without a reminder.
     """
+    return _advance(submissions, projectemails, deliveries, rule, params, scope)[0]
+
+
+def _advance(submissions, projectemails, deliveries, rule, params, scope):
     keys = delivered_keys(notice_key_rows(submissions, projectemails, rule, params), deliveries, rule, params)
     due = due_condition(rule, params)
     if scope == "all_due":
         fired = keys.limit(1).count() > 0
-        return advance_all(submissions, due, rule, fired)
+        moved = due_submissions(submissions, rule, params) if fired else submissions.limit(0)
+        return advance_all(submissions, due, rule, fired), moved
     if scope == "delivered":
-        return advance_delivered(submissions, due, rule, keys)
+        d = due_submissions(submissions, rule, params)
+        k2 = keys.select(*[F.col(k).alias(f"_k_{k}") for k in NOTICE_KEY])
+        moved = d.join(k2, [d[k].eqNullSafe(k2[f"_k_{k}"]) for k in NOTICE_KEY], "left_semi")
+        return advance_delivered(submissions, due, rule, keys), moved
     raise ValueError(f"unknown scope {scope!r}")
 
 
@@ -145,16 +153,16 @@ def run_advance(
 ) -> DataFrame:
     """Write the advanced approvals as a new table version; audit the changed-row count.
 
-    The input table is only read, never overwritten. Returns the new
-    version as read back.
+    The input table is only read, never overwritten. A due row always
+    changes when it moves (its status and flag were not yet the new ones),
+    so the changed count is the count of moved rows: no join of the old
+    and new table is needed. Returns the new version as read back.
     """
-    after = advance(submissions, projectemails, deliveries, rule, params, scope)
+    after, moved = _advance(submissions, projectemails, deliveries, rule, params, scope)
     table = VersionedTable(spark, store.table("irb_submissions"))
     version = table.write(after, note=f"{rule.job} {scope} {params.as_of}")
-    result = table.read(version)
-    changed = changed_rows(submissions, result, "submission_id", ["expirystatus", rule.flag]).count()
-    messages.append_audit(messages.run_event(spark, rule.job, "updated", changed, params), store.audit)
-    return result
+    messages.append_audit(messages.run_event(spark, rule.job, "updated", moved.count(), params), store.audit)
+    return table.read(version)
 
 
 # ------------------------------------------------------------- reference SQL

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lapsekit import schemas
 from lapsekit.functions.text import notice_id, stable_id
 from lapsekit.params import RunParams
+from lapsekit.sinks.outbox import append_new
 from lapsekit.sources.tables import conform
 
 KEY_COLUMNS = ("project", "regbody", "expiry_date", "investigator_id", "cert")
@@ -64,8 +65,6 @@ def run_event(spark, job: str, event: str, row_count: int | None, params: RunPar
     return conform(df, schemas.AUDIT_EVENTS)
 
 
-def append_audit(events: DataFrame, path: str) -> int:
+def append_audit(events: DataFrame, path: str) -> None:
     """Append audit events not yet recorded (by ``event_id``)."""
-    from lapsekit.sinks.outbox import append_new
-
-    return append_new(events, path, "event_id", schemas.AUDIT_EVENTS)
+    append_new(events, path, "event_id", schemas.AUDIT_EVENTS)

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -136,18 +137,24 @@ def migrate(
     run_id = run_id or new_run_id()
     run_path = f"{root}/runs/{run_id}"
     planned = plan_tables(spark, legacy, target, params)
-    written: dict[str, DataFrame] = {}
-    for name, df in planned.items():
+
+    def write(item):
+        name, df = item
         path = f"{run_path}/{name}"
         df.write.mode("overwrite").parquet(path)
-        written[name] = spark.read.parquet(path)
+        return name, spark.read.schema(df.schema).parquet(path)
+
+    # The tables are independent plans: submit their writes as concurrent
+    # Spark jobs so small and empty tables do not queue behind large ones.
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        written = dict(pool.map(write, planned.items()))
     report = integrity_report(spark, written, keys)
     report.write.mode("overwrite").parquet(f"{run_path}/_integrity_report")
     report = spark.read.parquet(f"{run_path}/_integrity_report")
     broken = report.where(F.col("orphan_rows") > 0).limit(1).count() > 0
-    manifest = spark.createDataFrame(
-        [(run_id, n, f"{run_path}/{n}", written[n].count()) for n in RELOAD], schemas.MANIFEST
-    )
+    with ThreadPoolExecutor(max_workers=len(RELOAD)) as pool:
+        counts = dict(zip(RELOAD, pool.map(lambda n: written[n].count(), RELOAD)))
+    manifest = spark.createDataFrame([(run_id, n, f"{run_path}/{n}", counts[n]) for n in RELOAD], schemas.MANIFEST)
     if not broken:
         manifest.coalesce(1).write.mode("append").parquet(f"{root}/manifest")
     summary = manifest.select("table_name", "row_count", F.lit(not broken).alias("published"))

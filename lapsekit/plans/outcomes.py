@@ -172,12 +172,17 @@ FROM a GROUP BY job, project, regbody, expiry_date, investigator_id, cert
 
 REMINDER_AUDIT_EVENTS_SQL = f"""
 WITH notices AS ({DAY_NOTICES_SQL}), a AS ({_ATTEMPTS}),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY job, project, regbody, expiry_date, investigator_id, cert
+                               ORDER BY attempted_at DESC NULLS LAST, attempt_id DESC NULLS LAST) AS rn
+  FROM a
+),
 o AS (
   SELECT job, project, regbody, expiry_date, investigator_id, cert,
          CASE WHEN bool_or(coalesce(ok, false)) THEN 'sent'
               WHEN count(attempt_id) > 0 THEN 'failed' ELSE 'pending' END AS event,
-         arg_max(error, attempted_at::VARCHAR || lpad(CAST(attempt_id AS VARCHAR), 20, '0')) AS last_error
-  FROM a GROUP BY job, project, regbody, expiry_date, investigator_id, cert
+         max(CASE WHEN rn = 1 THEN error END) AS last_error
+  FROM ranked GROUP BY job, project, regbody, expiry_date, investigator_id, cert
 ),
 jobs AS (SELECT * FROM (VALUES ('needs_attention'), ('critical'), ('cert_reminder'), ('cert_final')) j(job)),
 due AS (

@@ -25,11 +25,12 @@ PARTITIONS = ("run_date", "job")
 def append_new(
     rows: DataFrame, path: str, id_column: str, schema: T.StructType,
     partition_by: tuple[str, ...] = PARTITIONS,
-) -> int:
-    """Append rows whose ``id_column`` the table at ``path`` lacks; return how many.
+) -> None:
+    """Append rows whose ``id_column`` the table at ``path`` lacks.
 
     Only the partitions being written are read back (partition pruning on
-    ``run_date`` and ``job``), so the check does not grow with history.
+    ``run_date`` and ``job``), so the check does not grow with history. Ids
+    must be unique within ``rows``; the jobs derive them from unique keys.
     """
     spark = rows.sparkSession
     new = conform(rows, schema)
@@ -38,19 +39,12 @@ def append_new(
         days = new.select(*partition_by).distinct()
         ids = existing.join(F.broadcast(days), list(partition_by), "left_semi").select(id_column)
         new = new.join(ids, id_column, "left_anti")
-    new = new.dropDuplicates([id_column]).cache()
-    try:
-        count = new.count()
-        if count:
-            new.write.mode("append").partitionBy(*partition_by).parquet(path)
-    finally:
-        new.unpersist()
-    return count
+    new.write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
-def write_outbox(messages: DataFrame, path: str) -> int:
-    """Append notices and heartbeats to the outbox; return the rows added."""
-    return append_new(messages, path, "notice_id", schemas.OUTBOX)
+def write_outbox(messages: DataFrame, path: str) -> None:
+    """Append notices and heartbeats not yet in the outbox."""
+    append_new(messages, path, "notice_id", schemas.OUTBOX)
 
 
 def read_outbox(spark: SparkSession, path: str, run_date: dt.date | None = None, job: str | None = None) -> DataFrame:

@@ -29,6 +29,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._committed: set[int] | None = None
 
     @property
     def log_path(self) -> str:
@@ -38,13 +39,19 @@ class VersionedTable:
         df = try_read(self.spark, self.log_path, LOG_SCHEMA, fmt="json")
         return df if df is not None else self.spark.createDataFrame([], LOG_SCHEMA)
 
+    def versions(self) -> set[int]:
+        """Committed version numbers (read from the log once per object, then tracked)."""
+        if self._committed is None:
+            self._committed = {int(r["version"]) for r in self.log().select("version").distinct().collect()}
+        return self._committed
+
     def latest_version(self) -> int | None:
         """Newest committed version number, ``None`` before the first commit."""
-        row = self.log().agg(F.max("version").alias("v")).first()
-        return int(row["v"]) if row and row["v"] is not None else None
+        v = self.versions()
+        return max(v) if v else None
 
     def has_version(self, version: int) -> bool:
-        return self.log().where(F.col("version") == F.lit(version)).limit(1).count() > 0
+        return version in self.versions()
 
     def write(self, df: DataFrame, note: str = "", version: int | None = None) -> int:
         """Write ``df`` as the next version (or the given one) and commit it.
@@ -59,6 +66,7 @@ class VersionedTable:
         count = self.spark.read.parquet(target).count()
         entry = self.spark.createDataFrame([(v, target, count, note)], LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").json(self.log_path)
+        self.versions().add(v)
         return v
 
     def read(self, version: int | None = None) -> DataFrame | None:
