@@ -2,11 +2,12 @@
 
 Reports are deduplicated on ``attempt_id`` by the stream's state store and
 aggregated per key with no watermark: a report days late still counts in its
-own key or hour, and a replayed copy never counts twice. Results are
-upserted into versioned tables from ``foreachBatch``; each batch writes the
-version numbered after its batch id, so a batch replayed after a crash
-rewrites the same version, and the checkpoint makes a restart continue with
-the next unprocessed file.
+own key or hour, and a replayed copy never counts twice. Each batch's
+changed rows go to an append-only changelog (one folder per batch id, so a
+batch replayed after a crash rewrites only its own folder), the current
+table is the changelog merged on read, and the checkpoint makes a restart
+continue with the next unprocessed file. No batch rewrites the whole table;
+a compaction at the end of a run writes the merged snapshot.
 
 State grows with the number of distinct attempt ids because lateness is
 unbounded; on a cluster use the RocksDB state store provider, which keeps
@@ -19,11 +20,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lapsekit import schemas
 from lapsekit.operators.outcomes import NOTICE_KEY
 from lapsekit.rules import CERTIFICATES
-from lapsekit.sinks.store import Store
+from lapsekit.sinks.changelog import ChangelogTable
+from lapsekit.sinks.store import Store, try_read
 from lapsekit.sinks.versions import VersionedTable
 
 
@@ -37,24 +40,6 @@ def delivery_stream(spark: SparkSession, folder: str, pattern: str = "deliveries
     )
 
 
-def upsert_version(table: VersionedTable, batch: DataFrame, keys: Sequence[str], batch_id: int) -> None:
-    """Replace the rows of ``batch``'s keys (NULL equals NULL) in a new table version.
-
-    The batch merges into the version its predecessor wrote, so replaying a
-    batch recomputes the same result.
-    """
-    current = table.read(batch_id)
-    if current is None:
-        merged = batch
-    else:
-        cond = None
-        for k in keys:
-            c = current[k].eqNullSafe(batch[k])
-            cond = c if cond is None else cond & c
-        merged = current.join(batch.select(*keys), cond, "left_anti").unionByName(batch)
-    table.write(merged, note=f"batch {batch_id}", version=batch_id + 1)
-
-
 def _run(query_builder, checkpoint: str) -> None:
     q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
@@ -71,15 +56,20 @@ def outcome_rows(stream: DataFrame) -> DataFrame:
     )
 
 
+OUTCOME_SCHEMA = T.StructType(
+    [f for f in schemas.DELIVERIES.fields if f.name in NOTICE_KEY]
+    + [T.StructField("attempts", T.LongType()), T.StructField("delivered", T.BooleanType()),
+       T.StructField("last_attempt_at", T.TimestampNTZType())]
+)
+
+
 def run_outcomes(spark: SparkSession, folder: str, store: Store, pattern: str = "deliveries*.parquet") -> DataFrame:
-    """Stream every available report into the outcomes table; return its current version."""
-    table = VersionedTable(spark, store.table("delivery_outcomes"))
+    """Stream every available report into the outcomes changelog; return the compacted table."""
+    table = ChangelogTable(spark, store.table("delivery_outcomes"), NOTICE_KEY, OUTCOME_SCHEMA)
     agg = outcome_rows(delivery_stream(spark, folder, pattern))
-    writer = agg.writeStream.outputMode("update").foreachBatch(
-        lambda df, bid: upsert_version(table, df, list(NOTICE_KEY), bid)
-    )
+    writer = agg.writeStream.outputMode("update").foreachBatch(table.append_batch)
     _run(writer, store.state("delivery_outcomes"))
-    return table.read()
+    return table.compact()
 
 
 def hourly_rows(stream: DataFrame) -> DataFrame:
@@ -91,14 +81,20 @@ def hourly_rows(stream: DataFrame) -> DataFrame:
     ).select("job", F.col("w.start").cast("timestamp_ntz").alias("window_start"), "attempts", "delivered")
 
 
+HOURLY_SCHEMA = T.StructType([
+    T.StructField("job", T.StringType()), T.StructField("window_start", T.TimestampNTZType()),
+    T.StructField("attempts", T.LongType()), T.StructField("delivered", T.LongType()),
+])
+
+
 def run_hourly_counts(spark: SparkSession, folder: str, store: Store, pattern: str = "deliveries*.parquet") -> DataFrame:
-    """Stream every available report into the hourly counts table; return its current version."""
-    table = VersionedTable(spark, store.table("hourly_counts"))
+    """Stream every available report into the hourly counts changelog; return the compacted table."""
+    table = ChangelogTable(spark, store.table("hourly_counts"), ["job", "window_start"], HOURLY_SCHEMA)
     writer = hourly_rows(delivery_stream(spark, folder, pattern)).writeStream.outputMode("update").foreachBatch(
-        lambda df, bid: upsert_version(table, df, ["job", "window_start"], bid)
+        table.append_batch
     )
     _run(writer, store.state("hourly_counts"))
-    return table.read()
+    return table.compact()
 
 
 FLAG_BY_JOB = {"cert_reminder": "sent_60", "cert_final": "sent_30"}
@@ -134,18 +130,23 @@ def run_flag_updates(spark: SparkSession, investigators: DataFrame, folder: str,
                      pattern: str = "deliveries*.parquet") -> DataFrame:
     """Merge every arriving batch of successful reports into the investigators table.
 
-    Each batch is reduced to distinct (investigator, flag) pairs and merged
-    into a new version of the table; setting a flag twice is harmless, so
-    the result does not depend on order, batching or replayed copies.
+    Each batch appends its distinct (investigator, flag) pairs to a flag
+    event log (one folder per batch id); the table as of any moment is the
+    base table with every logged flag set, and the run ends by writing that
+    merged table as a new version. Setting a flag twice is harmless, so the
+    result does not depend on order, batching or replayed copies, and no
+    batch rewrites the investigators table.
     """
-    table = VersionedTable(spark, store.table("investigators"))
-    if table.latest_version() is None:
-        table.write(investigators, note="initial", version=0)
+    events_path = store.table("flag_events")
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        current = table.read(batch_id)
-        table.write(apply_flags(current, batch.distinct()), note=f"batch {batch_id}", version=batch_id + 1)
+    def log(batch: DataFrame, batch_id: int) -> None:
+        batch.distinct().write.mode("overwrite").parquet(f"{events_path}/batch={batch_id}")
 
-    writer = flag_events(delivery_stream(spark, folder, pattern)).writeStream.outputMode("append").foreachBatch(merge)
+    writer = flag_events(delivery_stream(spark, folder, pattern)).writeStream.outputMode("append").foreachBatch(log)
     _run(writer, store.state("flag_updates"))
-    return table.read()
+    events = try_read(spark, events_path, T.StructType([
+        T.StructField("investigator_id", T.LongType()), T.StructField("flag", T.StringType()),
+    ]))
+    merged = investigators if events is None else apply_flags(investigators, events.select("investigator_id", "flag"))
+    table = VersionedTable(spark, store.table("investigators"))
+    return table.read(table.write(merged, note="flags merged"))
