@@ -58,23 +58,32 @@ def advance_delivered(
 
 def mark_sent(
     investigators: DataFrame, delivered: DataFrame, rule: CertificateRule,
-    certs: Sequence[Certificate] = CERTIFICATES,
+    certs: Sequence[Certificate] = CERTIFICATES, candidates: Column | None = None,
 ) -> DataFrame:
     """Set the rule's flag to 1 for each delivered (investigator_id, cert).
 
     Delivered notices are reduced to one row per investigator holding the
     set of certificates (at most one entry per certificate), then left
-    joined; no flag is ever cleared.
+    joined; no flag is ever cleared. ``candidates`` (a row predicate that
+    every delivered investigator satisfies, such as the rule's window)
+    limits the join to that slice; the other rows pass through unshuffled.
     """
     cols = list(investigators.columns)
     sets = delivered.groupBy("investigator_id").agg(F.collect_set("cert").alias("_certs"))
-    joined = investigators.join(sets, "investigator_id", "left")
+    if candidates is None:
+        slice_, rest = investigators, None
+    else:
+        marked = investigators.withColumn("_cand", F.coalesce(candidates, F.lit(False)))
+        slice_ = marked.where(F.col("_cand")).drop("_cand")
+        rest = marked.where(~F.col("_cand")).drop("_cand")
+    joined = slice_.join(sets, "investigator_id", "left")
     updates = {}
     for c in certs:
         flag = rule.flag_column(c)
         hit = F.coalesce(F.array_contains(F.col("_certs"), F.lit(c.name)), F.lit(False))
         updates[flag] = F.when(hit, F.lit(1)).otherwise(F.col(flag)).cast("int")
-    return joined.withColumns(updates).select(*cols)
+    out = joined.withColumns(updates).select(*cols)
+    return out if rest is None else rest.unionByName(out)
 
 
 def changed_rows(before: DataFrame, after: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:

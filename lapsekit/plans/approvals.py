@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lapsekit.functions.dates import month_start
 from lapsekit.functions.predicates import fold
 from lapsekit.operators.sequence import consecutive_pairs, latest_per_group
+from lapsekit.operators.anti import orphan_counts
 from lapsekit.operators.sizing import broadcast_if_at_most
 from lapsekit.params import RunParams
 
@@ -128,37 +129,63 @@ def _flag_ok(c: str):
     return F.col(c).isNotNull() & F.col(c).isin(0, 1)
 
 
-def rule_checks(submissions: DataFrame, projects: DataFrame, regbodies: DataFrame) -> DataFrame:
-    """Each approval row with one boolean column per quality rule.
+ORPHAN_BROADCAST_ROWS = 500_000
 
-    Foreign-key rules use left joins against the distinct parent keys with a
-    match marker; board names are a small checked broadcast.
-    """
-    p = projects.select("project").distinct().withColumn("_p_ok", F.lit(True))
-    boards = broadcast_if_at_most(regbodies.select("regbody").distinct().withColumn("_r_ok", F.lit(True)), 100_000)
-    j = submissions.join(p, "project", "left").join(boards, "regbody", "left")
-    checks = {
+
+def _row_rules() -> dict:
+    """Rules decided by the row alone."""
+    return {
         "null_project": F.col("project").isNull(),
-        "orphan_project": F.col("project").isNotNull() & F.col("_p_ok").isNull(),
         "null_regbody": F.col("regbody").isNull(),
-        "orphan_regbody": F.col("regbody").isNotNull() & F.col("_r_ok").isNull(),
         "null_expiry_date": F.col("expiry_date").isNull(),
         "unknown_status": F.col("expirystatus").isNull() | ~F.col("expirystatus").isin(*STATUSES),
         "bad_flag": ~(_flag_ok("needsattentionsent") & _flag_ok("criticalsent")),
         "expiry_before_submission": F.coalesce(F.col("expiry_date") < F.col("submission_date"), F.lit(False)),
         "modified_before_created": F.coalesce(F.col("modified_at") < F.col("created_at"), F.lit(False)),
     }
-    return j.select(*submissions.columns, *[F.coalesce(v, F.lit(False)).alias(f"_rule_{k}") for k, v in checks.items()])
+
+
+def _orphan_values(submissions: DataFrame, parent: DataFrame, column: str) -> DataFrame:
+    """Distinct values of ``column`` that the parent lacks, marked, broadcast when few."""
+    vals = orphan_counts(submissions, parent, [column]).select(column, F.lit(True).alias(f"_orphan_{column}"))
+    return broadcast_if_at_most(vals, ORPHAN_BROADCAST_ROWS)
+
+
+def rule_checks(submissions: DataFrame, projects: DataFrame, regbodies: DataFrame) -> DataFrame:
+    """Each approval row with one boolean column per quality rule.
+
+    Foreign-key rules first reduce the approvals to their distinct orphan
+    values (a per-value count with map-side partial aggregation, so a hot
+    study costs one row per task), then mark rows by joining that small set;
+    it is broadcast when its size is within the checked bound.
+    """
+    j = submissions.join(_orphan_values(submissions, projects, "project"), "project", "left").join(
+        _orphan_values(submissions, regbodies, "regbody"), "regbody", "left"
+    )
+    checks = dict(_row_rules())
+    checks["orphan_project"] = F.col("_orphan_project").isNotNull()
+    checks["orphan_regbody"] = F.col("_orphan_regbody").isNotNull()
+    return j.select(*submissions.columns, *[F.coalesce(checks[k], F.lit(False)).alias(f"_rule_{k}") for k in QUALITY_RULES])
 
 
 def quality_report(submissions: DataFrame, projects: DataFrame, regbodies: DataFrame) -> DataFrame:
-    """Violating rows per rule, all nine rules listed."""
-    checked = rule_checks(submissions, projects, regbodies)
-    counts = checked.agg(*[F.count_if(F.col(f"_rule_{r}")).alias(r) for r in QUALITY_RULES])
-    stack = ", ".join(f"'{r}', `{r}`" for r in QUALITY_RULES)
-    return counts.selectExpr(f"stack({len(QUALITY_RULES)}, {stack}) AS (rule_name, violations)").select(
-        "rule_name", F.col("violations").cast("long")
+    """Violating rows per rule, all nine rules listed.
+
+    Row rules are counted in one pass over the table; the foreign-key rules
+    are sums over the distinct orphan values, so the table itself is never
+    joined or shuffled.
+    """
+    rules = _row_rules()
+    counts = submissions.agg(*[F.count_if(F.coalesce(v, F.lit(False))).alias(k) for k, v in rules.items()])
+    row_part = counts.selectExpr(
+        f"stack({len(rules)}, " + ", ".join(f"'{r}', `{r}`" for r in rules) + ") AS (rule_name, violations)"
     )
+    fk = []
+    for rule, parent, col in (("orphan_project", projects, "project"), ("orphan_regbody", regbodies, "regbody")):
+        fk.append(orphan_counts(submissions, parent, [col]).agg(
+            F.coalesce(F.sum("orphan_rows"), F.lit(0)).alias("violations")
+        ).select(F.lit(rule).alias("rule_name"), "violations"))
+    return row_part.unionByName(fk[0]).unionByName(fk[1]).select("rule_name", F.col("violations").cast("long"))
 
 
 def with_reasons(submissions: DataFrame, projects: DataFrame, regbodies: DataFrame) -> DataFrame:

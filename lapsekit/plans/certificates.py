@@ -129,7 +129,12 @@ def apply_deliveries(investigators: DataFrame, deliveries: DataFrame, rule: Cert
     """Investigators with the rule's flag set for every delivered notice of the day."""
     notices = due_certificates(investigators, rule, params).select(*NOTICE_KEY)
     outcomes = delivered_notices(notices, deliveries, rule, params)
-    return mark_sent(investigators, outcomes.where(F.col("outcome") == "delivered"), rule)
+    return mark_sent(investigators, outcomes.where(F.col("outcome") == "delivered"), rule, candidates=candidates(rule, params))
+
+
+def candidates(rule: CertificateRule, params: RunParams) -> Column:
+    """Rows that can hold a notice of ``rule`` today: in some certificate's window, with an address."""
+    return window_prefilter([rule], params) & has_content("email_address")
 
 
 def run_mark_sent(
@@ -145,7 +150,8 @@ def run_mark_sent(
     notices = due_certificates(investigators, rule, params).select(*NOTICE_KEY)
     outcomes = delivered_notices(notices, deliveries, rule, params).cache()
     try:
-        after = mark_sent(investigators, outcomes.where(F.col("outcome") == "delivered"), rule)
+        after = mark_sent(investigators, outcomes.where(F.col("outcome") == "delivered"), rule,
+                          candidates=candidates(rule, params))
         table = VersionedTable(spark, store.table("investigators"))
         version = table.write(after, note=f"{rule.job} {params.as_of}")
         event = F.when(F.col("outcome") == "delivered", F.lit("updated")).otherwise(F.col("outcome"))
