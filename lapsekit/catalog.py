@@ -26,7 +26,7 @@ from lapsekit.plans import (
 from lapsekit.rules import CRITICAL, FINAL, NEEDS_ATTENTION, REMINDER
 from lapsekit.sinks.store import Store
 from lapsekit.sinks.versions import VersionedTable
-from lapsekit.sources.tables import ParquetSource
+from lapsekit.sources.tables import ParquetSource, empty_table
 from lapsekit.streaming import deliveries as streams
 
 P = DEFAULT
@@ -310,14 +310,14 @@ def regbody_variants(spark: SparkSession, root: str) -> DataFrame:
 def migrate_projects(spark: SparkSession, root: str) -> DataFrame:
     """Projects reloaded from the legacy list into the emptied table."""
     t = _tables(spark, root, "legacy_projects")
-    emptied = spark.createDataFrame([], schemas.PROJECTS)
+    emptied = empty_table(spark, schemas.PROJECTS)
     return migration.reload_table("projects", t, emptied, P)
 
 
 def migrate_projectemails(spark: SparkSession, root: str) -> DataFrame:
     """Contacts reloaded from the legacy list into the emptied table."""
     t = _tables(spark, root, "legacy_projectemails")
-    emptied = spark.createDataFrame([], schemas.PROJECTEMAILS)
+    emptied = empty_table(spark, schemas.PROJECTEMAILS)
     return migration.reload_table("projectemails", t, emptied, P)
 
 

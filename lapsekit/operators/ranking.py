@@ -8,16 +8,17 @@ by the running total of the partition sizes. Only one row per partition
 reaches the offset computation, so its size is bounded by the partition
 count, not by the data.
 
-The numbered rows are checkpointed to the session's shared checkpoint
-folder before they are used twice (for the sizes and for the positions):
-range bounds are sampled from the input, whose row order after a shuffle
-can differ between two reads, so without a single materialised copy the
-two uses could see different partitionings. The checkpoint also keeps the
-numbering stable when an executor is lost and tasks are rerun.
+The numbered rows are written once as a Parquet table in the session's
+shared checkpoint folder before they are used twice (for the sizes and for
+the positions): range bounds are sampled from the input, whose row order
+after a shuffle can differ between two reads, so without a single written
+copy the two uses could see different partitionings. The written table
+also keeps the numbering stable when an executor is lost and tasks rerun.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -34,6 +35,13 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
+def _written(df: DataFrame) -> DataFrame:
+    """``df`` written once under the shared checkpoint folder and read back."""
+    path = f"{scratch_root(df.sparkSession)}/ranked-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def with_global_rank(
     df: DataFrame,
     order_by: Sequence[Column | str],
@@ -55,13 +63,12 @@ def with_global_rank(
         base = base.withColumn("_tb", F.monotonically_increasing_id())
         keys = keys + [F.col("_tb")]
     ordered = base.repartitionByRange(_partitions(df, partitions), *keys).sortWithinPartitions(*keys)
-    scratch_root(df.sparkSession)
-    tagged = (
+    numbered = (
         ordered.withColumn("_rid", F.monotonically_increasing_id())
         .withColumn("_pid", F.shiftright("_rid", _POS_BITS))
         .withColumn("_pos", F.col("_rid") - F.shiftleft(F.col("_pid"), _POS_BITS))
-        .checkpoint(eager=True)
     )
+    tagged = _written(numbered)
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a bounded, broadcastable table of offsets.
     offsets = sizes.select(

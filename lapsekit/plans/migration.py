@@ -26,7 +26,7 @@ from lapsekit.operators.identity import with_identity
 from lapsekit.params import RunParams
 from lapsekit.plans.integrity import SCHEMA_KEYS, ForeignKey, integrity_report
 from lapsekit.sinks.store import try_read
-from lapsekit.sources.tables import TableSource, conform
+from lapsekit.sources.tables import TableSource, conform, empty_table
 
 KEEP = ("tblUsers", "tblNaviTabs", "tblTopTabs", "expirystatus", "document_categories")
 EMPTY = (
@@ -115,17 +115,27 @@ class MigrationResult:
     published: bool
 
 
-def plan_tables(spark: SparkSession, legacy: TableSource, target: TableSource, params: RunParams) -> dict[str, DataFrame]:
-    """Every target table after its disposition, as lazy plans."""
+def plan_tables(
+    spark: SparkSession, legacy: TableSource, target: TableSource, params: RunParams, identities: bool = True,
+) -> dict[str, DataFrame]:
+    """Every target table after its disposition.
+
+    With ``identities`` off, reloaded approvals keep a NULL id: enough for
+    checking keys, and it skips numbering the rows.
+    """
     out: dict[str, DataFrame] = {}
     for name in KEEP:
         out[name] = target.read(name, schemas.ID_ONLY)
     for name in EMPTY:
-        out[name] = spark.createDataFrame([], schemas.TABLES.get(name, schemas.ID_ONLY))
+        out[name] = empty_table(spark, schemas.TABLES.get(name, schemas.ID_ONLY))
     legacy_tables = {src: legacy.read(src) for src, _ in SOURCES.values()}
     for name in RELOAD:
-        emptied = spark.createDataFrame([], schemas.TABLES[name])
-        out[name] = reload_table(name, legacy_tables, emptied, params)
+        emptied = empty_table(spark, schemas.TABLES[name])
+        if name == "irb_submissions" and not identities:
+            mapped = map_submissions(legacy_tables["projectbodies"], params)
+            out[name] = conform(missing_rows(mapped, emptied, ["project", "regbody"]), schemas.IRB_SUBMISSIONS)
+        else:
+            out[name] = reload_table(name, legacy_tables, emptied, params)
     return out
 
 
@@ -171,8 +181,8 @@ def current_run(spark: SparkSession, root: str) -> str | None:
 
 
 def migrated_snapshot(spark: SparkSession, legacy: TableSource, params: RunParams) -> dict[str, DataFrame]:
-    """The new schema as the migration would leave it, without writing it."""
-    return plan_tables(spark, legacy, legacy, params)
+    """The new schema as the migration would leave it (approval ids left out), without writing it."""
+    return plan_tables(spark, legacy, legacy, params, identities=False)
 
 
 # ------------------------------------------------------------ legacy reports

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from lapsekit.sinks.store import try_read
 from lapsekit.sinks.versions import VersionedTable
+from lapsekit.sources.tables import empty_table
 
 
 class ChangelogTable:
@@ -59,7 +60,7 @@ class ChangelogTable:
         ch = self._changes(done)
         parts = [p for p in (snap_rows if snap is not None else None, ch) if p is not None]
         if not parts:
-            return self.spark.createDataFrame([], self.schema)
+            return empty_table(self.spark, self.schema)
         allrows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         values = [c for c in self.schema.fieldNames() if c not in self.keys]
         latest = allrows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from lapsekit import schemas
 from lapsekit.sinks.store import try_read
-from lapsekit.sources.tables import conform
+from lapsekit.sources.tables import conform, empty_table
 
 PARTITIONS = ("run_date", "job")
 
@@ -51,7 +51,7 @@ def read_outbox(spark: SparkSession, path: str, run_date: dt.date | None = None,
     """Outbox rows, optionally of one run day and job (partition-pruned)."""
     df = try_read(spark, path, schemas.OUTBOX)
     if df is None:
-        return spark.createDataFrame([], schemas.OUTBOX)
+        return empty_table(spark, schemas.OUTBOX)
     if run_date is not None:
         df = df.where(F.col("run_date") == F.lit(run_date))
     if job is not None:

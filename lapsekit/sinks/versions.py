@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lapsekit.sinks.store import try_read
+from lapsekit.sources.tables import empty_table
 
 LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
@@ -37,7 +38,7 @@ class VersionedTable:
 
     def log(self) -> DataFrame:
         df = try_read(self.spark, self.log_path, LOG_SCHEMA, fmt="json")
-        return df if df is not None else self.spark.createDataFrame([], LOG_SCHEMA)
+        return df if df is not None else empty_table(self.spark, LOG_SCHEMA)
 
     def versions(self) -> set[int]:
         """Committed version numbers (read from the log once per object, then tracked)."""

@@ -26,6 +26,16 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
+def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """A table with ``schema`` and no rows that the optimizer knows is empty.
+
+    ``limit(0)`` folds to an empty local relation, so joins, anti joins and
+    aggregates over it are removed from the plan instead of being run.
+    """
+    cols = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
+    return spark.range(1).select(*cols).limit(0)
+
+
 class TableSource:
     """A namespace of tables (a database, or a folder of Parquet files)."""
 
@@ -60,7 +70,7 @@ class ParquetSource(TableSource):
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         schema = schema or schemas.TABLES[name]
         if not self.exists(name):
-            return self.spark.createDataFrame([], schema)
+            return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(self.path(name))
 
 
