@@ -20,7 +20,7 @@ from lapsekit import schemas
 from lapsekit.operators.anti import insert_missing, missing_rows, orphan_rows
 from lapsekit.params import DEFAULT
 from lapsekit.plans import (
-    approvals, catch_up, certificates, contacts, daily, deliveries, escalation, integrity, migration,
+    approvals, catch_up, certificates, contacts, daily, deliveries, escalation, forecast, integrity, migration,
     outcomes, writeback,
 )
 from lapsekit.rules import CRITICAL, FINAL, NEEDS_ATTENTION, REMINDER
@@ -465,6 +465,12 @@ def reminder_audit_events(spark: SparkSession, root: str) -> DataFrame:
     return outcomes.run_day_audit(spark, t, P, Store.fresh(spark, "audit"))
 
 
+def due_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Items first falling due on each of the next 30 days, per job."""
+    t = _tables(spark, root, "irb_submissions", "investigators")
+    return forecast.due_forecast(t["irb_submissions"], t["investigators"], P)
+
+
 # ------------------------------------------------------------------- daily
 
 def daily_reminder_run(spark: SparkSession, root: str) -> DataFrame:

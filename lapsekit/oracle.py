@@ -8,7 +8,9 @@ collects them.
 
 from __future__ import annotations
 
-from lapsekit.plans import approvals, certificates, contacts, daily, deliveries, escalation, integrity, migration, outcomes
+from lapsekit.plans import (
+    approvals, certificates, contacts, daily, deliveries, escalation, forecast, integrity, migration, outcomes,
+)
 
 SQL: dict[str, str] = {
     "needs_attention_notices": escalation.NEEDS_ATTENTION_NOTICES_SQL,
@@ -73,4 +75,5 @@ SQL: dict[str, str] = {
     "reminder_audit_events": outcomes.REMINDER_AUDIT_EVENTS_SQL,
     "daily_reminder_run": daily.DAILY_REMINDER_RUN_SQL,
     "outbox_resume_after_stop": daily.OUTBOX_RESUME_AFTER_STOP_SQL,
+    "due_forecast": forecast.DUE_FORECAST_SQL,
 }

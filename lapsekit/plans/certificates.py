@@ -116,7 +116,8 @@ def run_notices(
         ),
         schemas.AUDIT_EVENTS,
     )
-    messages.append_audit(messages.message_events(written, params).unionByName(count_events), store.audit)
+    run = messages.run_event(spark, rule.job, "notices", written.count(), params)
+    messages.append_audit(messages.message_events(written, params).unionByName(count_events).unionByName(run), store.audit)
     return written
 
 

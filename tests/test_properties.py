@@ -175,3 +175,15 @@ def test_approx_quantiles_within_rank_tolerance(spark, sf001):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert any(abs(r - target) <= 0.01 * n for r in ranks), (k, q)
+
+
+def test_audited_update_count_equals_changed_rows(spark, sf001, tmp_path):
+    from lapsekit.operators.state import changed_rows
+
+    s = ParquetSource(spark, sf001)
+    subs, pe, d = s.read("irb_submissions"), s.read("projectemails"), s.read("deliveries")
+    for scope in ("all_due", "delivered"):
+        store = Store(str(tmp_path / scope))
+        after = escalation.run_advance(spark, subs, pe, d, NEEDS_ATTENTION, DEFAULT, store, scope)
+        audited = spark.read.parquet(store.audit).where("event = 'updated'").first()["row_count"]
+        assert audited == changed_rows(subs, after, "submission_id", ["expirystatus", "needsattentionsent"]).count()
