@@ -54,7 +54,7 @@ def window_prefilter(rules: Sequence[CertificateRule], params: RunParams, certs:
 
 def due_certificates(investigators: DataFrame, rule: CertificateRule, params: RunParams) -> DataFrame:
     """One row per (investigator, certificate) owed ``rule``'s reminder on the run day."""
-    flag = "sent_60" if rule.flag == "sent_60" else "sent_30"
+    flag = rule.flag
     wide = investigators.where(window_prefilter([rule], params) & has_content("email_address"))
     long = unpivot_certificates(wide)
     return long.where(
@@ -189,7 +189,7 @@ def uncontactable(investigators: DataFrame, params: RunParams) -> DataFrame:
     long = unpivot_certificates(wide)
     owed = None
     for r in CERTIFICATE_RULES:
-        flag = "sent_60" if r.flag == "sent_60" else "sent_30"
+        flag = r.flag
         c = F.col("expiry_date").isNotNull() & due_between("expiry_date", params.as_of, r.lo, r.hi) & unsent(flag)
         owed = c if owed is None else owed | c
     q = long.where(owed)
@@ -256,7 +256,7 @@ def catch_up(investigators: DataFrame, start: dt.date, end: dt.date, rules: Sequ
     long = unpivot_certificates(investigators.where(has_content("email_address")))
     parts = []
     for r in rules:
-        flag = "sent_60" if r.flag == "sent_60" else "sent_30"
+        flag = r.flag
         first = F.greatest(F.date_sub("expiry_date", r.hi), F.lit(start))
         last = F.least(F.date_sub("expiry_date", r.lo), F.lit(end))
         parts.append(

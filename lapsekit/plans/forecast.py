@@ -33,7 +33,7 @@ def due_forecast(submissions: DataFrame, investigators: DataFrame, params: RunPa
         parts.append(rows.select(first.alias("day"), F.lit(rule.job).alias("job")))
     long = unpivot_certificates(investigators.where(has_content("email_address")))
     for rule in CERTIFICATE_RULES:
-        flag = "sent_60" if rule.flag == "sent_60" else "sent_30"
+        flag = rule.flag
         first = F.greatest(F.lit(start), F.date_sub("expiry_date", rule.hi))
         last = F.date_sub("expiry_date", rule.lo)
         rows = long.where(F.col("expiry_date").isNotNull() & unsent(flag) & (first <= last))
