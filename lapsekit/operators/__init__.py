@@ -4,7 +4,8 @@ from lapsekit.operators.anti import insert_missing, missing_rows, orphan_counts,
 from lapsekit.operators.contacts import attach_contacts, contact_lists, contact_rows, contacted_projects
 from lapsekit.operators.grouping import group_recipients, notice_keys, with_admin
 from lapsekit.operators.identity import with_identity
-from lapsekit.operators.outcomes import attempt_summary, day_reports, with_outcomes
+from lapsekit.operators.mapping import Literal, map_fields, with_defaults
+from lapsekit.operators.outcomes import attempt_summary, day_reports, delivered_count, with_outcomes
 from lapsekit.operators.ranking import with_global_rank
 from lapsekit.operators.reshape import unpivot_certificates
 from lapsekit.operators.sequence import consecutive_pairs, latest_per_group
@@ -15,7 +16,8 @@ __all__ = [
     "insert_missing", "missing_rows", "orphan_counts", "orphan_rows",
     "attach_contacts", "contact_lists", "contact_rows", "contacted_projects",
     "group_recipients", "notice_keys", "with_admin", "with_identity",
-    "attempt_summary", "day_reports", "with_outcomes", "with_global_rank",
+    "Literal", "map_fields", "with_defaults",
+    "attempt_summary", "day_reports", "delivered_count", "with_outcomes", "with_global_rank",
     "unpivot_certificates", "consecutive_pairs", "latest_per_group",
     "broadcast_if_at_most", "advance_all", "advance_delivered", "changed_rows", "mark_sent",
 ]

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from lapsekit import schemas
 from lapsekit.operators.anti import insert_missing, missing_rows
 from lapsekit.operators.identity import with_identity
+from lapsekit.operators.mapping import Literal, map_fields, with_defaults
 from lapsekit.params import RunParams
 from lapsekit.plans.integrity import SCHEMA_KEYS, ForeignKey, integrity_report
 from lapsekit.sinks.store import try_read
@@ -48,27 +49,32 @@ SOURCES = {
 
 def map_projects(legacy_projects: DataFrame) -> DataFrame:
     """Legacy projects with the binder status of a project new to the site."""
-    return legacy_projects.select("project", F.lit("Does not Exist").alias("regulatory_binder_status"))
+    return map_fields(legacy_projects, {"project": "project", "regulatory_binder_status": Literal("Does not Exist")})
 
 
 def map_submissions(projectbodies: DataFrame, params: RunParams) -> DataFrame:
-    """Legacy approval rows in the new approvals layout, without an identity yet."""
-    return projectbodies.select(
-        "project", "regbody",
-        F.lit("UNKNOWN").alias("irb_number"),
-        F.lit("Initial").alias("submission_type"),
-        F.lit(None).cast("string").alias("protocol_version"),
-        F.lit(None).cast("date").alias("protocol_version_date"),
-        F.col("submissiondate").alias("submission_date"),
-        F.lit(None).cast("date").alias("approval_date"),
-        F.col("expirydate").alias("expiry_date"),
-        "expirystatus",
-        F.col("needsattentionsent").cast("int"),
-        F.col("criticalsent").cast("int"),
-        F.lit(params.user).alias("created_by"),
-        F.lit(params.run_ts).alias("created_at"),
-        F.lit(params.run_ts).alias("modified_at"),
-    )
+    """Legacy approval rows in the new approvals layout, without an identity yet.
+
+    New fields get their defaults: board number ``UNKNOWN``, type
+    ``Initial``, no protocol or approval date, the loading user, and the
+    run time as creation and modification time.
+    """
+    mapped = map_fields(projectbodies, {
+        "project": "project",
+        "regbody": "regbody",
+        "irb_number": Literal("UNKNOWN"),
+        "submission_type": Literal("Initial"),
+        "protocol_version": Literal(None, "string"),
+        "protocol_version_date": Literal(None, "date"),
+        "submission_date": "submissiondate",
+        "approval_date": Literal(None, "date"),
+        "expiry_date": "expirydate",
+        "expirystatus": "expirystatus",
+        "needsattentionsent": F.col("needsattentionsent").cast("int"),
+        "criticalsent": F.col("criticalsent").cast("int"),
+        "created_by": Literal(params.user),
+    })
+    return with_defaults(mapped, {"created_at": params.run_ts, "modified_at": params.run_ts})
 
 
 def load_submissions(target: DataFrame, projectbodies: DataFrame, params: RunParams) -> DataFrame:
@@ -115,6 +121,31 @@ class MigrationResult:
     published: bool
 
 
+def apply_dispositions(
+    spark: SparkSession, target: TableSource, plan: Mapping[str, str], reloaded: Mapping[str, DataFrame],
+) -> dict[str, DataFrame]:
+    """Each target table after its disposition: ``keep``, ``empty`` or ``reload``.
+
+    Kept tables pass through, emptied ones keep their schema and no rows
+    (an empty relation the optimizer folds away), reloaded ones come from
+    ``reloaded``.
+    """
+    out: dict[str, DataFrame] = {}
+    for name, disposition in plan.items():
+        if disposition == "keep":
+            out[name] = target.read(name, schemas.TABLES.get(name, schemas.ID_ONLY))
+        elif disposition == "empty":
+            out[name] = empty_table(spark, schemas.TABLES.get(name, schemas.ID_ONLY))
+        elif disposition == "reload":
+            out[name] = reloaded[name]
+        else:
+            raise ValueError(f"unknown disposition {disposition!r} for {name}")
+    return out
+
+
+DISPOSITIONS = {**{n: "keep" for n in KEEP}, **{n: "empty" for n in EMPTY}, **{n: "reload" for n in RELOAD}}
+
+
 def plan_tables(
     spark: SparkSession, legacy: TableSource, target: TableSource, params: RunParams, identities: bool = True,
 ) -> dict[str, DataFrame]:
@@ -123,20 +154,16 @@ def plan_tables(
     With ``identities`` off, reloaded approvals keep a NULL id: enough for
     checking keys, and it skips numbering the rows.
     """
-    out: dict[str, DataFrame] = {}
-    for name in KEEP:
-        out[name] = target.read(name, schemas.ID_ONLY)
-    for name in EMPTY:
-        out[name] = empty_table(spark, schemas.TABLES.get(name, schemas.ID_ONLY))
     legacy_tables = {src: legacy.read(src) for src, _ in SOURCES.values()}
+    reloaded = {}
     for name in RELOAD:
         emptied = empty_table(spark, schemas.TABLES[name])
         if name == "irb_submissions" and not identities:
             mapped = map_submissions(legacy_tables["projectbodies"], params)
-            out[name] = conform(missing_rows(mapped, emptied, ["project", "regbody"]), schemas.IRB_SUBMISSIONS)
+            reloaded[name] = conform(missing_rows(mapped, emptied, ["project", "regbody"]), schemas.IRB_SUBMISSIONS)
         else:
-            out[name] = reload_table(name, legacy_tables, emptied, params)
-    return out
+            reloaded[name] = reload_table(name, legacy_tables, emptied, params)
+    return apply_dispositions(spark, target, DISPOSITIONS, reloaded)
 
 
 def migrate(

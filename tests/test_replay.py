@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pandas as pd
+import pytest
 
 from lapsekit import catalog
 from lapsekit.sources.tables import ParquetSource
@@ -31,7 +33,9 @@ def _brute_escalation(subs: pd.DataFrame, contacted: set, start: dt.date, end: d
     return s
 
 
-def test_escalation_catch_up_equals_daily_replay(spark, odd):
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_escalation_catch_up_equals_daily_replay(spark, folder):
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     src = ParquetSource(spark, odd)
     subs = src.read("irb_submissions").select(
         "submission_id", "project", "expiry_date", "expirystatus", "needsattentionsent", "criticalsent"
