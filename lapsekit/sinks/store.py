@@ -25,7 +25,12 @@ def scratch_root(spark: SparkSession) -> str:
         root = sc.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="lapsekit-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        try:
+            spark.conf.set("spark.checkpoint.dir", root)
+        except Exception:
+            # Some deployments refuse runtime changes to core settings; the
+            # context's checkpoint directory below still records the choice.
+            pass
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
