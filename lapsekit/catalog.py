@@ -479,21 +479,21 @@ def daily_reminder_run(spark: SparkSession, root: str) -> DataFrame:
     return daily.run_until_complete(spark, t, P, Store.fresh(spark, "daily"))
 
 
-def _stops_twice():
-    """Stop the run part-way through two jobs, once each."""
-    pending = {"critical": 0.5, "cert_final": 0.3}
+def _stops():
+    """Stop the run three times: mid-append in two jobs, and once between a job's append and its record."""
+    pending = {("critical", "write"): 0.5, ("cert_reminder", "audit"): 1.0, ("cert_final", "write"): 0.3}
 
     def stop(job: str, point: str):
-        return pending.pop(job, None) if point == "write" else None
+        return pending.pop((job, point), None)
 
     return stop
 
 
 def outbox_resume_after_stop(spark: SparkSession, root: str) -> DataFrame:
-    """The day's outbox after a run that was stopped twice and resumed."""
+    """The day's outbox after a run that was stopped three times and resumed."""
     t = _tables(spark, root, "irb_submissions", "projectemails", "investigators")
     store = Store.fresh(spark, "resume")
-    daily.run_until_complete(spark, t, P, store, stop=_stops_twice())
+    daily.run_until_complete(spark, t, P, store, stop=_stops())
     from lapsekit.sinks.outbox import read_outbox
 
     out = read_outbox(spark, store.outbox, P.as_of).where(F.col("kind") == "reminder")

@@ -30,7 +30,7 @@ def submissions(spark, rows):
     return spark.createDataFrame(full, schemas.IRB_SUBMISSIONS)
 
 
-G1 = [
+APPROVALS = [
     (1, "A", "R1", 61, "OK", 0, 0),
     (2, "A", "R1", 62, "OK", 0, 0),
     (3, "A", "R2", -5, "OK", 0, 0),
@@ -66,7 +66,7 @@ def advanced_ids(before, after, rule):
 
 
 def test_first_stage_notices(spark):
-    n = escalation.escalation_notices(submissions(spark, G1), contacts(spark), NEEDS_ATTENTION, DEFAULT)
+    n = escalation.escalation_notices(submissions(spark, APPROVALS), contacts(spark), NEEDS_ATTENTION, DEFAULT)
     got = [(r.project, r.regbody, r.expiry_date, r.recipients) for r in n.orderBy("notice_rank").collect()]
     assert got == [
         ("A", "R2", day(-5), ["a1", "a2", ADMIN]),
@@ -75,7 +75,7 @@ def test_first_stage_notices(spark):
 
 
 def test_first_stage_advance_scopes(spark):
-    subs = submissions(spark, G1)
+    subs = submissions(spark, APPROVALS)
     both = deliveries(spark, [("needs_attention", "A", "R2", -5, None, None, True),
                               ("needs_attention", "A", "R1", 61, None, None, True)])
     all_due = escalation.advance(subs, contacts(spark), both, NEEDS_ATTENTION, DEFAULT, "all_due")
@@ -89,7 +89,7 @@ def test_first_stage_advance_scopes(spark):
 
 
 def test_second_stage_on_original_and_after_first(spark):
-    subs = submissions(spark, G1)
+    subs = submissions(spark, APPROVALS)
     n = escalation.escalation_notices(subs, contacts(spark), CRITICAL, DEFAULT)
     assert [(r.project, r.regbody, r.expiry_date, r.recipients) for r in n.collect()] == [
         ("C", "R1", day(31), ["c1", "c1", ADMIN])
@@ -106,7 +106,7 @@ def test_second_stage_on_original_and_after_first(spark):
 
 
 def test_no_contact_gives_heartbeat_and_no_change(spark, tmp_path):
-    subs = submissions(spark, [G1[5]])
+    subs = submissions(spark, [APPROVALS[5]])
     store = Store(str(tmp_path / "store"))
     got = escalation.run_notices(spark, subs, contacts(spark), NEEDS_ATTENTION, DEFAULT, store)
     assert got.count() == 0
@@ -124,7 +124,7 @@ def investigators(spark, rows):
 
 
 # Made-up addresses; 8 is all spaces, 9 is padded.
-G2 = [
+CERTIFICATE_HOLDERS = [
     (1, "i1@example.org", 0, 0, 0),
     (2, "i2@example.org", -1, 0, 0),
     (3, "i3@example.org", 30, None, None),
@@ -139,33 +139,33 @@ G2 = [
 
 
 def test_certificate_windows_and_order(spark):
-    inv = investigators(spark, G2)
-    p3 = certificates.certificate_notices(inv, REMINDER, DEFAULT).orderBy("notice_rank").collect()
-    p4 = certificates.certificate_notices(inv, FINAL, DEFAULT).collect()
-    assert [r.investigator_id for r in p3] == [1, 9, 6, 3]
-    assert sorted(r.investigator_id for r in p4) == [1, 5]
-    assert {r.investigator_id: r.recipients for r in p3}[9] == [" i9@example.org ", ADMIN]
+    inv = investigators(spark, CERTIFICATE_HOLDERS)
+    reminders = certificates.certificate_notices(inv, REMINDER, DEFAULT).orderBy("notice_rank").collect()
+    finals = certificates.certificate_notices(inv, FINAL, DEFAULT).collect()
+    assert [r.investigator_id for r in reminders] == [1, 9, 6, 3]
+    assert sorted(r.investigator_id for r in finals) == [1, 5]
+    assert {r.investigator_id: r.recipients for r in reminders}[9] == [" i9@example.org ", ADMIN]
     counts = {(r.job, r.cert): r.due_count for r in certificates.due_counts(inv, [REMINDER], DEFAULT).collect()}
     assert counts == {("cert_reminder", "APL"): 4, ("cert_reminder", "GCP"): 0, ("cert_reminder", "HSP"): 0}
 
 
 def test_certificate_mark_sent_with_one_failure(spark, tmp_path):
-    inv = investigators(spark, G2)
+    inv = investigators(spark, CERTIFICATE_HOLDERS)
     d = deliveries(spark, [("cert_reminder", None, None, None, i, "APL", i != 6) for i in (1, 3, 6, 9)])
     after = certificates.apply_deliveries(inv, d, REMINDER, DEFAULT)
     flags = {r.investigator_id: r.apl_60_day_sent for r in after.collect()}
-    assert [i for i in flags if flags[i] == 1 and dict((r[0], r[3]) for r in G2)[i] != 1] == [1, 3, 9]
+    assert [i for i in flags if flags[i] == 1 and dict((r[0], r[3]) for r in CERTIFICATE_HOLDERS)[i] != 1] == [1, 3, 9]
     rerun = certificates.certificate_notices(after, REMINDER, DEFAULT).collect()
     assert [r.investigator_id for r in rerun] == [6]
 
 
 def test_all_certificate_failures_give_one_heartbeat(spark, tmp_path):
-    inv = investigators(spark, G2)
+    inv = investigators(spark, CERTIFICATE_HOLDERS)
     d = deliveries(spark, [("cert_reminder", None, None, None, i, "APL", False) for i in (1, 3, 6, 9)])
     store = Store(str(tmp_path / "store"))
     after = certificates.run_mark_sent(spark, inv, d, REMINDER, DEFAULT, store)
     assert sorted(r.apl_60_day_sent for r in after.collect() if r.apl_60_day_sent is not None) == sorted(
-        r[3] for r in G2 if r[3] is not None
+        r[3] for r in CERTIFICATE_HOLDERS if r[3] is not None
     )
     beats = spark.read.parquet(store.outbox).where("kind = 'heartbeat'").count()
     assert beats == 1

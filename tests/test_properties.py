@@ -141,9 +141,10 @@ def test_resumed_day_equals_uninterrupted_day(spark, sf0001, tmp_path):
     tables = {n: s.read(n) for n in ("irb_submissions", "projectemails", "investigators")}
     plain = Store(str(tmp_path / "plain"))
     daily.run_day(spark, tables, DEFAULT, plain)
-    stops = {"needs_attention": 0.2, "cert_reminder": 0.9, "cert_final": 0.0}
+    stops = {("needs_attention", "write"): 0.2, ("critical", "audit"): 1.0, ("cert_reminder", "write"): 0.9,
+             ("cert_final", "write"): 0.0}
     stopped = Store(str(tmp_path / "stopped"))
-    daily.run_until_complete(spark, tables, DEFAULT, stopped, stop=lambda job, point: stops.pop(job, None))
+    daily.run_until_complete(spark, tables, DEFAULT, stopped, stop=lambda job, point: stops.pop((job, point), None))
     cols = ["notice_id", "job", "kind", "recipients"]
     a = sorted(map(tuple, spark.read.parquet(plain.outbox).select(*cols).collect()))
     b = sorted(map(tuple, spark.read.parquet(stopped.outbox).select(*cols).collect()))
