@@ -11,17 +11,18 @@ moves forward, the replay has a closed form:
 * Every due row, with or without contact, advances on the first firing day
   on or after its own first-due day.
 
-Firing days lie in the replayed date range, so the lookup table from a day
-to the next firing day has one row per calendar day: its size is fixed by
-the range, not by the data, and it is broadcast. The second stage sees the
-rows the first advanced on the same day.
+Firing days lie in the replayed date range, so each stage has at most one
+per day of the range: a list whose size is fixed by the range, not by the
+data. Each row's advance day is the first firing day on or after its own
+first-due day, an array expression over that list. The second stage sees
+the rows the first advanced on the same day.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsekit.functions.text import notice_id, render, iso_date
@@ -33,51 +34,65 @@ from lapsekit.sources.tables import conform
 from lapsekit import schemas
 
 
-def calendar(spark, start: dt.date, end: dt.date) -> DataFrame:
-    """One row per day from ``start`` to ``end``."""
-    return spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("day"))
+def firing_days(rows: DataFrame, first_due: Column, eligible: Column, end: dt.date) -> list[dt.date]:
+    """The stage's firing days: distinct first-due days of eligible contacted rows up to ``end``.
 
-
-def next_firing_day(rows: DataFrame, first_due: str, contacted: str, start: dt.date, end: dt.date) -> DataFrame:
-    """Day -> first firing day on or after it, for a stage whose rows are ``rows``.
-
-    The window runs over the calendar only (bounded by the date range).
+    At most one value per day of the replayed range, so the list is bounded
+    by the range length whatever the data size.
     """
-    fires = rows.where(F.col(contacted) & (F.col(first_due) <= F.lit(end))).select(F.col(first_due).alias("day")).distinct()
-    cal = calendar(rows.sparkSession, start, end).join(fires.withColumn("fire", F.col("day")), "day", "left")
-    w = Window.orderBy("day").rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    return cal.select(F.col("day").alias("_day"), F.min("fire").over(w).alias("_next"))
+    days = rows.where(F.col("_contacted") & F.coalesce(eligible, F.lit(False))).select(first_due.alias("d"))
+    return sorted(r["d"] for r in days.where(F.col("d") <= F.lit(end)).distinct().collect())
+
 
+def next_firing(days: list[dt.date], first_due: Column) -> Column:
+    """The first firing day on or after ``first_due`` (NULL when none).
 
-def _advance_day(rows: DataFrame, first_due: Column, eligible: Column, start: dt.date, end: dt.date, out: str) -> DataFrame:
-    staged = rows.withColumn("_t", F.when(eligible, first_due))
-    nxt = next_firing_day(staged.where(F.col("_t").isNotNull()), "_t", "_contacted", start, end)
-    joined = staged.join(F.broadcast(nxt), staged["_t"] == nxt["_day"], "left")
-    return joined.withColumn(out, F.col("_next")).drop("_t", "_day", "_next")
+    A CASE over the sorted days: plain generated code, one comparison per
+    firing day at most.
+    """
+    out = None
+    for d in days:
+        out = F.when(first_due <= F.lit(d), F.lit(d)) if out is None else out.when(first_due <= F.lit(d), F.lit(d))
+    return out if out is not None else F.lit(None).cast("date")
 
 
 def escalation_replay(
     submissions: DataFrame, projectemails: DataFrame, start: dt.date, end: dt.date,
     first: EscalationRule = NEEDS_ATTENTION, second: EscalationRule = CRITICAL,
 ) -> DataFrame:
-    """Per approval row: the day each stage advanced it (NULL if never) and its final state."""
+    """Per approval row: the day each stage advanced it (NULL if never) and its final state.
+
+    Two small aggregations over the contacted rows find each stage's firing
+    days; the result itself is one projection over the table, with no join
+    and no shuffle.
+    """
     contacted = contacted_projects(projectemails).withColumn("_contacted", F.lit(True))
-    rows = submissions.join(contacted, "project", "left").withColumn(
+    with_contact = submissions.join(contacted, "project", "left").withColumn(
         "_contacted", F.coalesce("_contacted", F.lit(False))
     )
     e = F.col("expiry_date")
-    elig1 = e.isNotNull() & (F.col("expirystatus") == first.status) & (F.col(first.flag) == 0)
+    elig1 = F.coalesce(e.isNotNull() & (F.col("expirystatus") == first.status) & (F.col(first.flag) == 0), F.lit(False))
     t1 = F.greatest(F.lit(start), F.date_sub(e, first.window_days))
-    rows = _advance_day(rows, t1, F.coalesce(elig1, F.lit(False)), start, end, "na_date")
+    fires1 = firing_days(with_contact, t1, elig1, end)
     avail = (
         F.when((F.col("expirystatus") == second.status) & (F.col(second.flag) == 0), F.lit(start))
         .when(F.col("na_date").isNotNull() & (F.col(second.flag) == 0), F.col("na_date"))
     )
-    t2 = F.greatest(avail, F.date_sub(e, second.window_days))
-    elig2 = e.isNotNull() & avail.isNotNull()
-    rows = _advance_day(rows, t2, F.coalesce(elig2, F.lit(False)), start, end, "critical_date")
+    elig2 = F.coalesce(e.isNotNull() & F.col("_avail").isNotNull(), F.lit(False))
+    t2 = F.greatest(F.col("_avail"), F.date_sub(e, second.window_days))
+
+    def staged(df: DataFrame) -> DataFrame:
+        return (
+            df.withColumn("_t1", t1)
+            .withColumn("na_date", F.when(elig1, next_firing(fires1, F.col("_t1"))))
+            .withColumn("_avail", avail)
+            .withColumn("_t2", t2)
+        )
+
+    fires2 = firing_days(staged(with_contact), F.col("_t2"), elig2, end)
+    rows = staged(submissions).withColumn("critical_date", F.when(elig2, next_firing(fires2, F.col("_t2"))))
     return rows.select(
-        "submission_id", "project", "regbody", "expiry_date", "_contacted",
+        "submission_id", "project", "regbody", "expiry_date",
         F.when(F.col("critical_date").isNotNull(), F.lit(second.next_status))
         .when(F.col("na_date").isNotNull(), F.lit(first.next_status))
         .otherwise(F.col("expirystatus")).alias("expirystatus"),
