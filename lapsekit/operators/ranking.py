@@ -29,12 +29,6 @@ from lapsekit.sinks.store import scratch_root
 _POS_BITS = 33
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-
 def _written(df: DataFrame) -> DataFrame:
     """``df`` written once under the shared checkpoint folder and read back."""
     path = f"{scratch_root(df.sparkSession)}/ranked-{uuid.uuid4().hex}"
@@ -62,7 +56,10 @@ def with_global_rank(
     if tiebreak:
         base = base.withColumn("_tb", F.monotonically_increasing_id())
         keys = keys + [F.col("_tb")]
-    ordered = base.repartitionByRange(_partitions(df, partitions), *keys).sortWithinPartitions(*keys)
+    # Without an explicit count, adaptive execution may coalesce adjacent
+    # range partitions; order across partitions is kept either way.
+    ranged = base.repartitionByRange(partitions, *keys) if partitions else base.repartitionByRange(*keys)
+    ordered = ranged.sortWithinPartitions(*keys)
     numbered = (
         ordered.withColumn("_rid", F.monotonically_increasing_id())
         .withColumn("_pid", F.shiftright("_rid", _POS_BITS))
