@@ -144,6 +144,12 @@ def projects_without_contacts(spark: SparkSession, root: str) -> DataFrame:
     return contacts.projects_without_contacts(t["projects"], t["projectemails"], t["irb_submissions"], P)
 
 
+def contact_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per board: first-stage due approvals and the share a notice can reach."""
+    t = _tables(spark, root, "irb_submissions", "projectemails")
+    return contacts.contact_coverage(t["irb_submissions"], t["projectemails"], P)
+
+
 def address_variants(spark: SparkSession, root: str) -> DataFrame:
     """Contact addresses stored in several case or space variants."""
     return contacts.address_variants(_src(spark, root).read("projectemails"))
@@ -453,6 +459,11 @@ def late_delivery_reports(spark: SparkSession, root: str) -> DataFrame:
     return deliveries.late_reports(_deliveries(spark, root))
 
 
+def certificate_reminder_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per investigator and certificate: first delivered reminder and final reminder."""
+    return deliveries.certificate_reminder_history(_deliveries(spark, root))
+
+
 def notice_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """The day's notices of all four jobs: delivered, failed or pending."""
     t = _tables(spark, root, "irb_submissions", "projectemails", "investigators", "deliveries")

@@ -76,4 +76,6 @@ SQL: dict[str, str] = {
     "daily_reminder_run": daily.DAILY_REMINDER_RUN_SQL,
     "outbox_resume_after_stop": daily.OUTBOX_RESUME_AFTER_STOP_SQL,
     "due_forecast": forecast.DUE_FORECAST_SQL,
+    "contact_coverage": contacts.CONTACT_COVERAGE_SQL,
+    "certificate_reminder_history": deliveries.CERTIFICATE_REMINDER_HISTORY_SQL,
 }

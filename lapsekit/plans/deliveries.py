@@ -145,6 +145,25 @@ def unmatched_reports(deliveries: DataFrame, submissions: DataFrame, investigato
     )
 
 
+def certificate_reminder_history(deliveries: DataFrame) -> DataFrame:
+    """Per investigator and certificate with a delivered reminder: when each job first got through.
+
+    From successful reminder reports of the certificate jobs: the first run
+    day with a delivered thirty-day reminder, the first with a delivered
+    final reminder (NULL when none), and the distinct delivered attempts.
+    """
+    ok = deliveries.where(
+        (F.col("kind") == "reminder") & (F.col("ok") == F.lit(True))
+        & F.col("job").isin("cert_reminder", "cert_final") & F.col("investigator_id").isNotNull()
+        & F.col("cert").isin(*[c.name for c in CERTIFICATES])
+    )
+    return ok.groupBy("investigator_id", "cert").agg(
+        F.min(F.when(F.col("job") == "cert_reminder", F.col("run_date"))).alias("first_reminder_delivered"),
+        F.min(F.when(F.col("job") == "cert_final", F.col("run_date"))).alias("first_final_delivered"),
+        F.count_distinct("attempt_id").alias("delivered_attempts"),
+    )
+
+
 # ------------------------------------------------------------- reference SQL
 
 _NKEY = "run_date, job, project, regbody, expiry_date, investigator_id, cert"
@@ -242,3 +261,14 @@ SELECT i.investigator_id, i.name, i.email_address, i.apl_expiry_date, i.gcp_expi
   CASE WHEN EXISTS (SELECT 1 FROM s WHERE s.investigator_id = i.investigator_id AND s.job = 'cert_final' AND s.cert = 'HSP') THEN 1 ELSE i.hsp_30_day_sent END AS hsp_30_day_sent
 FROM investigators i
 """
+
+CERTIFICATE_REMINDER_HISTORY_SQL = """
+SELECT investigator_id, cert,
+       min(CASE WHEN job = 'cert_reminder' THEN run_date END) AS first_reminder_delivered,
+       min(CASE WHEN job = 'cert_final' THEN run_date END) AS first_final_delivered,
+       CAST(count(DISTINCT attempt_id) AS BIGINT) AS delivered_attempts
+FROM deliveries
+WHERE kind = 'reminder' AND ok AND job IN ('cert_reminder', 'cert_final') AND investigator_id IS NOT NULL
+  AND cert IN ('APL', 'GCP', 'HSP')
+GROUP BY investigator_id, cert
+"""
