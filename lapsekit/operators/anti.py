@@ -13,9 +13,12 @@ def missing_rows(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> D
 
     A NULL key part never matches, so such rows are always missing; repeats
     within the source are kept. This is ``NOT EXISTS`` decorrelated into a
-    left anti join.
+    left anti join. The target's keys are deduplicated first (with a
+    map-side partial phase): a key repeated in a third of the target then
+    costs one row, and splitting a skewed source partition never re-reads
+    a hot target partition.
     """
-    return source.join(target.select(*keys), list(keys), "left_anti")
+    return source.join(target.select(*keys).distinct(), list(keys), "left_anti")
 
 
 def insert_missing(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -33,10 +36,10 @@ def orphan_counts(child: DataFrame, parent: DataFrame, columns: Sequence[str]) -
     """
     cols = list(columns)
     counted = child.dropna(how="any", subset=cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("orphan_rows"))
-    return counted.join(parent.select(*cols), cols, "left_anti")
+    return counted.join(parent.select(*cols).distinct(), cols, "left_anti")
 
 
 def orphan_rows(child: DataFrame, parent: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Child rows whose non-NULL key matches no parent row."""
     cols = list(columns)
-    return child.dropna(how="any", subset=cols).join(parent.select(*cols), cols, "left_anti")
+    return child.dropna(how="any", subset=cols).join(parent.select(*cols).distinct(), cols, "left_anti")
