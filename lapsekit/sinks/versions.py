@@ -10,7 +10,6 @@ while it is read.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lapsekit.sinks.store import try_read

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from lapsekit import schemas
 from lapsekit.operators.anti import insert_missing, orphan_counts
 from lapsekit.params import DEFAULT

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 
-import duckdb
 from pyspark.sql import functions as F
 
 from compare import duckdb_over, spark_rows
