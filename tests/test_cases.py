@@ -202,3 +202,17 @@ def test_orphans_single_and_two_column(spark):
     p2 = spark.createDataFrame([("A", "I1"), ("B", "I2")], "project string, mta_institution string")
     got = orphan_counts(c2, p2, ["project", "mta_institution"]).collect()
     assert [(r.project, r.mta_institution, r.orphan_rows) for r in got] == [("A", "I2", 1)]
+
+
+def test_null_board_is_a_notice_key_of_its_own(spark):
+    rows = [(1, "A", None, 3, "OK", 0, 0), (2, "A", "R1", 3, "OK", 0, 0), (3, "A", None, 3, "OK", 0, 0)]
+    subs = submissions(spark, rows)
+    n = escalation.escalation_notices(subs, contacts(spark), NEEDS_ATTENTION, DEFAULT).orderBy("notice_rank").collect()
+    assert [(r.regbody, r.notice_rank, r.recipients) for r in n] == [
+        (None, 1, ["a1", "a1", "a2", "a2", ADMIN]),
+        ("R1", 2, ["a1", "a2", ADMIN]),
+    ]
+    assert "study A at  expires on" in n[0].body.replace("\n", " ")
+    ok = deliveries(spark, [("needs_attention", "A", None, 3, None, None, True)])
+    keyed = escalation.advance(subs, contacts(spark), ok, NEEDS_ATTENTION, DEFAULT, "delivered")
+    assert advanced_ids(subs, keyed, NEEDS_ATTENTION) == [1, 3]
