@@ -2,8 +2,9 @@
 
 ``root`` holds one Parquet file (or folder) per table, named after the
 table. Every function reads what it needs with declared schemas, runs with
-the standard run parameters (reporting day 2002-01-01, run time 06:00, user
-``migration``) and returns a DataFrame. Jobs that write (outbox, audit
+the run parameters given as ``params`` (by default the standard ones:
+reporting day 2002-01-01, run time 06:00, user ``migration``) and returns a
+DataFrame. Jobs that write (outbox, audit
 trail, table versions, published loads, stream state) write under a fresh
 folder of the session's shared checkpoint directory and return what they
 wrote, as read back.
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lapsekit import schemas
 from lapsekit.operators.anti import insert_missing, missing_rows, orphan_rows
-from lapsekit.params import DEFAULT
+from lapsekit.params import DEFAULT, RunParams
 from lapsekit.plans import (
     approvals, catch_up, certificates, contacts, daily, deliveries, escalation, forecast, integrity, migration,
     outcomes, writeback,
@@ -49,105 +50,106 @@ def _new_version(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 # ---------------------------------------------------------------- escalation
 
-def needs_attention_notices(spark: SparkSession, root: str) -> DataFrame:
+def needs_attention_notices(spark: SparkSession, root: str, params: RunParams = P) -> DataFrame:
     """First-stage renewal notices of the day, appended to the outbox (or its heartbeat)."""
     t = _tables(spark, root, "irb_submissions", "projectemails")
-    out = escalation.run_notices(spark, t["irb_submissions"], t["projectemails"], NEEDS_ATTENTION, P, Store.fresh(spark, "needs_attention"))
+    out = escalation.run_notices(spark, t["irb_submissions"], t["projectemails"], NEEDS_ATTENTION, params, Store.fresh(spark, "needs_attention"))
     return out.select(*escalation.NOTICE_COLUMNS)
 
 
-def critical_notices(spark: SparkSession, root: str) -> DataFrame:
+def critical_notices(spark: SparkSession, root: str, params: RunParams = P) -> DataFrame:
     """Second-stage renewal notices of the day, appended to the outbox (or its heartbeat)."""
     t = _tables(spark, root, "irb_submissions", "projectemails")
-    out = escalation.run_notices(spark, t["irb_submissions"], t["projectemails"], CRITICAL, P, Store.fresh(spark, "critical"))
+    out = escalation.run_notices(spark, t["irb_submissions"], t["projectemails"], CRITICAL, params, Store.fresh(spark, "critical"))
     return out.select(*escalation.NOTICE_COLUMNS)
 
 
-def _advance(spark, root, rule, scope):
+def _advance(spark, root, rule, scope, params=P):
     t = _tables(spark, root, "irb_submissions", "projectemails", "deliveries")
     return escalation.run_advance(
-        spark, t["irb_submissions"], t["projectemails"], t["deliveries"], rule, P, Store.fresh(spark, rule.job), scope
+        spark, t["irb_submissions"], t["projectemails"], t["deliveries"], rule, params, Store.fresh(spark, rule.job), scope
     ).select(*schemas.IRB_SUBMISSIONS.fieldNames())
 
 
-def needs_attention_advance(spark: SparkSession, root: str) -> DataFrame:
+def needs_attention_advance(spark: SparkSession, root: str, params: RunParams = P) -> DataFrame:
     """Approvals after the first stage: every due row moves once any notice was delivered."""
-    return _advance(spark, root, NEEDS_ATTENTION, "all_due")
+    return _advance(spark, root, NEEDS_ATTENTION, "all_due", params)
 
 
-def needs_attention_advance_delivered(spark: SparkSession, root: str) -> DataFrame:
+def needs_attention_advance_delivered(spark: SparkSession, root: str, params: RunParams = P) -> DataFrame:
     """Approvals after the first stage, moving only rows whose own notice was delivered."""
-    return _advance(spark, root, NEEDS_ATTENTION, "delivered")
+    return _advance(spark, root, NEEDS_ATTENTION, "delivered", params)
 
 
-def critical_advance(spark: SparkSession, root: str) -> DataFrame:
+def critical_advance(spark: SparkSession, root: str, params: RunParams = P) -> DataFrame:
     """Approvals after the second stage: every due row moves once any notice was delivered."""
-    return _advance(spark, root, CRITICAL, "all_due")
+    return _advance(spark, root, CRITICAL, "all_due", params)
 
 
-def critical_advance_delivered(spark: SparkSession, root: str) -> DataFrame:
+def critical_advance_delivered(spark: SparkSession, root: str, params: RunParams = P) -> DataFrame:
     """Approvals after the second stage, moving only rows whose own notice was delivered."""
-    return _advance(spark, root, CRITICAL, "delivered")
+    return _advance(spark, root, CRITICAL, "delivered", params)
 
 
-def due_submission_contacts(spark: SparkSession, root: str) -> DataFrame:
+def due_submission_contacts(spark: SparkSession, root: str, params: RunParams = P) -> DataFrame:
     """Pairs of first-stage due approvals and their project's contact rows."""
     t = _tables(spark, root, "irb_submissions", "projectemails")
-    return contacts.due_submission_contacts(t["irb_submissions"], t["projectemails"], P)
+    return contacts.due_submission_contacts(t["irb_submissions"], t["projectemails"], params)
 
 
-def due_without_contact(spark: SparkSession, root: str) -> DataFrame:
+def due_without_contact(spark: SparkSession, root: str, params: RunParams = P) -> DataFrame:
     """First-stage due approvals no notice can reach."""
     t = _tables(spark, root, "irb_submissions", "projectemails")
-    return contacts.due_without_contact(t["irb_submissions"], t["projectemails"], P)
+    return contacts.due_without_contact(t["irb_submissions"], t["projectemails"], params)
 
 
-def notice_keys_repeated(spark: SparkSession, root: str) -> DataFrame:
+def notice_keys_repeated(spark: SparkSession, root: str, params: RunParams = P) -> DataFrame:
     """First-stage notice keys standing for two or more due approvals."""
-    return contacts.notice_keys_repeated(_src(spark, root).read("irb_submissions"), P)
+    return contacts.notice_keys_repeated(_src(spark, root).read("irb_submissions"), params)
 
 
-def regbody_workload(spark: SparkSession, root: str) -> DataFrame:
+def regbody_workload(spark: SparkSession, root: str, params: RunParams = P) -> DataFrame:
     """Per board: the day's first- and second-stage notices."""
     t = _tables(spark, root, "irb_submissions", "projectemails")
-    return contacts.regbody_workload(t["irb_submissions"], t["projectemails"], P)
+    return contacts.regbody_workload(t["irb_submissions"], t["projectemails"], params)
 
 
-def escalation_catch_up(spark: SparkSession, root: str) -> DataFrame:
-    """Both stages replayed for 2002-01-01 .. 2002-03-31; each day's notices go to the outbox once."""
+def escalation_catch_up(spark: SparkSession, root: str, params: RunParams = P) -> DataFrame:
+    """Both stages replayed for the 90 days from the run day; each day's notices go to the outbox once."""
     t = _tables(spark, root, "irb_submissions", "projectemails")
-    replayed = catch_up.escalation_replay(t["irb_submissions"], t["projectemails"], dt.date(2002, 1, 1), dt.date(2002, 3, 31))
+    start = params.as_of
+    replayed = catch_up.escalation_replay(t["irb_submissions"], t["projectemails"], start, start + dt.timedelta(days=89))
     from lapsekit.sinks.outbox import write_outbox
 
     store = Store.fresh(spark, "escalation_catch_up")
     snapshot = VersionedTable(spark, store.table("escalation_replay"))
     result = snapshot.read(snapshot.write(replayed, note="replay"))
-    write_outbox(catch_up.replay_notices(result, t["projectemails"], P), store.outbox)
+    write_outbox(catch_up.replay_notices(result, t["projectemails"], params), store.outbox)
     return result.select("submission_id", "expirystatus", "needsattentionsent", "criticalsent", "na_date", "critical_date")
 
 
-def contact_digest(spark: SparkSession, root: str) -> DataFrame:
+def contact_digest(spark: SparkSession, root: str, params: RunParams = P) -> DataFrame:
     """Per contact address: the day's first-stage notices it receives."""
     t = _tables(spark, root, "irb_submissions", "projectemails")
-    return contacts.contact_digest(t["irb_submissions"], t["projectemails"], P)
+    return contacts.contact_digest(t["irb_submissions"], t["projectemails"], params)
 
 
-def approx_distinct_recipients(spark: SparkSession, root: str) -> DataFrame:
+def approx_distinct_recipients(spark: SparkSession, root: str, params: RunParams = P) -> DataFrame:
     """Estimated distinct addresses the first-stage notices reach per board."""
     t = _tables(spark, root, "irb_submissions", "projectemails")
-    return contacts.approx_distinct_recipients(t["irb_submissions"], t["projectemails"], P)
+    return contacts.approx_distinct_recipients(t["irb_submissions"], t["projectemails"], params)
 
 
-def projects_without_contacts(spark: SparkSession, root: str) -> DataFrame:
+def projects_without_contacts(spark: SparkSession, root: str, params: RunParams = P) -> DataFrame:
     """Projects without a contact, with their approvals and due approvals."""
     t = _tables(spark, root, "projects", "projectemails", "irb_submissions")
-    return contacts.projects_without_contacts(t["projects"], t["projectemails"], t["irb_submissions"], P)
+    return contacts.projects_without_contacts(t["projects"], t["projectemails"], t["irb_submissions"], params)
 
 
-def contact_coverage(spark: SparkSession, root: str) -> DataFrame:
+def contact_coverage(spark: SparkSession, root: str, params: RunParams = P) -> DataFrame:
     """Per board: first-stage due approvals and the share a notice can reach."""
     t = _tables(spark, root, "irb_submissions", "projectemails")
-    return contacts.contact_coverage(t["irb_submissions"], t["projectemails"], P)
+    return contacts.contact_coverage(t["irb_submissions"], t["projectemails"], params)
 
 
 def address_variants(spark: SparkSession, root: str) -> DataFrame:
@@ -157,37 +159,37 @@ def address_variants(spark: SparkSession, root: str) -> DataFrame:
 
 # -------------------------------------------------------------- certificates
 
-def _cert_notices(spark, root, rule):
+def _cert_notices(spark, root, rule, params=P):
     inv = _src(spark, root).read("investigators")
-    out = certificates.run_notices(spark, inv, rule, P, Store.fresh(spark, rule.job))
+    out = certificates.run_notices(spark, inv, rule, params, Store.fresh(spark, rule.job))
     return out.select(*certificates.NOTICE_COLUMNS)
 
 
-def cert_reminder_notices(spark: SparkSession, root: str) -> DataFrame:
+def cert_reminder_notices(spark: SparkSession, root: str, params: RunParams = P) -> DataFrame:
     """Thirty-day certificate reminders of the day, appended to the outbox."""
-    return _cert_notices(spark, root, REMINDER)
+    return _cert_notices(spark, root, REMINDER, params)
 
 
-def cert_final_notices(spark: SparkSession, root: str) -> DataFrame:
+def cert_final_notices(spark: SparkSession, root: str, params: RunParams = P) -> DataFrame:
     """Final certificate reminders of the day, appended to the outbox."""
-    return _cert_notices(spark, root, FINAL)
+    return _cert_notices(spark, root, FINAL, params)
 
 
-def _mark(spark, root, rule):
+def _mark(spark, root, rule, params=P):
     t = _tables(spark, root, "investigators", "deliveries")
-    return certificates.run_mark_sent(spark, t["investigators"], t["deliveries"], rule, P, Store.fresh(spark, rule.job)).select(
+    return certificates.run_mark_sent(spark, t["investigators"], t["deliveries"], rule, params, Store.fresh(spark, rule.job)).select(
         *schemas.INVESTIGATORS.fieldNames()
     )
 
 
-def cert_reminder_mark_sent(spark: SparkSession, root: str) -> DataFrame:
+def cert_reminder_mark_sent(spark: SparkSession, root: str, params: RunParams = P) -> DataFrame:
     """Investigators after the thirty-day reminders' deliveries set their flags."""
-    return _mark(spark, root, REMINDER)
+    return _mark(spark, root, REMINDER, params)
 
 
-def cert_final_mark_sent(spark: SparkSession, root: str) -> DataFrame:
+def cert_final_mark_sent(spark: SparkSession, root: str, params: RunParams = P) -> DataFrame:
     """Investigators after the final reminders' deliveries set their flags."""
-    return _mark(spark, root, FINAL)
+    return _mark(spark, root, FINAL, params)
 
 
 def certificates_long(spark: SparkSession, root: str) -> DataFrame:
@@ -195,29 +197,30 @@ def certificates_long(spark: SparkSession, root: str) -> DataFrame:
     return certificates.certificates_long(_src(spark, root).read("investigators"))
 
 
-def cert_due_counts(spark: SparkSession, root: str) -> DataFrame:
+def cert_due_counts(spark: SparkSession, root: str, params: RunParams = P) -> DataFrame:
     """Reminders owed per certificate job and certificate, zeros shown."""
-    return certificates.due_counts(_src(spark, root).read("investigators"), [REMINDER, FINAL], P)
+    return certificates.due_counts(_src(spark, root).read("investigators"), [REMINDER, FINAL], params)
 
 
-def uncontactable_investigators(spark: SparkSession, root: str) -> DataFrame:
+def uncontactable_investigators(spark: SparkSession, root: str, params: RunParams = P) -> DataFrame:
     """Investigators owed a reminder whose address is missing or blank."""
-    return certificates.uncontactable(_src(spark, root).read("investigators"), P)
+    return certificates.uncontactable(_src(spark, root).read("investigators"), params)
 
 
-def flags_blocking_renewal(spark: SparkSession, root: str) -> DataFrame:
+def flags_blocking_renewal(spark: SparkSession, root: str, params: RunParams = P) -> DataFrame:
     """Sent flags that would suppress the next reminder of a renewed certificate."""
-    return certificates.flags_blocking_renewal(_src(spark, root).read("investigators"), P)
+    return certificates.flags_blocking_renewal(_src(spark, root).read("investigators"), params)
 
 
-def cert_status_summary(spark: SparkSession, root: str) -> DataFrame:
+def cert_status_summary(spark: SparkSession, root: str, params: RunParams = P) -> DataFrame:
     """Investigators per certificate and status bucket."""
-    return certificates.status_summary(_src(spark, root).read("investigators"), P)
+    return certificates.status_summary(_src(spark, root).read("investigators"), params)
 
 
-def cert_catch_up(spark: SparkSession, root: str) -> DataFrame:
-    """Certificate runs of 2002-01-01 .. 2002-01-31 replayed, every notice delivered."""
-    return certificates.catch_up(_src(spark, root).read("investigators"), dt.date(2002, 1, 1), dt.date(2002, 1, 31))
+def cert_catch_up(spark: SparkSession, root: str, params: RunParams = P) -> DataFrame:
+    """Certificate runs of the 31 days from the run day replayed, every notice delivered."""
+    start = params.as_of
+    return certificates.catch_up(_src(spark, root).read("investigators"), start, start + dt.timedelta(days=30))
 
 
 def shared_mailboxes(spark: SparkSession, root: str) -> DataFrame:
@@ -301,10 +304,10 @@ def insert_missing_contacts(spark: SparkSession, root: str) -> DataFrame:
     return _new_version(spark, insert_missing(t["projectemails"], t["legacy_projectemails"], ["project", "emailaddress"]), "projectemails")
 
 
-def insert_missing_approvals(spark: SparkSession, root: str) -> DataFrame:
+def insert_missing_approvals(spark: SparkSession, root: str, params: RunParams = P) -> DataFrame:
     """Live approvals plus mapped legacy rows for pairs they lack, as a new table version."""
     t = _tables(spark, root, "irb_submissions", "projectbodies")
-    return _new_version(spark, migration.load_submissions(t["irb_submissions"], t["projectbodies"], P), "irb_submissions")
+    return _new_version(spark, migration.load_submissions(t["irb_submissions"], t["projectbodies"], params), "irb_submissions")
 
 
 def regbody_variants(spark: SparkSession, root: str) -> DataFrame:
@@ -313,35 +316,35 @@ def regbody_variants(spark: SparkSession, root: str) -> DataFrame:
     return approvals.regbody_variants(t["irb_submissions"], t["regbodies"])
 
 
-def migrate_projects(spark: SparkSession, root: str) -> DataFrame:
+def migrate_projects(spark: SparkSession, root: str, params: RunParams = P) -> DataFrame:
     """Projects reloaded from the legacy list into the emptied table."""
     t = _tables(spark, root, "legacy_projects")
     emptied = empty_table(spark, schemas.PROJECTS)
-    return migration.reload_table("projects", t, emptied, P)
+    return migration.reload_table("projects", t, emptied, params)
 
 
-def migrate_projectemails(spark: SparkSession, root: str) -> DataFrame:
+def migrate_projectemails(spark: SparkSession, root: str, params: RunParams = P) -> DataFrame:
     """Contacts reloaded from the legacy list into the emptied table."""
     t = _tables(spark, root, "legacy_projectemails")
     emptied = empty_table(spark, schemas.PROJECTEMAILS)
-    return migration.reload_table("projectemails", t, emptied, P)
+    return migration.reload_table("projectemails", t, emptied, params)
 
 
-def migrate_irb_submissions(spark: SparkSession, root: str) -> DataFrame:
+def migrate_irb_submissions(spark: SparkSession, root: str, params: RunParams = P) -> DataFrame:
     """Legacy approvals mapped into the new approvals table with ids 1..N."""
-    return migration.migrate_submissions(_src(spark, root).read("projectbodies"), P)
+    return migration.migrate_submissions(_src(spark, root).read("projectbodies"), params)
 
 
-def migration_key_report(spark: SparkSession, root: str) -> DataFrame:
+def migration_key_report(spark: SparkSession, root: str, params: RunParams = P) -> DataFrame:
     """The fifteen schema keys checked on the migrated snapshot."""
-    snap = migration.migrated_snapshot(spark, _src(spark, root), P)
+    snap = migration.migrated_snapshot(spark, _src(spark, root), params)
     return integrity.integrity_report(spark, snap, integrity.SCHEMA_KEYS)
 
 
-def legacy_migration(spark: SparkSession, root: str) -> DataFrame:
+def legacy_migration(spark: SparkSession, root: str, params: RunParams = P) -> DataFrame:
     """Full migration run: reload, check all keys, publish only when clean."""
     src = _src(spark, root)
-    result = migration.migrate(spark, src, src, Store.fresh(spark, "migration").root, P)
+    result = migration.migrate(spark, src, src, Store.fresh(spark, "migration").root, params)
     return result.summary
 
 
@@ -369,11 +372,11 @@ def legacy_snapshot_extract(spark: SparkSession, root: str) -> DataFrame:
     return migration.snapshot(spark, _src(spark, root), LEGACY_TABLES, Store.fresh(spark, "legacy_snapshot").table("snapshots"))
 
 
-def state_writeback(spark: SparkSession, root: str) -> DataFrame:
+def state_writeback(spark: SparkSession, root: str, params: RunParams = P) -> DataFrame:
     """Column-level change set of the day's state jobs, ready for a keyed update."""
     t = _tables(spark, root, "irb_submissions", "projectemails", "investigators", "deliveries")
-    subs_after = escalation.advance(t["irb_submissions"], t["projectemails"], t["deliveries"], NEEDS_ATTENTION, P)
-    inv_after = certificates.apply_deliveries(t["investigators"], t["deliveries"], REMINDER, P)
+    subs_after = escalation.advance(t["irb_submissions"], t["projectemails"], t["deliveries"], NEEDS_ATTENTION, params)
+    inv_after = certificates.apply_deliveries(t["investigators"], t["deliveries"], REMINDER, params)
     a = writeback.column_changes(t["irb_submissions"], subs_after, "irb_submissions", "submission_id", ["expirystatus", NEEDS_ATTENTION.flag])
     flags = [c.sent_60 for c in certificates.CERTIFICATES]
     b = writeback.column_changes(t["investigators"], inv_after, "investigators", "investigator_id", flags)
@@ -387,9 +390,9 @@ def irb_stage_summary(spark: SparkSession, root: str) -> DataFrame:
     return approvals.stage_summary(_src(spark, root).read("irb_submissions"))
 
 
-def expiry_calendar(spark: SparkSession, root: str) -> DataFrame:
-    """Approvals expiring per board and month of 2002."""
-    return approvals.expiry_calendar(_src(spark, root).read("irb_submissions"))
+def expiry_calendar(spark: SparkSession, root: str, params: RunParams = P) -> DataFrame:
+    """Approvals expiring per board and month of the run day's year."""
+    return approvals.expiry_calendar(_src(spark, root).read("irb_submissions"), params.as_of.year)
 
 
 def current_approval_per_study(spark: SparkSession, root: str) -> DataFrame:
@@ -397,9 +400,9 @@ def current_approval_per_study(spark: SparkSession, root: str) -> DataFrame:
     return approvals.current_approval(_src(spark, root).read("irb_submissions"))
 
 
-def lapsed_approvals(spark: SparkSession, root: str) -> DataFrame:
+def lapsed_approvals(spark: SparkSession, root: str, params: RunParams = P) -> DataFrame:
     """Study-board pairs whose current approval has expired."""
-    return approvals.lapsed_approvals(_src(spark, root).read("irb_submissions"), P)
+    return approvals.lapsed_approvals(_src(spark, root).read("irb_submissions"), params)
 
 
 def renewal_gaps(spark: SparkSession, root: str) -> DataFrame:
@@ -412,9 +415,9 @@ def time_to_approval(spark: SparkSession, root: str) -> DataFrame:
     return approvals.time_to_approval(_src(spark, root).read("irb_submissions"))
 
 
-def approx_expiry_quantiles(spark: SparkSession, root: str) -> DataFrame:
+def approx_expiry_quantiles(spark: SparkSession, root: str, params: RunParams = P) -> DataFrame:
     """Approximate median and 90th percentile of days to expiry per board."""
-    return approvals.expiry_quantiles(_src(spark, root).read("irb_submissions"), P)
+    return approvals.expiry_quantiles(_src(spark, root).read("irb_submissions"), params)
 
 
 # ---------------------------------------------------------------- deliveries
@@ -434,9 +437,18 @@ def delivered_counts(spark: SparkSession, root: str) -> DataFrame:
     return deliveries.delivered_counts(_deliveries(spark, root))
 
 
-def heartbeat_days(spark: SparkSession, root: str) -> DataFrame:
-    """Run days of 2001-01-01 .. 2002-01-01 on which a job delivered no reminder."""
-    return deliveries.heartbeat_days(_deliveries(spark, root), dt.date(2001, 1, 1), dt.date(2002, 1, 1))
+def heartbeat_days(spark: SparkSession, root: str, params: RunParams = P) -> DataFrame:
+    """Run days of the year up to and including the run day on which a job delivered no reminder."""
+    end = params.as_of
+    return deliveries.heartbeat_days(_deliveries(spark, root), _year_before(end), end)
+
+
+def _year_before(d: dt.date) -> dt.date:
+    """The same calendar day one year earlier (28 February for 29 February)."""
+    try:
+        return d.replace(year=d.year - 1)
+    except ValueError:
+        return d.replace(year=d.year - 1, day=28)
 
 
 def delivery_failure_rates(spark: SparkSession, root: str) -> DataFrame:
@@ -464,30 +476,30 @@ def certificate_reminder_history(spark: SparkSession, root: str) -> DataFrame:
     return deliveries.certificate_reminder_history(_deliveries(spark, root))
 
 
-def notice_outcomes(spark: SparkSession, root: str) -> DataFrame:
+def notice_outcomes(spark: SparkSession, root: str, params: RunParams = P) -> DataFrame:
     """The day's notices of all four jobs: delivered, failed or pending."""
     t = _tables(spark, root, "irb_submissions", "projectemails", "investigators", "deliveries")
-    return outcomes.day_outcomes(t, P).drop("last_error")
+    return outcomes.day_outcomes(t, params).drop("last_error")
 
 
-def reminder_audit_events(spark: SparkSession, root: str) -> DataFrame:
+def reminder_audit_events(spark: SparkSession, root: str, params: RunParams = P) -> DataFrame:
     """The day's audit trail, appended to the audit table (a rerun adds nothing)."""
     t = _tables(spark, root, "irb_submissions", "projectemails", "investigators", "deliveries")
-    return outcomes.run_day_audit(spark, t, P, Store.fresh(spark, "audit"))
+    return outcomes.run_day_audit(spark, t, params, Store.fresh(spark, "audit"))
 
 
-def due_forecast(spark: SparkSession, root: str) -> DataFrame:
+def due_forecast(spark: SparkSession, root: str, params: RunParams = P) -> DataFrame:
     """Items first falling due on each of the next 30 days, per job."""
     t = _tables(spark, root, "irb_submissions", "investigators")
-    return forecast.due_forecast(t["irb_submissions"], t["investigators"], P)
+    return forecast.due_forecast(t["irb_submissions"], t["investigators"], params)
 
 
 # ------------------------------------------------------------------- daily
 
-def daily_reminder_run(spark: SparkSession, root: str) -> DataFrame:
+def daily_reminder_run(spark: SparkSession, root: str, params: RunParams = P) -> DataFrame:
     """All four reminder jobs of the day in order; per job notices and heartbeat."""
     t = _tables(spark, root, "irb_submissions", "projectemails", "investigators")
-    return daily.run_until_complete(spark, t, P, Store.fresh(spark, "daily"))
+    return daily.run_until_complete(spark, t, params, Store.fresh(spark, "daily"))
 
 
 def _stops():
@@ -500,14 +512,14 @@ def _stops():
     return stop
 
 
-def outbox_resume_after_stop(spark: SparkSession, root: str) -> DataFrame:
+def outbox_resume_after_stop(spark: SparkSession, root: str, params: RunParams = P) -> DataFrame:
     """The day's outbox after a run that was stopped three times and resumed."""
     t = _tables(spark, root, "irb_submissions", "projectemails", "investigators")
     store = Store.fresh(spark, "resume")
-    daily.run_until_complete(spark, t, P, store, stop=_stops())
+    daily.run_until_complete(spark, t, params, store, stop=_stops())
     from lapsekit.sinks.outbox import read_outbox
 
-    out = read_outbox(spark, store.outbox, P.as_of).where(F.col("kind") == "reminder")
+    out = read_outbox(spark, store.outbox, params.as_of).where(F.col("kind") == "reminder")
     board = F.col("job").isin(NEEDS_ATTENTION.job, CRITICAL.job)
     return out.select(
         "job", "project", "regbody", F.when(board, F.col("expiry_date")).alias("expiry_date"),
