@@ -36,3 +36,12 @@ def due_between(expiry: Column | str, as_of: dt.date, lo: int, hi: int) -> Colum
 def month_start(d: Column | str) -> Column:
     """First day of the month of a DATE."""
     return F.trunc(_col(d), "month")
+
+
+def timestamp_literal(value: dt.datetime) -> Column:
+    """A TIMESTAMP_NTZ constant that means the same wall-clock time in every session.
+
+    ``lit`` of a Python datetime goes through the session time zone; casting
+    its text form does not.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lapsekit.functions.dates import timestamp_literal
+
 
 class Literal:
     """A constant for a mapped column, typed so that NULL keeps its type."""
@@ -39,5 +42,11 @@ def map_fields(df: DataFrame, mapping: Mapping[str, str | Column | Literal]) ->
 
 
 def with_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
-    """Fill columns the way column defaults fill them on insert (e.g. created_at = run time)."""
-    return df.withColumns({k: F.lit(v) for k, v in defaults.items()})
+    """Fill columns the way column defaults fill them on insert (e.g. created_at = run time).
+
+    Datetimes become TIMESTAMP_NTZ constants independent of the session time zone.
+    """
+    def const(v):
+        return timestamp_literal(v) if isinstance(v, dt.datetime) else F.lit(v)
+
+    return df.withColumns({k: const(v) for k, v in defaults.items()})

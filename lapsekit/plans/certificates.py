@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsekit.functions.dates import due_between
+from lapsekit.functions.dates import due_between, timestamp_literal
 from lapsekit.functions.predicates import has_content, unsent
 from lapsekit.functions.text import iso_date, notice_id, render, stable_id
 from lapsekit.operators.outcomes import day_reports, with_outcomes
@@ -112,7 +112,7 @@ def run_notices(
         counts.select(
             stable_id(F.col("job"), F.lit(params.as_of), F.lit("due_count"), F.col("cert")).alias("event_id"),
             F.lit(params.as_of).alias("run_date"), "job", F.lit("due_count").alias("event"),
-            F.lit(params.run_ts).alias("event_ts"), "cert", F.col("due_count").alias("row_count"),
+            timestamp_literal(params.run_ts).alias("event_ts"), "cert", F.col("due_count").alias("row_count"),
         ),
         schemas.AUDIT_EVENTS,
     )
@@ -160,7 +160,7 @@ def run_mark_sent(
             outcomes.where(F.col("outcome") != "pending").select(
                 stable_id(F.lit(rule.job), F.lit(params.as_of), event, "investigator_id", "cert").alias("event_id"),
                 F.lit(params.as_of).alias("run_date"), F.lit(rule.job).alias("job"), event.alias("event"),
-                F.lit(params.run_ts).alias("event_ts"), "investigator_id", "cert",
+                timestamp_literal(params.run_ts).alias("event_ts"), "investigator_id", "cert",
                 F.when(F.col("outcome") == "failed", F.col("last_error")).alias("detail"),
             ),
             schemas.AUDIT_EVENTS,

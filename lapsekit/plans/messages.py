@@ -10,6 +10,7 @@ from lapsekit.functions.text import notice_id, stable_id
 from lapsekit.params import RunParams
 from lapsekit.sinks.outbox import append_new
 from lapsekit.sources.tables import conform
+from lapsekit.functions.dates import timestamp_literal
 
 KEY_COLUMNS = ("project", "regbody", "expiry_date", "investigator_id", "cert")
 
@@ -43,7 +44,7 @@ def message_events(messages: DataFrame, params: RunParams) -> DataFrame:
         messages.select(
             stable_id(F.col("notice_id"), event).alias("event_id"),
             "run_date", "job", event.alias("event"),
-            F.lit(params.run_ts).alias("event_ts"),
+            timestamp_literal(params.run_ts).alias("event_ts"),
             "notice_id", *KEY_COLUMNS,
             F.array_join("recipients", ";").alias("recipients"),
         ),
@@ -58,7 +59,7 @@ def run_event(spark, job: str, event: str, row_count: int | None, params: RunPar
         F.lit(params.as_of).alias("run_date"),
         F.lit(job).alias("job"),
         F.lit(event).alias("event"),
-        F.lit(params.run_ts).alias("event_ts"),
+        timestamp_literal(params.run_ts).alias("event_ts"),
         F.lit(row_count).cast("long").alias("row_count"),
         F.lit(detail).cast("string").alias("detail"),
     )

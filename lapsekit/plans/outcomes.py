@@ -22,6 +22,7 @@ from lapsekit.plans.messages import append_audit
 from lapsekit.rules import CERTIFICATE_RULES, ESCALATION_RULES
 from lapsekit.sinks.store import Store
 from lapsekit.sources.tables import conform
+from lapsekit.functions.dates import timestamp_literal
 
 BOARD_KEY = ("job", "project", "regbody", "expiry_date")
 CERT_KEY = ("job", "investigator_id", "cert")
@@ -107,7 +108,7 @@ def run_day_audit(spark: SparkSession, tables: Mapping[str, DataFrame], params:
     events = day_audit_events(spark, tables, params)
     ided = events.withColumn(
         "event_id", stable_id("run_date", "job", "event", "project", "regbody", "expiry_date", "investigator_id", "cert")
-    ).withColumn("event_ts", F.lit(params.run_ts))
+    ).withColumn("event_ts", timestamp_literal(params.run_ts))
     append_audit(conform(ided, schemas.AUDIT_EVENTS), store.audit)
     written = spark.read.schema(schemas.AUDIT_EVENTS).parquet(store.audit).where(F.col("run_date") == F.lit(params.as_of))
     return written.select(*AUDIT_COLUMNS)
