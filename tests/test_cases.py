@@ -216,3 +216,14 @@ def test_null_board_is_a_notice_key_of_its_own(spark):
     ok = deliveries(spark, [("needs_attention", "A", None, 3, None, None, True)])
     keyed = escalation.advance(subs, contacts(spark), ok, NEEDS_ATTENTION, DEFAULT, "delivered")
     assert advanced_ids(subs, keyed, NEEDS_ATTENTION) == [1, 3]
+
+
+def test_run_time_does_not_depend_on_the_session_time_zone(spark):
+    pb = spark.createDataFrame([("A", "R1", None, None, "OK", 0, 0)], schemas.PROJECTBODIES)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        row = migration.migrate_submissions(pb, DEFAULT).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert (row.created_at, row.modified_at) == (DEFAULT.run_ts, DEFAULT.run_ts)
