@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsekit.functions.dates import due_between, timestamp_literal
-from lapsekit.functions.predicates import has_content, unsent
+from lapsekit.functions.predicates import fold, has_content, unsent
 from lapsekit.functions.text import iso_date, notice_id, render, stable_id
 from lapsekit.operators.outcomes import day_reports, with_outcomes
 from lapsekit.operators.ranking import with_global_rank
@@ -231,8 +231,6 @@ def status_summary(investigators: DataFrame, params: RunParams) -> DataFrame:
 
 def shared_mailboxes(investigators: DataFrame) -> DataFrame:
     """Folded addresses used by two or more investigators, with their ids."""
-    from lapsekit.functions.predicates import fold
-
     folded = investigators.select("investigator_id", fold("email_address").alias("mailbox")).where(
         F.col("mailbox").isNotNull() & (F.col("mailbox") != "")
     )
