@@ -1,12 +1,13 @@
 """Run one named job from the command line and write its result.
 
-    python -m lapsekit <job> <tables-folder> <output-folder> [--as-of YYYY-MM-DD] [--format parquet]
+    python -m lapsekit <job> <tables-folder> <output-folder> [--as-of YYYY-MM-DD] [--store folder] [--format parquet]
     python -m lapsekit --list
 
 The job reads its tables from ``<tables-folder>`` (one ``<name>.parquet``
 per table), and its result is written to ``<output-folder>``. Run it with
 ``spark-submit`` on a cluster; the session's ``spark.checkpoint.dir`` names
-the shared folder for outbox, audit trail and table versions. ``--as-of``
+the shared folder for outbox, audit trail and table versions, unless
+``--store`` names another one. ``--as-of``
 sets the reporting day (the run time keeps its time of day); without it the
 standard parameters are used.
 """
@@ -37,6 +38,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("output", nargs="?")
     parser.add_argument("--format", default="parquet")
     parser.add_argument("--as-of", dest="as_of", type=dt.date.fromisoformat, help="reporting day, YYYY-MM-DD")
+    parser.add_argument("--store", help="shared folder for what the jobs keep between runs")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     known = jobs()
@@ -47,6 +49,8 @@ def main(argv: list[str] | None = None) -> None:
     if args.job not in known or not args.tables or not args.output:
         parser.error("give a known job, a tables folder and an output folder (see --list)")
     spark = build_session()
+    if args.store:
+        spark.conf.set("lapsekit.store", args.store)
     job = known[args.job]
     kwargs = {}
     if args.as_of is not None and "params" in inspect.signature(job).parameters:

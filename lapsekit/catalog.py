@@ -5,14 +5,15 @@ table. Every function reads what it needs with declared schemas, runs with
 the run parameters given as ``params`` (by default the standard ones:
 reporting day 2002-01-01, run time 06:00, user ``migration``) and returns a
 DataFrame. Jobs that write (outbox, audit
-trail, table versions, published loads, stream state) write under a fresh
-folder of the session's shared checkpoint directory and return what they
-wrote, as read back.
+trail, table versions, published loads, stream state) write to the store that
+all runs of the job over the same folder share, and return what is there, as
+read back: a rerun adds nothing twice and a restart goes on where it stopped.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,9 +44,9 @@ def _tables(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]
     return {n: s.read(n) for n in names}
 
 
-def _new_version(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as a new version of table ``name`` in a fresh store; read it back."""
-    table = VersionedTable(spark, Store.fresh(spark, name).table(name))
+def _new_version(spark: SparkSession, root: str, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as the next version of table ``name``; read it back."""
+    table = VersionedTable(spark, Store.lasting(spark, root, name).table(name))
     return table.read(table.write(df, note=name))
 
 
@@ -54,21 +55,22 @@ def _new_version(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 def needs_attention_notices(spark: SparkSession, root: str, params: RunParams = P) -> DataFrame:
     """First-stage renewal notices of the day, appended to the outbox (or its heartbeat)."""
     t = _tables(spark, root, "irb_submissions", "projectemails")
-    out = escalation.run_notices(spark, t["irb_submissions"], t["projectemails"], NEEDS_ATTENTION, params, Store.fresh(spark, "needs_attention"))
+    out = escalation.run_notices(spark, t["irb_submissions"], t["projectemails"], NEEDS_ATTENTION, params, Store.lasting(spark, root, "needs_attention"))
     return out.select(*escalation.NOTICE_COLUMNS)
 
 
 def critical_notices(spark: SparkSession, root: str, params: RunParams = P) -> DataFrame:
     """Second-stage renewal notices of the day, appended to the outbox (or its heartbeat)."""
     t = _tables(spark, root, "irb_submissions", "projectemails")
-    out = escalation.run_notices(spark, t["irb_submissions"], t["projectemails"], CRITICAL, params, Store.fresh(spark, "critical"))
+    out = escalation.run_notices(spark, t["irb_submissions"], t["projectemails"], CRITICAL, params, Store.lasting(spark, root, "critical"))
     return out.select(*escalation.NOTICE_COLUMNS)
 
 
 def _advance(spark, root, rule, scope, params=P):
     t = _tables(spark, root, "irb_submissions", "projectemails", "deliveries")
+    store = Store.lasting(spark, root, rule.job if scope == "all_due" else f"{rule.job}_{scope}")
     return escalation.run_advance(
-        spark, t["irb_submissions"], t["projectemails"], t["deliveries"], rule, params, Store.fresh(spark, rule.job), scope
+        spark, t["irb_submissions"], t["projectemails"], t["deliveries"], rule, params, store, scope
     ).select(*schemas.IRB_SUBMISSIONS.fieldNames())
 
 
@@ -120,10 +122,12 @@ def escalation_catch_up(spark: SparkSession, root: str, params: RunParams = P) -
     t = _tables(spark, root, "irb_submissions", "projectemails")
     start = params.as_of
     replayed = catch_up.escalation_replay(t["irb_submissions"], t["projectemails"], start, start + dt.timedelta(days=89))
-    store = Store.fresh(spark, "escalation_catch_up")
+    store = Store.lasting(spark, root, "escalation_catch_up")
     snapshot = VersionedTable(spark, store.table("escalation_replay"))
     result = snapshot.read(snapshot.write(replayed, note="replay"))
-    write_outbox(catch_up.replay_notices(result, t["projectemails"], params), store.outbox)
+    write_outbox(
+        catch_up.replay_notices(result, t["projectemails"], params), store.outbox,
+        [NEEDS_ATTENTION.job, CRITICAL.job], start, start + dt.timedelta(days=89))
     return result.select("submission_id", "expirystatus", "needsattentionsent", "criticalsent", "na_date", "critical_date")
 
 
@@ -160,7 +164,7 @@ def address_variants(spark: SparkSession, root: str) -> DataFrame:
 
 def _cert_notices(spark, root, rule, params=P):
     inv = _src(spark, root).read("investigators")
-    out = certificates.run_notices(spark, inv, rule, params, Store.fresh(spark, rule.job))
+    out = certificates.run_notices(spark, inv, rule, params, Store.lasting(spark, root, rule.job))
     return out.select(*certificates.NOTICE_COLUMNS)
 
 
@@ -176,7 +180,7 @@ def cert_final_notices(spark: SparkSession, root: str, params: RunParams = P) ->
 
 def _mark(spark, root, rule, params=P):
     t = _tables(spark, root, "investigators", "deliveries")
-    return certificates.run_mark_sent(spark, t["investigators"], t["deliveries"], rule, params, Store.fresh(spark, rule.job)).select(
+    return certificates.run_mark_sent(spark, t["investigators"], t["deliveries"], rule, params, Store.lasting(spark, root, rule.job)).select(
         *schemas.INVESTIGATORS.fieldNames()
     )
 
@@ -294,19 +298,19 @@ def legacy_approvals_missing(spark: SparkSession, root: str) -> DataFrame:
 def insert_missing_projects(spark: SparkSession, root: str) -> DataFrame:
     """Live projects plus the missing legacy ones, as a new table version."""
     t = _tables(spark, root, "projects", "legacy_projects")
-    return _new_version(spark, insert_missing(t["projects"], migration.map_projects(t["legacy_projects"]), ["project"]), "projects")
+    return _new_version(spark, root, insert_missing(t["projects"], migration.map_projects(t["legacy_projects"]), ["project"]), "projects")
 
 
 def insert_missing_contacts(spark: SparkSession, root: str) -> DataFrame:
     """Live contacts plus the missing legacy pairs, as a new table version."""
     t = _tables(spark, root, "projectemails", "legacy_projectemails")
-    return _new_version(spark, insert_missing(t["projectemails"], t["legacy_projectemails"], ["project", "emailaddress"]), "projectemails")
+    return _new_version(spark, root, insert_missing(t["projectemails"], t["legacy_projectemails"], ["project", "emailaddress"]), "projectemails")
 
 
 def insert_missing_approvals(spark: SparkSession, root: str, params: RunParams = P) -> DataFrame:
     """Live approvals plus mapped legacy rows for pairs they lack, as a new table version."""
     t = _tables(spark, root, "irb_submissions", "projectbodies")
-    return _new_version(spark, migration.load_submissions(t["irb_submissions"], t["projectbodies"], params), "irb_submissions")
+    return _new_version(spark, root, migration.load_submissions(t["irb_submissions"], t["projectbodies"], params), "irb_submissions")
 
 
 def regbody_variants(spark: SparkSession, root: str) -> DataFrame:
@@ -343,7 +347,7 @@ def migration_key_report(spark: SparkSession, root: str, params: RunParams = P)
 def legacy_migration(spark: SparkSession, root: str, params: RunParams = P) -> DataFrame:
     """Full migration run: reload, check all keys, publish only when clean."""
     src = _src(spark, root)
-    result = migration.migrate(spark, src, src, Store.fresh(spark, "migration").root, params)
+    result = migration.migrate(spark, src, src, Store.lasting(spark, root, "migration").root, params)
     return result.summary
 
 
@@ -374,12 +378,15 @@ def legacy_snapshot_extract(spark: SparkSession, root: str) -> DataFrame:
 def state_writeback(spark: SparkSession, root: str, params: RunParams = P) -> DataFrame:
     """Column-level change set of the day's state jobs, ready for a keyed update."""
     t = _tables(spark, root, "irb_submissions", "projectemails", "investigators", "deliveries")
-    subs_after = escalation.advance(t["irb_submissions"], t["projectemails"], t["deliveries"], NEEDS_ATTENTION, params)
-    inv_after = certificates.apply_deliveries(t["investigators"], t["deliveries"], REMINDER, params)
-    a = writeback.column_changes(t["irb_submissions"], subs_after, "irb_submissions", "submission_id", ["expirystatus", NEEDS_ATTENTION.flag])
-    flags = [c.sent_60 for c in certificates.CERTIFICATES]
-    b = writeback.column_changes(t["investigators"], inv_after, "investigators", "investigator_id", flags)
-    return a.unionByName(b)
+    changes = []
+    for rule in (NEEDS_ATTENTION, CRITICAL):
+        after = escalation.advance(t["irb_submissions"], t["projectemails"], t["deliveries"], rule, params)
+        changes.append(writeback.column_changes(t["irb_submissions"], after, "irb_submissions", "submission_id", ["expirystatus", rule.flag]))
+    for rule in (REMINDER, FINAL):
+        after = certificates.apply_deliveries(t["investigators"], t["deliveries"], rule, params)
+        flags = [rule.flag_column(c) for c in certificates.CERTIFICATES]
+        changes.append(writeback.column_changes(t["investigators"], after, "investigators", "investigator_id", flags))
+    return reduce(DataFrame.unionByName, changes)
 
 
 # ---------------------------------------------------------------- approvals
@@ -484,7 +491,7 @@ def notice_outcomes(spark: SparkSession, root: str, params: RunParams = P) -> Da
 def reminder_audit_events(spark: SparkSession, root: str, params: RunParams = P) -> DataFrame:
     """The day's audit trail, appended to the audit table (a rerun adds nothing)."""
     t = _tables(spark, root, "irb_submissions", "projectemails", "investigators", "deliveries")
-    return outcomes.run_day_audit(spark, t, params, Store.fresh(spark, "audit"))
+    return outcomes.run_day_audit(spark, t, params, Store.lasting(spark, root, "audit"))
 
 
 def due_forecast(spark: SparkSession, root: str, params: RunParams = P) -> DataFrame:
@@ -498,7 +505,7 @@ def due_forecast(spark: SparkSession, root: str, params: RunParams = P) -> DataF
 def daily_reminder_run(spark: SparkSession, root: str, params: RunParams = P) -> DataFrame:
     """All four reminder jobs of the day in order; per job notices and heartbeat."""
     t = _tables(spark, root, "irb_submissions", "projectemails", "investigators")
-    return daily.run_until_complete(spark, t, params, Store.fresh(spark, "daily"))
+    return daily.run_until_complete(spark, t, params, Store.lasting(spark, root, "daily"))
 
 
 def _stops():
@@ -514,7 +521,7 @@ def _stops():
 def outbox_resume_after_stop(spark: SparkSession, root: str, params: RunParams = P) -> DataFrame:
     """The day's outbox after a run that was stopped three times and resumed."""
     t = _tables(spark, root, "irb_submissions", "projectemails", "investigators")
-    store = Store.fresh(spark, "resume")
+    store = Store.lasting(spark, root, "resume")
     daily.run_until_complete(spark, t, params, store, stop=_stops())
     out = read_outbox(spark, store.outbox, params.as_of).where(F.col("kind") == "reminder")
     board = F.col("job").isin(NEEDS_ATTENTION.job, CRITICAL.job)
@@ -526,9 +533,13 @@ def outbox_resume_after_stop(spark: SparkSession, root: str, params: RunParams =
 
 # --------------------------------------------------------------- streaming
 
+#: The deliveries table, as a pattern: a stream takes a single file only by one.
+REPORTS = "deliveries.parque[t]"
+
+
 def deliveries_stream_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Notice outcomes kept current from the streamed delivery reports."""
-    out = streams.run_outcomes(spark, root, Store.fresh(spark, "stream_outcomes"), pattern="deliveries.parquet")
+    out = streams.run_outcomes(spark, root, Store.lasting(spark, root, "stream_outcomes"), pattern=REPORTS)
     return out.select(
         "run_date", "job", "kind", "project", "regbody", "expiry_date", "investigator_id", "cert",
         F.col("attempts").cast("long"), "delivered", "last_attempt_at",
@@ -538,11 +549,11 @@ def deliveries_stream_outcomes(spark: SparkSession, root: str) -> DataFrame:
 def deliveries_stream_flag_updates(spark: SparkSession, root: str) -> DataFrame:
     """Investigators with certificate flags upserted from the streamed reports."""
     inv = _src(spark, root).read("investigators")
-    out = streams.run_flag_updates(spark, inv, root, Store.fresh(spark, "stream_flags"), pattern="deliveries.parquet")
+    out = streams.run_flag_updates(spark, inv, root, Store.lasting(spark, root, "stream_flags"), pattern=REPORTS)
     return out.select(*schemas.INVESTIGATORS.fieldNames())
 
 
 def deliveries_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
     """Attempts and successes per job and hour from the streamed reports."""
-    out = streams.run_hourly_counts(spark, root, Store.fresh(spark, "stream_hourly"), pattern="deliveries.parquet")
+    out = streams.run_hourly_counts(spark, root, Store.lasting(spark, root, "stream_hourly"), pattern=REPORTS)
     return out.select("job", "window_start", F.col("attempts").cast("long"), F.col("delivered").cast("long"))

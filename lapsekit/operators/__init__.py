@@ -9,7 +9,6 @@ from lapsekit.operators.outcomes import attempt_summary, day_reports, delivered_
 from lapsekit.operators.ranking import with_global_rank
 from lapsekit.operators.reshape import unpivot_certificates
 from lapsekit.operators.sequence import consecutive_pairs, latest_per_group
-from lapsekit.operators.sizing import broadcast_if_at_most
 from lapsekit.operators.state import advance_all, advance_delivered, changed_rows, mark_sent
 
 __all__ = [
@@ -19,5 +18,5 @@ __all__ = [
     "Literal", "map_fields", "with_defaults",
     "attempt_summary", "day_reports", "delivered_count", "with_outcomes", "with_global_rank",
     "unpivot_certificates", "consecutive_pairs", "latest_per_group",
-    "broadcast_if_at_most", "advance_all", "advance_delivered", "changed_rows", "mark_sent",
+    "advance_all", "advance_delivered", "changed_rows", "mark_sent",
 ]

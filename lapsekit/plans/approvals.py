@@ -11,7 +11,6 @@ from lapsekit.functions.dates import month_start
 from lapsekit.functions.predicates import fold
 from lapsekit.operators.sequence import consecutive_pairs, latest_per_group
 from lapsekit.operators.anti import orphan_counts
-from lapsekit.operators.sizing import broadcast_if_at_most
 from lapsekit.params import RunParams
 
 
@@ -106,11 +105,10 @@ def stage_summary(submissions: DataFrame) -> DataFrame:
 def regbody_variants(submissions: DataFrame, regbodies: DataFrame) -> DataFrame:
     """Board names matching no board exactly, mapped to the board they fold to.
 
-    Names are counted first, so only distinct names meet the board list;
-    the board list is broadcast only after its size is checked.
+    Names are counted first, so only distinct names meet the board list.
     """
     names = submissions.where(F.col("regbody").isNotNull()).groupBy("regbody").agg(F.count(F.lit(1)).alias("row_count"))
-    boards = broadcast_if_at_most(regbodies.select("regbody"), 100_000)
+    boards = regbodies.select("regbody")
     unknown = names.join(boards, "regbody", "left_anti")
     canon = boards.select(F.col("regbody").alias("canonical"), fold("regbody").alias("_f"))
     return unknown.join(canon, fold(unknown["regbody"]) == canon["_f"], "left").select("regbody", "canonical", "row_count")
@@ -129,9 +127,6 @@ def _flag_ok(c: str):
     return F.col(c).isNotNull() & F.col(c).isin(0, 1)
 
 
-ORPHAN_BROADCAST_ROWS = 500_000
-
-
 def _row_rules() -> dict:
     """Rules decided by the row alone."""
     return {
@@ -146,9 +141,8 @@ def _row_rules() -> dict:
 
 
 def _orphan_values(submissions: DataFrame, parent: DataFrame, column: str) -> DataFrame:
-    """Distinct values of ``column`` that the parent lacks, marked, broadcast when few."""
-    vals = orphan_counts(submissions, parent, [column]).select(column, F.lit(True).alias(f"_orphan_{column}"))
-    return broadcast_if_at_most(vals, ORPHAN_BROADCAST_ROWS)
+    """Distinct values of ``column`` that the parent lacks, marked."""
+    return orphan_counts(submissions, parent, [column]).select(column, F.lit(True).alias(f"_orphan_{column}"))
 
 
 def rule_checks(submissions: DataFrame, projects: DataFrame, regbodies: DataFrame) -> DataFrame:
@@ -156,8 +150,7 @@ def rule_checks(submissions: DataFrame, projects: DataFrame, regbodies: DataFram
 
     Foreign-key rules first reduce the approvals to their distinct orphan
     values (a per-value count with map-side partial aggregation, so a hot
-    study costs one row per task), then mark rows by joining that small set;
-    it is broadcast when its size is within the checked bound.
+    study costs one row per task), then mark rows by joining that small set.
     """
     j = submissions.join(_orphan_values(submissions, projects, "project"), "project", "left").join(
         _orphan_values(submissions, regbodies, "regbody"), "regbody", "left"

@@ -103,10 +103,15 @@ def due_counts(investigators: DataFrame, rules: Sequence[CertificateRule], param
 def run_notices(
     spark: SparkSession, investigators: DataFrame, rule: CertificateRule, params: RunParams, store: Store
 ) -> DataFrame:
-    """Write the rule's notices to the outbox; audit each one and the per-certificate counts."""
+    """Write the rule's notices, or its heartbeat, to the outbox; audit each one and the per-certificate counts.
+
+    Returns the day's reminder notices as read back from the outbox.
+    """
     notices = certificate_notices(investigators, rule, params)
-    write_outbox(notices, store.outbox)
-    written = read_outbox(spark, store.outbox, params.as_of, rule.job).where(F.col("kind") == "reminder")
+    beat = messages.heartbeat(notices, rule.job, rule.heartbeat_subject, rule.heartbeat_body, params)
+    write_outbox(notices.unionByName(beat, allowMissingColumns=True), store.outbox, [rule.job], params.as_of)
+    everything = read_outbox(spark, store.outbox, params.as_of, rule.job)
+    written = everything.where(F.col("kind") == "reminder")
     counts = due_counts(investigators, [rule], params)
     count_events = conform(
         counts.select(
@@ -117,7 +122,7 @@ def run_notices(
         schemas.AUDIT_EVENTS,
     )
     run = messages.run_event(spark, rule.job, "notices", written.count(), params)
-    messages.append_audit(messages.message_events(written, params).unionByName(count_events).unionByName(run), store.audit)
+    messages.append_audit(messages.message_events(everything, params).unionByName(count_events).unionByName(run), store.audit, params, rule.job)
     return written
 
 
@@ -167,8 +172,8 @@ def run_mark_sent(
         )
         delivered = outcomes.where(F.col("outcome") == "delivered")
         beat = messages.heartbeat(delivered, rule.job, rule.heartbeat_subject, rule.heartbeat_body, params)
-        write_outbox(beat, store.outbox)
-        messages.append_audit(events.unionByName(messages.message_events(beat, params)), store.audit)
+        write_outbox(beat, store.outbox, [rule.job], params.as_of)
+        messages.append_audit(events.unionByName(messages.message_events(beat, params)), store.audit, params, rule.job)
     finally:
         outcomes.unpersist()
     return table.read(version)

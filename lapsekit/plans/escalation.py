@@ -90,14 +90,14 @@ def run_notices(
     notices = escalation_notices(submissions, projectemails, rule, params).drop("due_rows")
     beat = messages.heartbeat(notices, rule.job, rule.heartbeat_subject, rule.heartbeat_body, params)
     out = notices.unionByName(beat, allowMissingColumns=True)
-    write_outbox(out, store.outbox)
+    write_outbox(out, store.outbox, [rule.job], params.as_of)
     written = read_outbox(spark, store.outbox, params.as_of, rule.job)
     reminders = written.where(F.col("kind") == "reminder")
     count = reminders.count()
     events = messages.message_events(written, params).unionByName(
         messages.run_event(spark, rule.job, "notices", count, params)
     )
-    messages.append_audit(events, store.audit)
+    messages.append_audit(events, store.audit, params, rule.job)
     return reminders
 
 
@@ -161,7 +161,7 @@ def run_advance(
     after, moved = _advance(submissions, projectemails, deliveries, rule, params, scope)
     table = VersionedTable(spark, store.table("irb_submissions"))
     version = table.write(after, note=f"{rule.job} {scope} {params.as_of}")
-    messages.append_audit(messages.run_event(spark, rule.job, "updated", moved.count(), params), store.audit)
+    messages.append_audit(messages.run_event(spark, rule.job, "updated", moved.count(), params), store.audit, params, rule.job)
     return table.read(version)
 
 

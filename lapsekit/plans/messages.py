@@ -66,6 +66,6 @@ def run_event(spark, job: str, event: str, row_count: int | None, params: RunPar
     return conform(df, schemas.AUDIT_EVENTS)
 
 
-def append_audit(events: DataFrame, path: str) -> None:
-    """Append audit events not yet recorded (by ``event_id``)."""
-    append_new(events, path, "event_id", schemas.AUDIT_EVENTS)
+def append_audit(events: DataFrame, path: str, params: RunParams, *jobs: str) -> None:
+    """Append audit events of ``jobs`` on the run day that are not yet recorded (by ``event_id``)."""
+    append_new(events, path, "event_id", schemas.AUDIT_EVENTS, jobs, params.as_of)

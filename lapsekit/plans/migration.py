@@ -127,16 +127,19 @@ def apply_dispositions(
 ) -> dict[str, DataFrame]:
     """Each target table after its disposition: ``keep``, ``empty`` or ``reload``.
 
-    Kept tables pass through, emptied ones keep their schema and no rows
-    (an empty relation the optimizer folds away), reloaded ones come from
-    ``reloaded``.
+    Kept tables pass through with every stored column, emptied ones keep
+    their columns and lose their rows, reloaded ones come from ``reloaded``.
+    A table to keep that the site does not have yet is left out; one to
+    empty is created.
     """
     out: dict[str, DataFrame] = {}
     for name, disposition in plan.items():
         if disposition == "keep":
-            out[name] = target.read(name, schemas.TABLES.get(name, schemas.ID_ONLY))
+            if target.exists(name):
+                out[name] = target.stored(name)
         elif disposition == "empty":
-            out[name] = empty_table(spark, schemas.TABLES.get(name, schemas.ID_ONLY))
+            columns = target.stored(name).schema if target.exists(name) else schemas.TABLES.get(name, schemas.ID_ONLY)
+            out[name] = empty_table(spark, columns)
         elif disposition == "reload":
             out[name] = reloaded[name]
         else:
@@ -190,12 +193,12 @@ def migrate(
     report.write.mode("overwrite").parquet(f"{run_path}/_integrity_report")
     report = spark.read.parquet(f"{run_path}/_integrity_report")
     broken = report.where(F.col("orphan_rows") > 0).limit(1).count() > 0
-    with ThreadPoolExecutor(max_workers=len(RELOAD)) as pool:
-        counts = dict(zip(RELOAD, pool.map(lambda n: written[n].count(), RELOAD)))
-    manifest = spark.createDataFrame([(run_id, n, f"{run_path}/{n}", counts[n]) for n in RELOAD], schemas.MANIFEST)
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        counts = dict(zip(written, pool.map(lambda df: df.count(), written.values())))
+    manifest = spark.createDataFrame([(run_id, n, f"{run_path}/{n}", counts[n]) for n in written], schemas.MANIFEST)
     if not broken:
         manifest.coalesce(1).write.mode("append").parquet(f"{root}/manifest")
-    summary = manifest.select("table_name", "row_count", F.lit(not broken).alias("published"))
+    summary = manifest.where(F.col("table_name").isin(*RELOAD)).select("table_name", "row_count", F.lit(not broken).alias("published"))
     return MigrationResult(run_id, run_path, report, summary, not broken)
 
 

@@ -19,7 +19,7 @@ from lapsekit.operators.outcomes import with_outcomes
 from lapsekit.params import RunParams
 from lapsekit.plans import certificates, escalation
 from lapsekit.plans.messages import append_audit
-from lapsekit.rules import CERTIFICATE_RULES, ESCALATION_RULES
+from lapsekit.rules import CERTIFICATE_RULES, ESCALATION_RULES, JOBS
 from lapsekit.sinks.store import Store
 from lapsekit.sources.tables import conform
 from lapsekit.functions.dates import timestamp_literal
@@ -109,7 +109,7 @@ def run_day_audit(spark: SparkSession, tables: Mapping[str, DataFrame], params:
     ided = events.withColumn(
         "event_id", stable_id("run_date", "job", "event", "project", "regbody", "expiry_date", "investigator_id", "cert")
     ).withColumn("event_ts", timestamp_literal(params.run_ts))
-    append_audit(conform(ided, schemas.AUDIT_EVENTS), store.audit)
+    append_audit(conform(ided, schemas.AUDIT_EVENTS), store.audit, params, *JOBS)
     written = spark.read.schema(schemas.AUDIT_EVENTS).parquet(store.audit).where(F.col("run_date") == F.lit(params.as_of))
     return written.select(*AUDIT_COLUMNS)
 

@@ -86,12 +86,12 @@ NEEDS_ATTENTION = EscalationRule(
     status="OK",
     flag="needsattentionsent",
     next_status="Needs Attention",
-    subject="Approval renewal due: %s at %s",
+    subject="[%s] %s approval: time to renew",
     body=(
-        "Dear investigators and study coordinators,\n\n"
-        "The approval of study %s at %s expires on %s. Please send the annual "
-        "renewal report to the regulatory team so that the approval does not lapse.\n\n"
-        "This message was generated automatically."
+        "Study: %s\n"
+        "Ethics board: %s\n"
+        "Approved until: %s\n\n"
+        "Next step: file a renewal with this board. Once it is on record, these notices stop."
     ),
     heartbeat_subject="No first-stage renewal notices today",
     heartbeat_body="The first-stage renewal run found no notices to send today.",
@@ -103,12 +103,12 @@ CRITICAL = EscalationRule(
     status="Needs Attention",
     flag="criticalsent",
     next_status="Critical",
-    subject="Urgent: approval of %s at %s expires soon",
+    subject="[%s] %s approval ends within a month",
     body=(
-        "Dear investigators and study coordinators,\n\n"
-        "The approval of study %s at %s expires on %s and no renewal has been "
-        "received. Immediate action is needed to keep the approval in force.\n\n"
-        "This message was generated automatically."
+        "Study: %s\n"
+        "Ethics board: %s\n"
+        "Approved until: %s\n\n"
+        "We have no renewal on record. Without one, work under this approval has to pause on that day."
     ),
     heartbeat_subject="No second-stage renewal notices today",
     heartbeat_body="The second-stage renewal run found no notices to send today.",
@@ -119,12 +119,12 @@ REMINDER = CertificateRule(
     lo=0,
     hi=30,
     flag="sent_60",
-    subject="%s certificate expiry reminder",
+    subject="%s certificate: one month left or less",
     body=(
-        "Dear %s,\n\n"
-        "Your %s certificate expires on %s. Please renew it before then and send "
-        "the updated record to the regulatory team.\n\n"
-        "This message was generated automatically."
+        "Holder: %s\n"
+        "Certificate: %s\n"
+        "Valid until: %s\n\n"
+        "Book a refresher course and pass the new certificate on to the compliance office."
     ),
     heartbeat_subject="No certificate reminders delivered today",
     heartbeat_body="The certificate reminder run delivered no reminders today.",
@@ -135,12 +135,12 @@ FINAL = CertificateRule(
     lo=0,
     hi=7,
     flag="sent_30",
-    subject="Final reminder: %s certificate expiry",
+    subject="%s certificate: last week",
     body=(
-        "Dear %s,\n\n"
-        "This is the final reminder that your %s certificate expires on %s. Please "
-        "renew it now and send the updated record to the regulatory team.\n\n"
-        "This message was generated automatically."
+        "Holder: %s\n"
+        "Certificate: %s\n"
+        "Valid until: %s\n\n"
+        "No further notice follows. From the day after, study tasks that need this certificate are closed to its holder."
     ),
     heartbeat_subject="No final certificate reminders delivered today",
     heartbeat_body="The final certificate reminder run delivered no reminders today.",

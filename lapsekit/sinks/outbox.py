@@ -10,6 +10,7 @@ the notices written before it.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,28 +24,28 @@ PARTITIONS = ("run_date", "job")
 
 
 def append_new(
-    rows: DataFrame, path: str, id_column: str, schema: T.StructType,
-    partition_by: tuple[str, ...] = PARTITIONS,
+    rows: DataFrame, path: str, id_column: str, schema: T.StructType, jobs: Sequence[str], first: dt.date, last: dt.date | None = None,
 ) -> None:
     """Append rows whose ``id_column`` the table at ``path`` lacks.
 
-    Only the partitions being written are read back (partition pruning on
-    ``run_date`` and ``job``), so the check does not grow with history. Ids
-    must be unique within ``rows``; the jobs derive them from unique keys.
+    ``rows`` belong to ``jobs`` and to the run days ``first`` to ``last`` (one day
+    by default). Only those partitions are read back, so the check does not
+    grow with history. Rows are brought together by partition before the
+    write, which keeps the files few and splits large days. Ids must be
+    unique within ``rows``; the jobs derive them from unique keys.
     """
     spark = rows.sparkSession
     new = conform(rows, schema)
     existing = try_read(spark, path, schema)
     if existing is not None:
-        days = new.select(*partition_by).distinct()
-        ids = existing.join(F.broadcast(days), list(partition_by), "left_semi").select(id_column)
-        new = new.join(ids, id_column, "left_anti")
-    new.write.mode("append").partitionBy(*partition_by).parquet(path)
+        same = F.col("run_date").between(F.lit(first), F.lit(last or first)) & F.col("job").isin(*jobs)
+        new = new.join(existing.where(same).select(id_column), id_column, "left_anti")
+    new.hint("rebalance", *PARTITIONS).write.mode("append").partitionBy(*PARTITIONS).parquet(path)
 
 
-def write_outbox(messages: DataFrame, path: str) -> None:
-    """Append notices and heartbeats not yet in the outbox."""
-    append_new(messages, path, "notice_id", schemas.OUTBOX)
+def write_outbox(messages: DataFrame, path: str, jobs: Sequence[str], first: dt.date, last: dt.date | None = None) -> None:
+    """Append notices and heartbeats of ``jobs`` and the given run days that are not yet in the outbox."""
+    append_new(messages, path, "notice_id", schemas.OUTBOX, jobs, first, last)
 
 
 def read_outbox(spark: SparkSession, path: str, run_date: dt.date | None = None, job: str | None = None) -> DataFrame:

@@ -2,12 +2,13 @@
 
 Output goes under the shared folder the cluster names in
 ``spark.checkpoint.dir``, so every executor and a restarted driver see the
-same files. A private folder is made only when that setting is absent, as
-in a local session.
+same files. A private folder is made only when that setting is absent in a
+local session; on a cluster its absence is an error.
 """
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 from dataclasses import dataclass
@@ -24,13 +25,9 @@ def scratch_root(spark: SparkSession) -> str:
     if not root:
         root = sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="lapsekit-")
-        try:
-            spark.conf.set("spark.checkpoint.dir", root)
-        except Exception:
-            # Some deployments refuse runtime changes to core settings; the
-            # context's checkpoint directory below still records the choice.
-            pass
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
@@ -61,6 +58,18 @@ class Store:
         """A new, empty store under the session's shared folder."""
         return cls(f"{scratch_root(spark)}/{name}-{uuid.uuid4().hex}")
 
+    @classmethod
+    def lasting(cls, spark: SparkSession, tables: str, name: str) -> "Store":
+        """The store that every run of job ``name`` over the folder ``tables`` shares.
+
+        A rerun or restart therefore finds what earlier runs wrote. It lies
+        under the session setting ``lapsekit.store``, or else under the shared
+        checkpoint folder.
+        """
+        root = spark.conf.get("lapsekit.store", None) or scratch_root(spark)
+        folder = hashlib.sha256(tables.rstrip("/").encode()).hexdigest()[:12]
+        return cls(f"{root.rstrip('/')}/{name}-{folder}")
+
     @property
     def outbox(self) -> str:
         return f"{self.root}/outbox"

@@ -12,8 +12,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsekit import schemas
-from lapsekit.sources.tables import TableSource, conform
+from lapsekit.sources.tables import TableSource
 
 
 @dataclass(frozen=True)
@@ -44,15 +43,13 @@ class JdbcSource(TableSource):
     def exists(self, name: str) -> bool:
         return True
 
-    def read(self, name: str, schema=None) -> DataFrame:
+    def stored(self, name: str) -> DataFrame:
         props = {"fetchsize": str(self.fetchsize), **self.properties}
         table = self.table_names.get(name, name)
         split = self.splits.get(name)
         if split is None:
-            raw = self.spark.read.jdbc(self.url, table, properties=props)
-        else:
-            raw = self.spark.read.jdbc(
-                self.url, table, column=split.column, lowerBound=split.lower,
-                upperBound=split.upper, numPartitions=split.partitions, properties=props,
-            )
-        return conform(raw, schema or schemas.TABLES[name])
+            return self.spark.read.jdbc(self.url, table, properties=props)
+        return self.spark.read.jdbc(
+            self.url, table, column=split.column, lowerBound=split.lower,
+            upperBound=split.upper, numPartitions=split.partitions, properties=props,
+        )

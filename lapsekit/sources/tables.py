@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import os
-from collections.abc import Iterable
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,19 +37,28 @@ def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
 class TableSource:
     """A namespace of tables (a database, or a folder of Parquet files)."""
 
-    def read(self, name: str) -> DataFrame:  # pragma: no cover - interface
+    def read(self, name: str) -> DataFrame:
+        """The table with its declared columns and types; an error if one is missing."""
+        schema, stored = schemas.TABLES[name], self.stored(name)
+        lacking = set(schema.fieldNames()) - set(stored.columns)
+        if lacking:
+            raise ValueError(f"table {name} lacks the columns {', '.join(sorted(lacking))}")
+        return conform(stored, schema)
+
+    def stored(self, name: str) -> DataFrame:
+        """The table with all columns as they are stored."""
         raise NotImplementedError
 
-    def exists(self, name: str) -> bool:  # pragma: no cover - interface
+    def exists(self, name: str) -> bool:
         raise NotImplementedError
 
 
 class ParquetSource(TableSource):
     """Tables stored as ``<root>/<name>.parquet`` (a file or a folder).
 
-    A table that is not present reads as an empty frame with its declared
-    schema: the migration's emptied tables and the legacy database's
-    missing lookup tables behave exactly like truncated tables.
+    Spark resolves the path, so any file system it can read will do. A table
+    or a declared column that is not there is an error: a wrong folder or a
+    renamed column must never look like "nothing due".
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -62,25 +69,14 @@ class ParquetSource(TableSource):
         return f"{self.root}/{name}.parquet"
 
     def exists(self, name: str) -> bool:
-        p = self.path(name)
-        if p.startswith("file:") or "://" not in p:
-            return os.path.exists(p.removeprefix("file:"))
+        try:
+            self.stored(name)
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return False
+            raise
         return True
 
-    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        schema = schema or schemas.TABLES[name]
-        if not self.exists(name):
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self.path(name))
-
-
-def read_table(spark: SparkSession, source: TableSource | str, name: str) -> DataFrame:
-    """Scan one table with its declared schema."""
-    src = ParquetSource(spark, source) if isinstance(source, str) else source
-    return src.read(name)
-
-
-def read_tables(spark: SparkSession, source: TableSource | str, names: Iterable[str]) -> dict[str, DataFrame]:
-    """Scan several tables of one namespace; each is an independent lazy plan."""
-    src = ParquetSource(spark, source) if isinstance(source, str) else source
-    return {n: src.read(n) for n in names}
+    def stored(self, name: str) -> DataFrame:
+        """The table with all columns as they are stored."""
+        return self.spark.read.parquet(self.path(name))

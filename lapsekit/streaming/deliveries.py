@@ -28,14 +28,16 @@ from lapsekit.sinks.store import Store, try_read
 from lapsekit.sinks.versions import VersionedTable
 
 
-def delivery_stream(spark: SparkSession, folder: str, pattern: str = "deliveries*.parquet", files_per_batch: int = 1) -> DataFrame:
-    """Report files arriving in ``folder`` as a stream with the declared schema."""
-    return (
-        spark.readStream.schema(schemas.DELIVERIES)
-        .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+def delivery_stream(spark: SparkSession, folder: str, pattern: str = "deliveries*.parquet", files_per_batch: int | None = None) -> DataFrame:
+    """Reports arriving in ``folder`` as a stream with the declared schema.
+
+    ``pattern`` matches report files or folders of them. A batch takes every
+    new file unless ``files_per_batch`` limits it.
+    """
+    reader = spark.readStream.schema(schemas.DELIVERIES)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 def _run(query_builder, checkpoint: str) -> None:
@@ -129,22 +131,23 @@ def run_flag_updates(spark: SparkSession, investigators: DataFrame, folder: str,
     """Merge every arriving batch of successful reports into the investigators table.
 
     Each batch appends its distinct (investigator, flag) pairs to a flag
-    event log (one folder per batch id); the table as of any moment is the
-    base table with every logged flag set, and the run ends by writing that
-    merged table as a new version. Setting a flag twice is harmless, so the
-    result does not depend on order, batching or replayed copies, and no
-    batch rewrites the investigators table.
+    event log (one folder per batch id) and commits the base table with every
+    logged flag set as a new version, which readers see at once. Setting a
+    flag twice is harmless, so the result does not depend on order, batching
+    or replayed copies.
     """
     events_path = store.table("flag_events")
 
-    def log(batch: DataFrame, batch_id: int) -> None:
+    table = VersionedTable(spark, store.table("investigators"))
+    event = T.StructType([T.StructField("investigator_id", T.LongType()), T.StructField("flag", T.StringType())])
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
         batch.distinct().write.mode("overwrite").parquet(f"{events_path}/batch={batch_id}")
+        events = try_read(spark, events_path, event).select("investigator_id", "flag")
+        table.write(apply_flags(investigators, events), note=f"flags through batch {batch_id}")
 
-    writer = flag_events(delivery_stream(spark, folder, pattern)).writeStream.outputMode("append").foreachBatch(log)
+    writer = flag_events(delivery_stream(spark, folder, pattern)).writeStream.outputMode("append").foreachBatch(merge)
     _run(writer, store.state("flag_updates"))
-    events = try_read(spark, events_path, T.StructType([
-        T.StructField("investigator_id", T.LongType()), T.StructField("flag", T.StringType()),
-    ]))
-    merged = investigators if events is None else apply_flags(investigators, events.select("investigator_id", "flag"))
-    table = VersionedTable(spark, store.table("investigators"))
-    return table.read(table.write(merged, note="flags merged"))
+    if table.latest_version() is None:
+        table.write(investigators, note="no reports yet")
+    return table.read()

@@ -5,11 +5,24 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import glob
+import importlib
 import math
 import os
+import pkgutil
 
 import duckdb
 
+from lapsekit import catalog, plans
+
+
+def reference_sql() -> dict[str, str]:
+    """The SQL of every job that has some: job ``x`` is stated by the constant ``X_SQL`` of its module."""
+    found = {}
+    for module in pkgutil.iter_modules(plans.__path__):
+        constants = vars(importlib.import_module(f"lapsekit.plans.{module.name}"))
+        found |= {name[:-4].lower(): sql for name, sql in constants.items() if name.endswith("_SQL")}
+    return {name: sql for name, sql in found.items() if hasattr(catalog, name)}
+
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with every ``<name>.parquet`` of ``folder`` as view ``name``."""

@@ -212,7 +212,7 @@ def test_null_board_is_a_notice_key_of_its_own(spark):
         (None, 1, ["a1", "a1", "a2", "a2", ADMIN]),
         ("R1", 2, ["a1", "a2", ADMIN]),
     ]
-    assert "study A at  expires on" in n[0].body.replace("\n", " ")
+    assert n[0].body.startswith("Study: A\nEthics board: \nApproved until: 2002-01-04\n")
     ok = deliveries(spark, [("needs_attention", "A", None, 3, None, None, True)])
     keyed = escalation.advance(subs, contacts(spark), ok, NEEDS_ATTENTION, DEFAULT, "delivered")
     assert advanced_ids(subs, keyed, NEEDS_ATTENTION) == [1, 3]

@@ -8,7 +8,7 @@ from compare import spark_rows
 from lapsekit import catalog, schemas
 from lapsekit.params import DEFAULT
 from lapsekit.plans import certificates, escalation
-from lapsekit.rules import NEEDS_ATTENTION, REMINDER
+from lapsekit.rules import CRITICAL, FINAL, NEEDS_ATTENTION, REMINDER
 from lapsekit.sources.tables import ParquetSource
 
 
@@ -38,11 +38,14 @@ def test_writeback_change_set_reproduces_the_new_state(spark, sf0001):
     src = ParquetSource(spark, sf0001)
     subs, pe, inv, d = (src.read(n) for n in ("irb_submissions", "projectemails", "investigators", "deliveries"))
     changes = catalog.state_writeback(spark, sf0001)
-    after_subs = escalation.advance(subs, pe, d, NEEDS_ATTENTION, DEFAULT)
-    after_inv = certificates.apply_deliveries(inv, d, REMINDER, DEFAULT)
+    first, second = (
+        {r.submission_id: r.asDict() for r in escalation.advance(subs, pe, d, rule, DEFAULT).collect()} for rule in (NEEDS_ATTENTION, CRITICAL))
+    after_inv = certificates.apply_deliveries(certificates.apply_deliveries(inv, d, REMINDER, DEFAULT), d, FINAL, DEFAULT)
     got = _apply(subs, changes, "irb_submissions", "submission_id", int)
-    want = {r.submission_id: r.asDict() for r in after_subs.collect()}
-    assert got == want
+    # An approval is in one stage, so each row is moved by one of the two jobs at most.
+    before = {r.submission_id: r.asDict() for r in subs.collect()}
+    assert got == {k: second[k] if second[k] != before[k] else first[k] for k in before}
+    assert first != before != second
     got = _apply(inv, changes, "investigators", "investigator_id", int)
     want = {r.investigator_id: r.asDict() for r in after_inv.collect()}
     assert got == want
