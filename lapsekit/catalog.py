@@ -22,8 +22,8 @@ from lapsekit import schemas
 from lapsekit.operators.anti import insert_missing, missing_rows, orphan_rows
 from lapsekit.params import DEFAULT, RunParams
 from lapsekit.plans import (
-    approvals, catch_up, certificates, contacts, daily, deliveries, escalation, forecast, integrity, migration,
-    outcomes, writeback,
+    approvals, catch_up, certificates, contacts, daily, deliveries, escalation, forecast, integrity, mailboxes, migration,
+    outcomes, transfers, writeback,
 )
 from lapsekit.rules import CRITICAL, FINAL, NEEDS_ATTENTION, REMINDER
 from lapsekit.sinks.outbox import read_outbox, write_outbox
@@ -254,6 +254,12 @@ def sample_transfer_orphans(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def samples_without_approval(spark: SparkSession, root: str, params: RunParams = P) -> DataFrame:
+    """Agreements with samples whose study lacks a valid approval: material that must not be shipped."""
+    t = _tables(spark, root, "sample_tracking", "mta_tracking", "irb_submissions")
+    return transfers.samples_without_approval(t["sample_tracking"], t["mta_tracking"], t["irb_submissions"], params)
+
+
 def submissions_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Violations per approval quality rule."""
     t = _tables(spark, root, "irb_submissions", "projects", "regbodies")
@@ -401,6 +407,11 @@ def expiry_calendar(spark: SparkSession, root: str, params: RunParams = P) -> Da
     return approvals.expiry_calendar(_src(spark, root).read("irb_submissions"), params.as_of.year)
 
 
+def renewal_calendar_by_stage(spark: SparkSession, root: str) -> DataFrame:
+    """Approvals expiring per board, month and stage, and those still to be reminded."""
+    return approvals.renewal_calendar_by_stage(_src(spark, root).read("irb_submissions"))
+
+
 def current_approval_per_study(spark: SparkSession, root: str) -> DataFrame:
     """The latest-expiring approval of each study at each board."""
     return approvals.current_approval(_src(spark, root).read("irb_submissions"))
@@ -477,6 +488,12 @@ def late_delivery_reports(spark: SparkSession, root: str) -> DataFrame:
     return deliveries.late_reports(_deliveries(spark, root))
 
 
+def bounced_addresses(spark: SparkSession, root: str) -> DataFrame:
+    """Mailboxes that mail bounced from, and whether they are dead, to correct contact lists."""
+    t = _tables(spark, root, "delivery_recipients", "deliveries")
+    return mailboxes.bounced_addresses(t["delivery_recipients"], t["deliveries"])
+
+
 def certificate_reminder_history(spark: SparkSession, root: str) -> DataFrame:
     """Per investigator and certificate: first delivered reminder and final reminder."""
     return deliveries.certificate_reminder_history(_deliveries(spark, root))

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsekit.functions.dates import month_start
-from lapsekit.functions.predicates import fold
+from lapsekit.functions.predicates import fold, in_stage
 from lapsekit.operators.sequence import consecutive_pairs, latest_per_group
 from lapsekit.operators.anti import orphan_counts
 from lapsekit.params import RunParams
+from lapsekit.rules import ESCALATION_RULES, EscalationRule
 
 
 def current_approval(submissions: DataFrame) -> DataFrame:
@@ -80,6 +84,19 @@ def expiry_calendar(submissions: DataFrame, year: int = 2002) -> DataFrame:
     )
 
 
+def renewal_calendar_by_stage(submissions: DataFrame, rules: Sequence[EscalationRule] = ESCALATION_RULES) -> DataFrame:
+    """Approvals per board, expiry month and status, and how many still await their stage's notice.
+
+    Past months count too, since overdue approvals are still reminded.
+    """
+    waiting = reduce(or_, [in_stage("expirystatus", rule.status, rule.flag) for rule in rules])
+    return (
+        submissions.where(F.col("expiry_date").isNotNull())
+        .groupBy("regbody", month_start("expiry_date").alias("expiry_month"), "expirystatus")
+        .agg(F.count(F.lit(1)).alias("expiring"), F.count_if(F.coalesce(waiting, F.lit(False))).alias("awaiting_notice"))
+    )
+
+
 def expiry_quantiles(submissions: DataFrame, params: RunParams, accuracy: int = 10_000) -> DataFrame:
     """Per board: row count and approximate median and 90th percentile of days to expiry.
 
@@ -238,6 +255,12 @@ FROM irb_submissions WHERE expiry_date BETWEEN DATE '2002-01-01' AND DATE '2002-
 GROUP BY regbody, date_trunc('month', expiry_date)
 """
 
+RENEWAL_CALENDAR_BY_STAGE_SQL = """
+SELECT regbody, CAST(date_trunc('month', expiry_date) AS DATE) AS expiry_month, expirystatus, count(*) AS expiring,
+       count(*) FILTER ((expirystatus = 'OK' AND needsattentionsent = 0) OR (expirystatus = 'Needs Attention' AND criticalsent = 0)) AS awaiting_notice
+FROM irb_submissions WHERE expiry_date IS NOT NULL GROUP BY regbody, date_trunc('month', expiry_date), expirystatus
+"""
+
 IRB_STAGE_SUMMARY_SQL = """
 SELECT expirystatus, needsattentionsent, criticalsent, CAST(count(*) AS BIGINT) AS submissions
 FROM irb_submissions GROUP BY expirystatus, needsattentionsent, criticalsent

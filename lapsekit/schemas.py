@@ -44,6 +44,7 @@ PROJECTBODIES = _struct(
 )
 LEGACY_PROJECTS = _struct(("project", S))
 LEGACY_PROJECTEMAILS = PROJECTEMAILS
+DELIVERY_RECIPIENTS = _struct(("attempt_id", L), ("emailaddress", S), ("outcome", S), ("reported_at", TS))
 MTA_TRACKING = _struct(("project", S), ("mta_institution", S), ("regbody", S))
 SAMPLE_TRACKING = _struct(("sample_id", L), ("project", S), ("mta_institution", S), ("sample_type", S))
 MTA_INSTITUTIONS = _struct(("mta_institution", S))
@@ -83,6 +84,7 @@ TABLES: dict[str, T.StructType] = {
     "projectbodies": PROJECTBODIES,
     "legacy_projects": LEGACY_PROJECTS,
     "legacy_projectemails": LEGACY_PROJECTEMAILS,
+    "delivery_recipients": DELIVERY_RECIPIENTS,
     "mta_tracking": MTA_TRACKING,
     "sample_tracking": SAMPLE_TRACKING,
     "mta_institutions": MTA_INSTITUTIONS,
