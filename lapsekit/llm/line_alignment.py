@@ -71,7 +71,8 @@ def patience(rows: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
 def common_blocks(aligned: list[tuple[int, int, int]], sizes: dict[int, int], least: int) -> list[tuple[int, int]]:
     """(first, last) positions of runs that adjoin in both documents and hold ``least`` characters.
 
-    One position may be missing in both, as an empty line has no hash.
+    One position may be missing in both: an empty line, which has no hash, or
+    a line that only one of them changed.
     """
     blocks, start = [], 0
     for i in range(1, len(aligned) + 1):
@@ -86,7 +87,7 @@ def common_blocks(aligned: list[tuple[int, int, int]], sizes: dict[int, int], le
 def _blocks_of_documents(least: int):
     def per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            starts, ends, sources = [], [], []
+            starts, ends, own, sources = [], [], [], []
             for positions, firsts, first_positions, lines, sizes in zip(
                     batch["position"], batch["first_doc"], batch["first_position"], batch["line"], batch["size"], strict=True):
                 by_source: dict[int, list[tuple[int, int, int]]] = {}
@@ -96,8 +97,9 @@ def _blocks_of_documents(least: int):
                 found = sorted((*block, source) for source, rows in by_source.items() for block in common_blocks(patience(rows), size, least))
                 starts.append([block[0] for block in found])
                 ends.append([block[1] for block in found])
+                own.append(sorted({at for first, last, _ in found for at in range(first, last + 1) if at not in size}))
                 sources.append(sorted({block[2] for block in found}))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "starts": starts, "ends": ends, "sources": sources})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "starts": starts, "ends": ends, "own": own, "sources": sources})
 
     return per_batch
 
@@ -107,7 +109,8 @@ def without_repeated_blocks(docs: DataFrame, least: int = 40, id_col: str = "doc
 
     Earlier means a smaller id. Lines are compared without surrounding white
     space; a block of common lines goes if it holds at least ``least``
-    characters. The first holder keeps its lines, so none is lost. Every row
+    characters. The first holder keeps its lines, and a line inside a block
+    that no earlier document holds stays too, so none is lost. Every row
     stays: a text that is a copy throughout becomes empty, a null text or id
     changes nothing. Repeats inside one document stay.
     """
@@ -127,10 +130,14 @@ def without_repeated_blocks(docs: DataFrame, least: int = 40, id_col: str = "doc
         .groupBy("doc_id").agg(F.collect_list(F.struct(*columns)).alias("rows")).select("doc_id", *[F.col(f"rows.{c}").alias(c) for c in columns])
     )
     blocks = gathered.mapInPandas(
-        _blocks_of_documents(least), "doc_id long, starts array<int>, ends array<int>, sources array<long>"
-    ).where(F.size("starts") > 0).select(F.col("doc_id").alias("_of"), F.arrays_zip("starts", "ends").alias("_blocks"), F.col("sources").alias("copied_from"))
-    kept = F.filter(lines, lambda _, i: ~F.exists("_blocks", lambda block: i.between(block["starts"], block["ends"])))
+        _blocks_of_documents(least), "doc_id long, starts array<int>, ends array<int>, own array<int>, sources array<long>"
+    ).where(F.size("starts") > 0).select(
+        F.col("doc_id").alias("_of"), F.arrays_zip("starts", "ends").alias("_blocks"), F.col("own").alias("_own"), F.col("sources").alias("copied_from"))
+    kept = F.filter(lines, lambda line, i: (
+        ~F.exists("_blocks", lambda block: i.between(block["starts"], block["ends"]))
+        | (F.trim(line) != "") & F.array_contains("_own", i)
+    ))
     return (
         docs.join(blocks, docs[id_col].cast("long") == blocks["_of"], "left")
-        .withColumn(text_col, F.when(F.col("_blocks").isNull(), text).otherwise(F.array_join(kept, "\n"))).drop("_of", "_blocks")
+        .withColumn(text_col, F.when(F.col("_blocks").isNull(), text).otherwise(F.array_join(kept, "\n"))).drop("_of", "_blocks", "_own")
     )

@@ -76,6 +76,13 @@ def test_copied_lines_leave_the_later_document(spark):
     assert got == dict(rows) | {2: "own words\nmore of them", 3: ""} or got == dict(rows) | {2: "own words\n\nmore of them", 3: ""}
 
 
+def test_a_changed_line_between_copied_ones_stays(spark):
+    one, two = "the first shared line is long enough to count", "and so is the second line that both of them hold"
+    rows = [(1, f"{one}\nten patients took part\n{two}"), (2, f"{one}\nnine patients took part\n{two}"), (3, f"{one}\n\n{two}")]
+    got = {r["doc_id"]: r["text"] for r in without_repeated_blocks(_documents(spark, rows)).collect()}
+    assert got == {1: rows[0][1], 2: "nine patients took part", 3: ""}
+
+
 def test_patience_keeps_the_common_order():
     # Lines 5 and 6 changed places in the source; line 9 repeats.
     rows = [(0, 0, 1), (1, 3, 6), (2, 2, 5), (3, 5, 9), (4, 5, 9), (5, 8, 7)]
