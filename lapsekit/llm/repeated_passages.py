@@ -5,8 +5,8 @@ the context compared. Here only suffixes that begin at a minimiser are kept:
 the word position whose 12-word gram has the smallest hash among neighbouring
 positions. Equal passages select equal positions, so every shared passage of
 ``min_words`` words holds a kept position in each of its copies. The kept
-suffixes are sorted over the cluster, neighbours are compared, and each match
-is extended to the left and right of its position.
+suffixes are sorted over the cluster, neighbours are compared, and matches
+extend to the left and right of their positions.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from lapsekit.llm.tables import utf8, written
 from lapsekit.llm.words import hashed, mixed
 
 GRAM = 12
+#: Sorted suffixes that are compared again with the next batch, and with the next partition.
+_CARRIED, _AT_BORDER = 500, 8
 _ORDER = ["after", "before", "doc_id", "position"]
 
 
@@ -86,25 +88,54 @@ def _joined(frames: Iterator[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame]
         yield pd.concat(held, ignore_index=True)
 
 
-def _shared(column: pd.Series, width: int) -> np.ndarray:
-    """How many leading words each row has in common with the next one."""
-    codes = np.frombuffer(b"".join(column), ">u2").reshape(-1, width)
-    same = (codes[1:] == codes[:-1]) & (codes[1:] != 0)
-    return np.logical_and.accumulate(same, axis=1).sum(axis=1)
+def _codes(column: pd.Series, width: int) -> np.ndarray:
+    return np.frombuffer(b"".join(column), ">u2").reshape(-1, width).astype(np.uint64)
+
+
+def _running(codes: np.ndarray) -> np.ndarray:
+    """Row ``n`` holds every suffix's hash of its first ``n`` codes."""
+    hashes = np.zeros((codes.shape[1] + 1, len(codes)), np.uint64)
+    for i, code in enumerate(codes.T):
+        hashes[i + 1] = mixed(hashes[i] * np.uint64(0x100000001B3) + code)
+    return hashes
+
+
+def suffix_matches(rows: pd.DataFrame, min_words: int) -> pd.DataFrame:
+    """What the suffixes ``rows`` share with those of other documents, to the left and right of their positions.
+
+    Of several suffixes with a common beginning, the one that matches furthest
+    to the right is not always the one that matches far enough to the left.
+    So every stretch of ``min_words`` words around a position is compared
+    with all neighbours at once, by its hash.
+    """
+    after, before = _codes(rows["after"], min_words), _codes(rows["before"], min_words)
+    right, left = _running(after), _running(before)
+    reach = np.arange(min_words - GRAM + 1)  # words of a stretch that lie left of the position
+    keys = mixed(right[min_words - reach] * np.uint64(0x9E3779B97F4A7C15) + left[reach])
+    whole = (after.T[min_words - reach - 1] != 0) & ((reach == 0)[:, None] | (before.T[reach - 1] != 0))
+    doc, at = rows["doc_id"].to_numpy(), rows["position"].to_numpy()
+
+    order = np.argsort(keys, axis=None)
+    holders = np.broadcast_to(doc, keys.shape).ravel()[order]
+    ordered = keys.ravel()[order]
+    firsts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+    sizes = np.diff(np.append(firsts, len(ordered)))
+    least, most = np.empty_like(holders), np.empty_like(holders)
+    least[order], most[order] = (np.repeat(pick.reduceat(holders, firsts), sizes) for pick in (np.minimum, np.maximum))
+    least, most = least.reshape(keys.shape), most.reshape(keys.shape)
+
+    sides = []
+    for shared, others in ((whole & (least < doc), least), (whole & (least == doc) & (most > doc), most)):
+        hit = np.flatnonzero(shared.any(axis=0))
+        nearest, furthest = shared.argmax(axis=0)[hit], reach[-1] - shared[::-1].argmax(axis=0)[hit]
+        sides.append(pd.DataFrame({
+            "doc_id": doc[hit], "start_word": at[hit] - furthest, "end_word": at[hit] + min_words - nearest,
+            "other_doc": others[furthest, hit]}))
+    return pd.concat(sides)
 
 
 def _neighbour_matches(min_words: int):
-    """Matches between neighbours of a sorted partition, then the partition's first and last suffix."""
-
-    def matches(rows: pd.DataFrame) -> pd.DataFrame:
-        right, left = _shared(rows["after"], min_words), _shared(rows["before"], min_words)
-        doc, at = rows["doc_id"].to_numpy(), rows["position"].to_numpy()
-        hit = np.flatnonzero((right + left >= min_words) & (doc[1:] != doc[:-1]))
-        sides = [
-            pd.DataFrame({"doc_id": doc[me], "start_word": at[me] - left[hit], "end_word": at[me] + right[hit], "other_doc": doc[other]})
-            for me, other in ((hit, hit + 1), (hit + 1, hit))
-        ]
-        return pd.concat(sides).assign(after=None, before=None, position=None)
+    """Matches between neighbours of a sorted partition, and the suffixes next to the partition's borders."""
 
     def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last = None
@@ -112,12 +143,12 @@ def _neighbour_matches(min_words: int):
             if not len(batch):
                 continue
             if last is None:
-                yield batch.head(1).assign(start_word=None, end_word=None, other_doc=None)
+                yield batch.head(_AT_BORDER).assign(start_word=None, end_word=None, other_doc=None)
             rows = batch if last is None else pd.concat([last, batch], ignore_index=True)
-            last = batch.tail(1)
-            yield matches(rows)
+            last = rows.tail(_CARRIED)
+            yield suffix_matches(rows, min_words).assign(after=None, before=None, position=None)
         if last is not None:
-            yield last.assign(start_word=None, end_word=None, other_doc=None)
+            yield last.tail(_AT_BORDER).assign(start_word=None, end_word=None, other_doc=None)
 
     return per_partition
 
@@ -128,7 +159,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, id_col: str = "doc_i
     Words are split at ASCII white space and compared exactly. A span holds at
     least ``min_words`` words (end exclusive); overlapping spans of a document
     are merged. ``removable`` spans also stand in a document with a smaller
-    id (``other_doc`` is the smallest one met), so deleting all of them keeps
+    id (``other_doc`` is one that holds it), so deleting all of them keeps
     at least one copy of every passage. Null or short texts and rows with a
     null id have no spans; repeats inside one document do not count.
     """
@@ -141,7 +172,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, id_col: str = "doc_i
     compare, columns = _neighbour_matches(min_words), (
         "doc_id long, start_word int, end_word int, other_doc long, after binary, before binary, position int")
     found = written(suffixes.repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER).mapInPandas(compare, columns), "suffix-matches")
-    # Two suffixes of each partition: neighbours that a partition border parts.
+    # A few suffixes of each partition: neighbours that a partition border parts.
     borders = found.where("position is not null").select(*_ORDER).coalesce(1).sortWithinPartitions(*_ORDER)
     spans = (
         found.union(borders.mapInPandas(compare, columns)).where("position is null")

@@ -119,3 +119,19 @@ def test_every_shared_passage_is_found(spark):
     remaining = {word for words in left.values() for word in words}
     assert remaining >= {word for _, text in rows for word in (text or "").split()}
     assert any(r["removable"] for r in found)
+
+
+def test_a_passage_is_found_beside_longer_partial_matches(spark):
+    draw = random.Random(11)
+
+    def fresh(n):
+        return [f"w{draw.randrange(10**9)}" for _ in range(n)]
+
+    rows = []
+    for group in range(60):  # two documents share 50 words; others share more of their end, but nothing before it
+        passage, tail = fresh(50), fresh(30)
+        cut = draw.randrange(5, 30)
+        texts = [passage + fresh(40), passage + tail] + [fresh(60) + passage[cut:] + tail[:k] for k in (0, 2, 4)]
+        rows += [(10 * group + i, " ".join(words)) for i, words in enumerate(texts)]
+    found = {(r["doc_id"], r["start_word"]) for r in repeated_passages(_documents(spark, rows)).collect()}
+    assert found >= {(10 * group + i, 0) for group in range(60) for i in (0, 1)}
