@@ -22,7 +22,7 @@ from lapsekit import schemas
 from lapsekit.operators.anti import insert_missing, missing_rows, orphan_rows
 from lapsekit.params import DEFAULT, RunParams
 from lapsekit.plans import (
-    approvals, catch_up, certificates, contacts, daily, deliveries, escalation, forecast, integrity, mailboxes, migration,
+    approvals, catch_up, certificates, contacts, daily, deliveries, escalation, follow_up, forecast, integrity, mailboxes, migration,
     outcomes, transfers, writeback,
 )
 from lapsekit.rules import CRITICAL, FINAL, NEEDS_ATTENTION, REMINDER
@@ -548,6 +548,32 @@ def outbox_resume_after_stop(spark: SparkSession, root: str, params: RunParams =
     )
 
 
+# --------------------------------------------------------------- follow-up
+
+def board_response_times(spark: SparkSession, root: str) -> DataFrame:
+    """Days from a first-stage notice to the study's next approval, per board."""
+    t = _tables(spark, root, "deliveries", "irb_submissions")
+    return follow_up.board_response_times(t["deliveries"], t["irb_submissions"])
+
+
+def sent_flag_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Sent flags that contradict the delivery reports."""
+    t = _tables(spark, root, "irb_submissions", "investigators", "deliveries")
+    return follow_up.sent_flag_audit(t["irb_submissions"], t["investigators"], t["deliveries"])
+
+
+def due_reaching_nobody(spark: SparkSession, root: str, params: RunParams = P) -> DataFrame:
+    """First-stage notices that only dead mailboxes receive."""
+    t = _tables(spark, root, "irb_submissions", "projectemails", "delivery_recipients", "deliveries")
+    return mailboxes.due_reaching_nobody(t["irb_submissions"], t["projectemails"], t["delivery_recipients"], t["deliveries"], params)
+
+
+def investigator_certificate_history(spark: SparkSession, root: str, params: RunParams = P) -> DataFrame:
+    """Certificate notices that a year of daily runs sends, per investigator and certificate."""
+    inv = _src(spark, root).read("investigators")
+    return certificates.notice_history(inv, params.as_of, params.as_of + dt.timedelta(days=364))
+
+
 # --------------------------------------------------------------- streaming
 
 #: The deliveries table, as a pattern: a stream takes a single file only by one.

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -256,7 +258,10 @@ def catch_up(investigators: DataFrame, start: dt.date, end: dt.date, rules: Sequ
     one pass over the table instead of one job per day, and its result is
     the same as replaying the days in order.
     """
-    long = unpivot_certificates(investigators.where(has_content("email_address")))
+    earliest = start + dt.timedelta(days=min(r.lo for r in rules))
+    latest = end + dt.timedelta(days=max(r.hi for r in rules))
+    in_reach = reduce(or_, [F.col(c.expiry).between(F.lit(earliest), F.lit(latest)) for c in CERTIFICATES])
+    long = unpivot_certificates(investigators.where(has_content("email_address") & in_reach))
     parts = []
     for r in rules:
         flag = r.flag
@@ -273,6 +278,17 @@ def catch_up(investigators: DataFrame, start: dt.date, end: dt.date, rules: Sequ
     return out
 
 
+def notice_history(investigators: DataFrame, start: dt.date, end: dt.date, rules: Sequence[CertificateRule] = CERTIFICATE_RULES) -> DataFrame:
+    """Per investigator and certificate, the notices that daily runs from ``start`` to ``end`` send, in order.
+
+    Rules that fire on the same day are listed in the order of ``rules``.
+    """
+    turn = F.array_position(F.array(*[F.lit(r.job) for r in rules]), F.col("job"))
+    sent = F.sort_array(F.collect_list(F.struct("run_date", turn.alias("turn"), "job")))
+    return catch_up(investigators, start, end, rules).groupBy("investigator_id", "cert", "expiry_date").agg(
+        F.transform(sent, lambda n: F.struct(n["run_date"].alias("run_date"), n["job"].alias("job"))).alias("notices"))
+
+
 # ------------------------------------------------------------- reference SQL
 
 def _lit(text: str) -> str:
@@ -424,3 +440,10 @@ r AS (
 )
 SELECT run_date, job, investigator_id, cert, expiry_date FROM r
 """
+
+INVESTIGATOR_CERTIFICATE_HISTORY_SQL = f"""
+WITH sent AS ({CERT_CATCH_UP_SQL.replace("DATE '2002-02-01'", "DATE '2003-01-01'")})
+SELECT investigator_id, cert, expiry_date,
+       list({{'run_date': run_date, 'job': job}} ORDER BY run_date, job = 'cert_final') AS notices
+FROM sent GROUP BY investigator_id, cert, expiry_date
+"""
