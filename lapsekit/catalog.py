@@ -22,7 +22,7 @@ from lapsekit import schemas
 from lapsekit.operators.anti import insert_missing, missing_rows, orphan_rows
 from lapsekit.params import DEFAULT, RunParams
 from lapsekit.plans import (
-    approvals, catch_up, certificates, contacts, daily, deliveries, escalation, follow_up, forecast, integrity, mailboxes, migration,
+    approvals, catch_up, certificates, contacts, daily, deliveries, digests, escalation, follow_up, forecast, integrity, mailboxes, migration,
     outcomes, transfers, writeback,
 )
 from lapsekit.rules import CRITICAL, FINAL, NEEDS_ATTENTION, REMINDER
@@ -548,6 +548,12 @@ def outbox_resume_after_stop(spark: SparkSession, root: str, params: RunParams =
     )
 
 
+def notice_digest_messages(spark: SparkSession, root: str, params: RunParams = P) -> DataFrame:
+    """One outbox message per contact address for all its first-stage notices."""
+    t = _tables(spark, root, "irb_submissions", "projectemails")
+    return digests.run_digests(spark, t["irb_submissions"], t["projectemails"], params, Store.lasting(spark, root, digests.JOB))
+
+
 # --------------------------------------------------------------- follow-up
 
 def board_response_times(spark: SparkSession, root: str) -> DataFrame:

@@ -43,6 +43,28 @@ def test_a_second_run_adds_no_messages(spark, sf0001, rule):
     assert len(events) == len(set(events))
 
 
+def test_digests_list_every_notice_once_and_go_out_once(spark, odd):
+    first, second = (catalog.notice_digest_messages(spark, odd).collect() for _ in range(2))
+    assert first and sorted(first) == sorted(second)
+    expected = {r["emailaddress"]: r["notices"] for r in catalog.contact_digest(spark, odd).collect()}
+    assert {r["emailaddress"]: len(r["notices"]) for r in first} == expected
+    for row in first:
+        assert row["recipients"] == [row["emailaddress"], DEFAULT.admin]
+        lines = row["body"].split("\n")[1:]
+        assert lines == [f"{n['project']} | {n['regbody'] or ''} | {n['expiry_date']}" for n in row["notices"]]
+        assert [n["expiry_date"] for n in row["notices"]] == sorted(n["expiry_date"] for n in row["notices"])
+    outbox = read_outbox(spark, Store.lasting(spark, odd, "needs_attention_digest").outbox, DEFAULT.as_of)
+    assert outbox.count() == len(first)
+
+
+def test_a_day_without_notices_sends_one_digest_heartbeat(spark, odd):
+    quiet = DEFAULT.on(dt.date(1900, 1, 1))
+    for _ in range(2):
+        assert catalog.notice_digest_messages(spark, odd, params=quiet).count() == 0
+    outbox = read_outbox(spark, Store.lasting(spark, odd, "needs_attention_digest").outbox, quiet.as_of).collect()
+    assert [(r["kind"], r["recipients"]) for r in outbox] == [("heartbeat", [quiet.monitor])]
+
+
 def test_certificate_run_with_nothing_due_sends_one_heartbeat(spark, sf0001):
     quiet = DEFAULT.on(dt.date(2050, 1, 1))
     for _ in range(2):
