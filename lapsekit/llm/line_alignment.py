@@ -1,10 +1,14 @@
-"""Deleting blocks of lines that a document shares with an earlier one.
+"""Deleting blocks of lines that a document shares with earlier ones.
 
-Documents that overlap are found through shared line hashes: every line links
-the later documents that hold it to the first one that does. The links grow
-with the lines of the corpus, also where thousands of documents are copies of
-each other, and no repeated line is too frequent to count. Each pair is then
-aligned by patience diff, and the aligned blocks leave the later document.
+At each line begins, and ends, a shortest run of lines that holds the least
+number of characters worth deleting. Together these runs cover every longer
+copied block, so each run that an earlier document holds is deleted. The
+runs grow with the lines of the corpus, also where thousands of documents are
+copies of each other, and no repeated line is too frequent to count.
+
+A run also links its later holders to the first document that holds it. Each
+linked pair is aligned by patience diff over all of its lines, which extends
+the deleted blocks across single changed lines.
 """
 
 from __future__ import annotations
@@ -13,13 +17,18 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsekit.llm.tables import written
+
+_BASE = 0x9E3779B97F4A7C15
 
-def _longest_rising(rows: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-    """The longest subsequence of (position, source position, line) whose source positions rise."""
+
+def _longest_rising(rows: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The longest subsequence of (position, source position) whose source positions rise."""
     tails: list[int] = []
     chosen: list[int] = []
     before: list[int] = []
@@ -38,37 +47,47 @@ def _longest_rising(rows: list[tuple[int, int, int]]) -> list[tuple[int, int, in
     return path[::-1]
 
 
-def patience(rows: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-    """Align the common lines of two documents, given as (position, source position, line) by position.
+def patience(own: list[int], source: list[int]) -> list[tuple[int, int]]:
+    """Align two lists of lines: (position, source position) of equal lines, both rising.
 
-    Lines that occur once are aligned first, by their longest common order.
-    The gaps between these anchors are aligned in the same way, where lines
-    that repeat elsewhere may be single; what never becomes single is aligned
-    by order alone.
+    Common beginnings and ends are aligned first, then the lines that occur
+    once in both lists, by their longest common order. The gaps between these
+    anchors are aligned in the same way, where lines that repeat elsewhere may
+    be single. In a gap without single lines, the first occurrence of a line
+    belongs to the first in the source, the second to the second.
     """
-    aligned: list[tuple[int, int, int]] = []
-    open_parts = [rows]
+    aligned: list[tuple[int, int]] = []
+    open_parts = [(0, len(own), 0, len(source))]
     while open_parts:
-        part = open_parts.pop()
-        times = Counter(line for _, _, line in part)
-        anchors = _longest_rising([row for row in part if times[row[2]] == 1])
-        if not anchors:
-            aligned += _longest_rising(part)
+        at, end, source_at, source_end = open_parts.pop()
+        while at < end and source_at < source_end and own[at] == source[source_at]:
+            aligned.append((at, source_at))
+            at, source_at = at + 1, source_at + 1
+        while at < end and source_at < source_end and own[end - 1] == source[source_end - 1]:
+            end, source_end = end - 1, source_end - 1
+            aligned.append((end, source_end))
+        places: dict[int, list[int]] = {}
+        for i in range(source_at, source_end):
+            places.setdefault(source[i], []).append(i)
+        times = Counter(own[at:end])
+        anchors = _longest_rising([
+            (i, places[own[i]][0]) for i in range(at, end) if times[own[i]] == 1 and len(places.get(own[i], ())) == 1])
+        if anchors:
+            aligned += anchors
+            fences = [(at - 1, source_at - 1), *anchors, (end, source_end)]
+            open_parts += [(a + 1, b, c + 1, d) for (a, c), (b, d) in zip(fences, fences[1:]) if a + 1 < b and c + 1 < d]
             continue
-        aligned += anchors
-        fences = [(-1, -1, 0), *anchors, (1 << 60, 1 << 60, 0)]
-        inner: list[list[tuple[int, int, int]]] = [[] for _ in fences]
-        gap = 0
-        for row in part:
-            while fences[gap + 1][0] < row[0]:
-                gap += 1
-            if fences[gap + 1][0] > row[0] and fences[gap][1] < row[1] < fences[gap + 1][1] and times[row[2]] > 1:
-                inner[gap].append(row)
-        open_parts += [rows for rows in inner if rows]
+        seen: Counter[int] = Counter()
+        rows = []
+        for i in range(at, end):
+            if seen[own[i]] < len(places.get(own[i], ())):
+                rows.append((i, places[own[i]][seen[own[i]]]))
+                seen[own[i]] += 1
+        aligned += _longest_rising(rows)
     return sorted(aligned)
 
 
-def common_blocks(aligned: list[tuple[int, int, int]], sizes: dict[int, int], least: int) -> list[tuple[int, int]]:
+def common_blocks(aligned: list[tuple[int, int]], sizes: list[int], least: int) -> list[tuple[int, int]]:
     """(first, last) positions of runs that adjoin in both documents and hold ``least`` characters.
 
     One position may be missing in both: an empty line, which has no hash, or
@@ -78,32 +97,119 @@ def common_blocks(aligned: list[tuple[int, int, int]], sizes: dict[int, int], le
     for i in range(1, len(aligned) + 1):
         step = aligned[i][0] - aligned[i - 1][0] if i < len(aligned) else 0
         if not 1 <= step <= 2 or step != aligned[i][1] - aligned[i - 1][1]:
-            if sum(sizes[at] for at, _, _ in aligned[start:i]) >= least:
+            if sum(sizes[at] for at, _ in aligned[start:i]) >= least:
                 blocks.append((aligned[start][0], aligned[i - 1][0]))
             start = i
     return blocks
 
 
-def _blocks_of_documents(least: int):
+def line_runs(lines: np.ndarray, sizes: np.ndarray, docs: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(first, last, hash) of every line by itself, and of the shortest runs of ``least`` characters from and up to it.
+
+    No run leaves its document; ``docs`` tells the document of each line, and
+    ``sizes`` are positive.
+    """
+    count, each = len(lines), np.arange(len(lines))
+    read = np.concatenate([[0], np.cumsum(sizes)])
+    onwards = np.searchsorted(read, read[:-1] + least) - 1
+    backwards = np.searchsorted(read, read[1:] - least, side="right") - 1
+    first, last = np.concatenate([each, each, backwards]), np.concatenate([each, onwards, each])
+    inside = (first >= 0) & (last < count)
+    first, last = first[inside], last[inside]
+    inside = docs[first] == docs[last]
+    first, last = np.divmod(np.unique(first[inside] * count + last[inside]), max(count, 1))
+    # Sums of line hashes times powers of an odd number; the inverse power makes equal runs equal wherever they stand.
+    powers = np.cumprod(np.full(count, _BASE, np.uint64))
+    inverse = np.cumprod(np.full(count, pow(_BASE, -1, 1 << 64), np.uint64))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(lines.astype(np.uint64) * powers)])
+    return first, last, ((sums[last + 1] - sums[first]) * inverse[first]).view(np.int64)
+
+
+def _runs_of_documents(least: int):
+    def per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if not len(batch):
+                continue
+            counts = batch["sizes"].map(len).to_numpy()
+            sizes = np.concatenate(batch["sizes"].to_list()).astype(np.int64)
+            filled = np.flatnonzero(sizes)
+            docs = np.repeat(np.arange(len(batch)), counts)[filled]
+            positions = filled - (np.cumsum(counts) - counts)[docs]
+            first, last, runs = line_runs(np.concatenate(batch["lines"].to_list())[filled], sizes[filled], docs, least)
+            read = np.concatenate([[0], np.cumsum(sizes[filled])])
+            yield pd.DataFrame({
+                "doc_id": batch["doc_id"].to_numpy()[docs[first]], "start": positions[first], "end": positions[last],
+                "size": read[last + 1] - read[first], "run": runs})
+
+    return per_batch
+
+
+def _within(starts: np.ndarray, ends: np.ndarray, count: int) -> np.ndarray:
+    """Which of ``count`` positions lie in one of the ranges."""
+    steps = np.zeros(count + 1, np.int64)
+    np.add.at(steps, starts, 1)
+    np.add.at(steps, np.asarray(ends) + 1, -1)
+    return np.cumsum(steps[:-1]) > 0
+
+
+def _copied_runs(least: int):
+    """Per document: the copied runs, the lines that earlier documents hold, and the documents to align it with."""
+
     def per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            starts, ends, own, sources = [], [], [], []
-            for positions, firsts, first_positions, lines, sizes in zip(
-                    batch["position"], batch["first_doc"], batch["first_position"], batch["line"], batch["size"], strict=True):
-                by_source: dict[int, list[tuple[int, int, int]]] = {}
-                for row in sorted(set(zip(positions.tolist(), firsts.tolist(), first_positions.tolist(), lines.tolist(), strict=True))):
-                    by_source.setdefault(row[1], []).append((row[0], *row[2:]))
-                size = dict(zip(positions.tolist(), sizes.tolist(), strict=True))
-                found = sorted((*block, source) for source, rows in by_source.items() for block in common_blocks(patience(rows), size, least))
-                starts.append([block[0] for block in found])
-                ends.append([block[1] for block in found])
-                own.append(sorted({at for first, last, _ in found for at in range(first, last + 1) if at not in size}))
-                sources.append(sorted({block[2] for block in found}))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "starts": starts, "ends": ends, "own": own, "sources": sources})
+            found = []
+            for start, end, size, first_doc, sizes in zip(*(batch[c] for c in ("start", "end", "size", "first_doc", "sizes")), strict=True):
+                whole, held = size >= least, np.unique(start[start == end])
+                partners = np.empty(0, np.int64)
+                if not _within(start[whole], end[whole], len(sizes))[held].all():
+                    docs, of_doc = np.unique(first_doc, return_inverse=True)
+                    partners = docs[np.bincount(of_doc, size) >= least]
+                found.append((start[whole], end[whole], held, np.unique(first_doc[whole]), partners))
+            columns = zip(*found, strict=True) if found else [[]] * 5
+            yield batch[["doc_id", "lines", "sizes"]].assign(
+                **dict(zip(("starts", "ends", "held", "sources", "partners"), map(list, columns), strict=True)))
 
     return per_batch
 
 
+def _aligned_blocks(least: int):
+    def per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for doc_id, source, lines, sizes, source_lines, source_sizes in batch[
+                    ["doc_id", "source", "lines", "sizes", "source_lines", "source_sizes"]].itertuples(index=False):
+                at, source_at = np.flatnonzero(sizes), np.flatnonzero(source_sizes)
+                pairs = patience(lines[at].tolist(), source_lines[source_at].tolist())
+                places = [(int(at[i]), int(source_at[j])) for i, j in pairs]
+                found += [(doc_id, source, *block) for block in common_blocks(places, sizes.tolist(), least)]
+            yield pd.DataFrame(found, columns=["doc_id", "source", "start", "end"])
+
+    return per_batch
+
+
+def _deleted_ranges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Copied runs and aligned blocks as ranges of lines, without the lines that no earlier document holds."""
+    for batch in batches:
+        starts, ends, sources = [], [], []
+        for row in batch.itertuples(index=False):
+            count, filled = len(row.sizes), np.flatnonzero(row.sizes)
+            gone = _within(row.starts, row.ends, count)
+            if row.block_starts is not None:
+                held = np.zeros(count, bool)
+                held[row.held] = True
+                gone |= _within(row.block_starts, row.block_ends, count) & held
+            # Empty lines go with the lines on both sides, or with the whole text.
+            between = np.searchsorted(filled, np.arange(count))
+            before, after = gone[filled[np.maximum(between - 1, 0)]], gone[filled[np.minimum(between, len(filled) - 1)]]
+            inner = (between > 0) & (between < len(filled))
+            gone = np.where(row.sizes > 0, gone, before & after & inner | gone[filled].all())
+            edges = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]]).astype(np.int8)))
+            starts.append(edges[::2])
+            ends.append(edges[1::2] - 1)
+            sources.append(np.union1d(row.sources, [] if row.block_sources is None else row.block_sources).astype(np.int64))
+        yield pd.DataFrame({"doc_id": batch["doc_id"], "starts": starts, "ends": ends, "sources": sources})
+
+
 def without_repeated_blocks(docs: DataFrame, least: int = 40, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with lines copied from earlier documents deleted, and an array column ``copied_from``.
 
@@ -111,33 +217,43 @@ def without_repeated_blocks(docs: DataFrame, least: int = 40, id_col: str = "doc
     space; a block of common lines goes if it holds at least ``least``
     characters. The first holder keeps its lines, and a line inside a block
     that no earlier document holds stays too, so none is lost. Every row
-    stays: a text that is a copy throughout becomes empty, a null text or id
-    changes nothing. Repeats inside one document stay.
+    stays: a text of ``least`` characters or more that is a copy throughout
+    becomes empty, a null text or id changes nothing. Repeats inside one
+    document stay.
     """
     text, lines = F.col(text_col), F.split(F.col(text_col), "\n")
-    held = (
-        docs.select(F.col(id_col).cast("long").alias("doc_id"), F.posexplode(F.transform(lines, F.trim)).alias("position", "content"))
-        .where(F.col("doc_id").isNotNull() & (F.col("content") != ""))
-        .select("doc_id", "position", F.xxhash64("content").alias("line"), F.length("content").alias("size"))
-    )
+    lined = written(
+        docs.where(F.col(id_col).isNotNull() & text.isNotNull()).select(
+            F.col(id_col).cast("long").alias("doc_id"),
+            F.transform(lines, lambda line: F.xxhash64(F.trim(line))).alias("lines"),
+            F.transform(lines, lambda line: F.length(F.trim(line))).alias("sizes")), "lines")
+    runs = lined.mapInPandas(_runs_of_documents(least), "doc_id long, start int, end int, size int, run long")
     repeated = (
-        held.groupBy("line").agg(F.min(F.struct("doc_id", "position")).alias("first"), F.max("doc_id").alias("last"))
-        .where("last > first.doc_id").select("line", F.col("first.doc_id").alias("first_doc"), F.col("first.position").alias("first_position"))
+        runs.groupBy("run").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
+        .where("last_doc > first_doc").select("run", "first_doc")
     )
-    columns = ["position", "first_doc", "first_position", "line", "size"]
+    columns = ["start", "end", "size", "first_doc"]
     gathered = (
-        held.join(repeated, "line").where("doc_id > first_doc")
+        runs.join(repeated, "run").where("doc_id > first_doc")
         .groupBy("doc_id").agg(F.collect_list(F.struct(*columns)).alias("rows")).select("doc_id", *[F.col(f"rows.{c}").alias(c) for c in columns])
     )
-    blocks = gathered.mapInPandas(
-        _blocks_of_documents(least), "doc_id long, starts array<int>, ends array<int>, own array<int>, sources array<long>"
+    copied = written(gathered.join(lined, "doc_id").mapInPandas(
+        _copied_runs(least),
+        "doc_id long, lines array<long>, sizes array<int>, starts array<int>, ends array<int>, held array<int>, "
+        "sources array<long>, partners array<long>"), "copied-runs")
+    partners = lined.select(F.col("doc_id").alias("source"), F.col("lines").alias("source_lines"), F.col("sizes").alias("source_sizes"))
+    aligned = (
+        copied.select("doc_id", "lines", "sizes", F.explode("partners").alias("source")).join(partners, "source")
+        .mapInPandas(_aligned_blocks(least), "doc_id long, source long, start int, end int")
+        .groupBy("doc_id").agg(F.collect_list(F.struct("source", "start", "end")).alias("rows"))
+        .select("doc_id", F.col("rows.start").alias("block_starts"), F.col("rows.end").alias("block_ends"), F.col("rows.source").alias("block_sources"))
+    )
+    blocks = copied.drop("lines", "partners").join(aligned, "doc_id", "left").mapInPandas(
+        _deleted_ranges, "doc_id long, starts array<int>, ends array<int>, sources array<long>"
     ).where(F.size("starts") > 0).select(
-        F.col("doc_id").alias("_of"), F.arrays_zip("starts", "ends").alias("_blocks"), F.col("own").alias("_own"), F.col("sources").alias("copied_from"))
-    kept = F.filter(lines, lambda line, i: (
-        ~F.exists("_blocks", lambda block: i.between(block["starts"], block["ends"]))
-        | (F.trim(line) != "") & F.array_contains("_own", i)
-    ))
+        F.col("doc_id").alias("_of"), F.arrays_zip("starts", "ends").alias("_blocks"), F.col("sources").alias("copied_from"))
+    kept = F.filter(lines, lambda line, i: ~F.exists("_blocks", lambda block: i.between(block["starts"], block["ends"])))
     return (
         docs.join(blocks, docs[id_col].cast("long") == blocks["_of"], "left")
-        .withColumn(text_col, F.when(F.col("_blocks").isNull(), text).otherwise(F.array_join(kept, "\n"))).drop("_of", "_blocks", "_own")
+        .withColumn(text_col, F.when(F.col("_blocks").isNull(), text).otherwise(F.array_join(kept, "\n"))).drop("_of", "_blocks")
     )

@@ -85,12 +85,26 @@ def test_a_changed_line_between_copied_ones_stays(spark):
 
 def test_patience_keeps_the_common_order():
     # Lines 5 and 6 changed places in the source; line 9 repeats.
-    rows = [(0, 0, 1), (1, 3, 6), (2, 2, 5), (3, 5, 9), (4, 5, 9), (5, 8, 7)]
-    aligned = patience(rows)
-    assert [row[2] for row in aligned] in ([1, 6, 9, 7], [1, 5, 9, 7])
+    own, source = [1, 6, 5, 9, 9, 7], [1, 0, 5, 6, 0, 9, 0, 0, 7]
+    aligned = patience(own, source)
+    assert [own[i] for i, _ in aligned] in ([1, 6, 9, 7], [1, 5, 9, 7])
+    assert all(own[i] == source[j] for i, j in aligned)
     assert all(a[0] < b[0] and a[1] < b[1] for a, b in zip(aligned, aligned[1:]))
 
 
+def test_copies_become_empty_whatever_else_holds_their_lines(spark):
+    short = [f"short line {i}" for i in range(6)]
+    long = "a line that is long enough to be deleted by itself"
+    rows = [(i, f"{line}\nown {i}") for i, line in enumerate(short)]  # each short line has another first holder
+    texts = ["\n".join(short), "\n".join(["again and again"] * 5), f"{long}\nits end", f"\n{short[0]}\n\n\n{long}\n"]
+    rows += [(6, f"{long}\nanother end")] + [(10 + i, text) for i, text in enumerate(texts)] + [(20 + i, text) for i, text in enumerate(texts)]
+    rows += [(30, f"mine\n{texts[0]}\n{texts[1]}\nalso mine"), (31, f"{texts[1]}\n{texts[0]}")]
+    got = {r["doc_id"]: r["text"] for r in without_repeated_blocks(_documents(spark, rows)).collect()}
+    assert {i: got[i] for i in range(20, 24)} == dict.fromkeys(range(20, 24), "")
+    assert (got[30], got[31]) == ("mine\nalso mine", "")
+    assert (got[10], got[11]) == (texts[0], texts[1])
+
+
 def test_every_shared_passage_is_found(spark):
     draw = random.Random(5)
 
