@@ -6,7 +6,9 @@ the word position whose 12-word gram has the smallest hash among neighbouring
 positions. Equal passages select equal positions, so every shared passage of
 ``min_words`` words holds a kept position in each of its copies. The kept
 suffixes are sorted over the cluster, neighbours are compared, and matches
-extend to the left and right of their positions.
+extend to the left and right of their positions. Where more suffixes begin
+with the same gram than are compared as neighbours, the stretches of words
+around them are grouped over the cluster instead.
 """
 
 from __future__ import annotations
@@ -23,9 +25,8 @@ from lapsekit.llm.tables import utf8, written
 from lapsekit.llm.words import hashed, mixed
 
 GRAM = 12
-#: Sorted suffixes that are compared again with the next batch, and with the next partition.
-_CARRIED, _AT_BORDER = 500, 8
-_ORDER = ["after", "before", "doc_id", "position"]
+#: Sorted suffixes that are compared again with the next batch; grams of more suffixes are frequent.
+_CARRIED = 500
 
 
 def minimisers(words: list[bytes], min_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -58,20 +59,29 @@ def _kept_positions(min_words: int):
 
 
 def _contexts(min_words: int):
-    """The hashed words after and before each position, nearest first, as sortable bytes."""
+    """The hashed words after and before each position, nearest first, as sortable bytes.
+
+    Words have two bytes, but four beside frequent grams, where many more contexts meet.
+    """
     reach = np.arange(min_words)
 
     def per_document(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc_id, text, positions in zip(batch["doc_id"], batch["text"], batch["positions"], strict=True):
-                codes = (hashed(text.split()) % np.uint32(65535) + np.uint32(1)).astype(">u2")
-                padded = np.pad(codes, min_words)  # zero: past an end of the text, equal to nothing
-                at = np.sort(positions)[:, None] + min_words
-                yield pd.DataFrame({
-                    "after": [row.tobytes() for row in padded[at + reach]],
-                    "before": [row.tobytes() for row in padded[at - 1 - reach]],
-                    "doc_id": doc_id, "position": at[:, 0] - min_words,
-                })
+            for doc_id, text, positions, grams, frequent in zip(
+                    *(batch[c] for c in ("doc_id", "text", "positions", "grams", "frequent")), strict=True):
+                codes = hashed(text.split())
+                for often, most, kind in ((False, 65535, ">u2"), (True, 2**32 - 1, ">u4")):
+                    chosen = frequent.astype(bool) == often
+                    if not chosen.any():
+                        continue
+                    # Zero: past an end of the text, equal to nothing.
+                    padded = np.pad((codes % np.uint32(most) + np.uint32(1)).astype(kind), min_words)
+                    at = positions[chosen][:, None] + min_words
+                    yield pd.DataFrame({
+                        "after": [row.tobytes() for row in padded[at + reach]],
+                        "before": [row.tobytes() for row in padded[at - 1 - reach]],
+                        "doc_id": doc_id, "position": at[:, 0] - min_words, "gram": grams[chosen], "frequent": often,
+                    })
 
     return lambda batches: _joined(per_document(batches), 10_000)
 
@@ -89,7 +99,8 @@ def _joined(frames: Iterator[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame]
 
 
 def _codes(column: pd.Series, width: int) -> np.ndarray:
-    return np.frombuffer(b"".join(column), ">u2").reshape(-1, width).astype(np.uint64)
+    kind = f">u{len(column.iloc[0]) // width}" if len(column) else ">u2"
+    return np.frombuffer(b"".join(column), kind).reshape(-1, width).astype(np.uint64)
 
 
 def _running(codes: np.ndarray) -> np.ndarray:
@@ -100,6 +111,18 @@ def _running(codes: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def stretches(rows: pd.DataFrame, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the stretches of ``min_words`` words around each suffix's gram, and which lie inside the text.
+
+    Row ``n`` is the stretch with ``n`` words to the left of the position.
+    """
+    after, before = _codes(rows["after"], min_words), _codes(rows["before"], min_words)
+    right, left = _running(after), _running(before)
+    reach = np.arange(min_words - GRAM + 1)
+    keys = mixed(right[min_words - reach] * np.uint64(0x9E3779B97F4A7C15) + left[reach])
+    return keys, (after.T[min_words - reach - 1] != 0) & ((reach == 0)[:, None] | (before.T[reach - 1] != 0))
+
+
 def suffix_matches(rows: pd.DataFrame, min_words: int) -> pd.DataFrame:
     """What the suffixes ``rows`` share with those of other documents, to the left and right of their positions.
 
@@ -108,11 +131,8 @@ def suffix_matches(rows: pd.DataFrame, min_words: int) -> pd.DataFrame:
     So every stretch of ``min_words`` words around a position is compared
     with all neighbours at once, by its hash.
     """
-    after, before = _codes(rows["after"], min_words), _codes(rows["before"], min_words)
-    right, left = _running(after), _running(before)
-    reach = np.arange(min_words - GRAM + 1)  # words of a stretch that lie left of the position
-    keys = mixed(right[min_words - reach] * np.uint64(0x9E3779B97F4A7C15) + left[reach])
-    whole = (after.T[min_words - reach - 1] != 0) & ((reach == 0)[:, None] | (before.T[reach - 1] != 0))
+    keys, whole = stretches(rows, min_words)
+    reach = np.arange(len(keys))
     doc, at = rows["doc_id"].to_numpy(), rows["position"].to_numpy()
 
     order = np.argsort(keys, axis=None)
@@ -135,24 +155,64 @@ def suffix_matches(rows: pd.DataFrame, min_words: int) -> pd.DataFrame:
 
 
 def _neighbour_matches(min_words: int):
-    """Matches between neighbours of a sorted partition, and the suffixes next to the partition's borders."""
+    """Matches between neighbours of a sorted partition; suffixes of frequent grams pass unchanged."""
 
     def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last = None
         for batch in batches:
-            if not len(batch):
+            often = batch.pop("frequent").to_numpy(bool)
+            batch = batch.drop(columns="gram")
+            if often.any():
+                yield batch[often].assign(start_word=None, end_word=None, other_doc=None)
+            if often.all():
                 continue
-            if last is None:
-                yield batch.head(_AT_BORDER).assign(start_word=None, end_word=None, other_doc=None)
-            rows = batch if last is None else pd.concat([last, batch], ignore_index=True)
+            rows = batch[~often] if last is None else pd.concat([last, batch[~often]], ignore_index=True)
             last = rows.tail(_CARRIED)
             yield suffix_matches(rows, min_words).assign(after=None, before=None, position=None)
-        if last is not None:
-            yield last.tail(_AT_BORDER).assign(start_word=None, end_word=None, other_doc=None)
 
     return per_partition
 
 
+def _context_stretches(min_words: int):
+    def per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                keys, whole = stretches(batch, min_words)
+                reach, row = np.nonzero(whole)
+                yield batch[["context", "least", "most"]].iloc[row].assign(reach=reach, stretch=keys[reach, row].view(np.int64))
+
+    return per_batch
+
+
+def _frequent_matches(suffixes: DataFrame, min_words: int) -> DataFrame:
+    """What :func:`suffix_matches` finds, for any number of suffixes with a common beginning.
+
+    Equal contexts are taken together first, so a large group of copies costs
+    as much as one of them.
+    """
+    suffixes = suffixes.withColumn("context", F.xxhash64("after", "before"))
+    contexts = suffixes.groupBy("context").agg(
+        F.first("after").alias("after"), F.first("before").alias("before"), F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
+    around = written(contexts.mapInPandas(
+        _context_stretches(min_words), "context long, least long, most long, reach int, stretch long"), "stretches")
+    shared = around.groupBy("stretch").agg(F.min("least").alias("least"), F.max("most").alias("most")).where("least < most")
+    of_context = (
+        around.select("context", "reach", "stretch").join(shared, "stretch")
+        .groupBy("context").agg(F.sort_array(F.collect_list(F.struct("reach", "least", "most"))).alias("shared"))
+    )
+    matched = suffixes.select("context", "doc_id", "position").join(of_context, "context")
+    doc = F.col("doc_id")
+
+    def side(held, other: str) -> DataFrame:
+        found = matched.withColumn("shared", F.filter("shared", held)).where(F.size("shared") > 0)
+        nearest, furthest = F.element_at("shared", 1), F.element_at("shared", -1)
+        return found.select(
+            "doc_id", (F.col("position") - furthest["reach"]).alias("start_word"),
+            (F.col("position") + min_words - nearest["reach"]).alias("end_word"), furthest[other].alias("other_doc"))
+
+    return side(lambda s: s["least"] < doc, "least").union(side(lambda s: (s["least"] == doc) & (s["most"] > doc), "most"))
+
+
 def repeated_passages(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, start_word, end_word, removable, other_doc): word spans that other documents repeat.
 
@@ -165,19 +225,24 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, id_col: str = "doc_i
     """
     narrow = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc_id"), utf8(text_col).alias("text"))
     kept = written(narrow.mapInPandas(_kept_positions(min_words), "doc_id long, position int, gram long"), "minimisers")
-    shared = kept.groupBy("gram").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("gram")
-    positions = kept.join(shared, "gram", "left_semi").groupBy("doc_id").agg(F.collect_set("position").alias("positions"))
-    suffixes = narrow.join(positions, "doc_id").mapInPandas(
-        _contexts(min_words), "after binary, before binary, doc_id long, position int")
-    compare, columns = _neighbour_matches(min_words), (
-        "doc_id long, start_word int, end_word int, other_doc long, after binary, before binary, position int")
-    found = written(suffixes.repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER).mapInPandas(compare, columns), "suffix-matches")
-    # A few suffixes of each partition: neighbours that a partition border parts.
-    borders = found.where("position is not null").select(*_ORDER).coalesce(1).sortWithinPartitions(*_ORDER)
-    spans = (
-        found.union(borders.mapInPandas(compare, columns)).where("position is null")
-        .select("doc_id", "start_word", "end_word", "other_doc", (F.col("other_doc") < F.col("doc_id")).alias("removable"))
+    shared = (
+        kept.groupBy("gram").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count(F.lit(1)).alias("n"))
+        .where("a < b").select("gram", (F.col("n") > _CARRIED).alias("frequent"))
+    )
+    positions = (
+        kept.join(shared, "gram").groupBy("doc_id").agg(F.collect_set(F.struct("position", "gram", "frequent")).alias("at"))
+        .select("doc_id", F.col("at.position").alias("positions"), F.col("at.gram").alias("grams"), F.col("at.frequent").alias("frequent"))
     )
+    suffixes = narrow.join(positions, "doc_id").mapInPandas(
+        _contexts(min_words), "after binary, before binary, doc_id long, position int, gram long, frequent boolean")
+    # All suffixes of a gram meet in one partition, except those of frequent grams, which are dealt out evenly.
+    dealt = suffixes.withColumn("gram", F.when(F.col("frequent"), F.xxhash64("doc_id", "position")).otherwise(F.col("gram")))
+    found = written(dealt.repartition("gram").sortWithinPartitions("gram", "after", "before", "doc_id", "position").mapInPandas(
+        _neighbour_matches(min_words),
+        "doc_id long, start_word int, end_word int, other_doc long, after binary, before binary, position int"), "suffix-matches")
+    columns = ["doc_id", "start_word", "end_word", "other_doc"]
+    frequent = _frequent_matches(found.where("position is not null").select("after", "before", "doc_id", "position"), min_words)
+    spans = found.where("position is null").select(*columns).union(frequent).withColumn("removable", F.col("other_doc") < F.col("doc_id"))
     of_doc = Window.partitionBy("doc_id", "removable").orderBy("start_word", "end_word")
     reached = F.max("end_word").over(of_doc.rowsBetween(Window.unboundedPreceding, -1))
     return (

@@ -149,3 +149,25 @@ def test_a_passage_is_found_beside_longer_partial_matches(spark):
         rows += [(10 * group + i, " ".join(words)) for i, words in enumerate(texts)]
     found = {(r["doc_id"], r["start_word"]) for r in repeated_passages(_documents(spark, rows)).collect()}
     assert found >= {(10 * group + i, 0) for group in range(60) for i in (0, 1)}
+
+
+def test_a_passage_around_a_very_common_one_is_found(spark):
+    draw = random.Random(17)
+
+    def fresh(n):
+        return [f"w{draw.randrange(10**9)}" for _ in range(n)]
+
+    common = fresh(40)  # too short to count by itself
+    rows = [(1000 + i, " ".join(fresh(50) + common + fresh(50))) for i in range(1500)]
+    for pair in range(20):
+        own = fresh(20)
+        rows += [(2 * pair + i, " ".join(fresh(30) + own + common + fresh(50))) for i in (0, 1)]
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    spark.conf.set(batch, "200")
+    try:
+        found = repeated_passages(_documents(spark, rows)).collect()
+    finally:
+        spark.conf.set(batch, before)
+    assert sorted((r["doc_id"], r["start_word"], r["end_word"], r["removable"], r["other_doc"]) for r in found) == [
+        (i, 30, 90, i % 2 == 1, i ^ 1) for i in range(40)]
