@@ -131,14 +131,13 @@ def packing_plan(counts: dict[int, int], capacity: int) -> np.ndarray:
             large.pop()
             continue
         fits = bisect_left(large, capacity - longest + 1)
-        while fits and not left[large[fits - 1]]:
+        while fits and left[large[fits - 1]] <= (large[fits - 1] == longest):  # a single piece is no partner of itself
             large.pop(fits - 1)
             fits -= 1
         partner = large[fits - 1] if fits else None
         if partner == longest:
-            pairs = left[longest] // 2
-            sequences, each = (pairs, 2) if pairs else (1, 1)
-            gap = put(longest, capacity, opened, sequences, each)
+            sequences = left[longest] // 2
+            gap = put(longest, capacity, opened, sequences, 2)
         else:
             sequences = min(left[longest], left[partner]) if partner else left[longest]
             gap = put(longest, capacity, opened, sequences)

@@ -9,7 +9,7 @@ from zlib import crc32
 import duckdb
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -39,6 +39,21 @@ def test_plan_fills_sequences_without_gaps_or_overlap(lengths, capacity):
     assert len(sequences) <= 2 * sum(lengths) / capacity + 1
 
 
+@given(st.lists(st.integers(21, 60), min_size=1, max_size=8))
+@example([30, 27, 24, 21])
+@settings(max_examples=100, deadline=None)
+def test_large_pieces_take_the_fewest_sequences(lengths):
+    def fewest(rest):
+        if not rest:
+            return 0
+        first, *others = rest
+        return 1 + min(fewest(others), *(fewest(others[:i] + others[i + 1 :]) for i, n in enumerate(others) if first + n <= 60), len(rest))
+
+    plan = packing_plan({n: lengths.count(n) for n in set(lengths)}, 60)
+    assert 1 + max(first + (lengths.count(length) - piece - 1) // each if piece == max(plan[plan[:, 0] == length, 1]) else first
+                   for length, piece, first, each, _ in plan.tolist()) == fewest(lengths)
+
+
 def test_packed_pieces_give_back_every_token(spark):
     tokenizer = Tokenizer.from_file(catalog.tokenizer_file())
     docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
