@@ -52,18 +52,16 @@ def block_matches(queries: np.ndarray, vectors: np.ndarray, query_ids: np.ndarra
         # Half a cell per component, and room for the rounding of 32-bit sums.
         error = np.abs(part) @ (width / 2) + 1e-4 * (np.abs(part) @ (np.abs(low) + 256 * width)) + 1
         for query, query_id, approximate, slack in zip(part, query_ids[at : at + _AT_ONCE], middle, error, strict=True):
-            if len(ids) > k + 1:
-                enough = np.partition(approximate, -(k + 1))[-(k + 1)] - 2 * slack
-                near = np.flatnonzero(approximate >= enough)
-            else:
-                near = np.arange(len(ids))
+            near = np.flatnonzero(ids != query_id)
+            if len(near) > k:
+                enough = np.partition(approximate[near], -k)[-k] - 2 * slack
+                near = near[approximate[near] >= enough]
             near = near[np.argsort(-approximate[near], kind="stable")]
             best = np.empty((0, 2), np.int64)  # (-score, id)
             for start in range(0, len(near), 1024):
                 if len(best) == k and approximate[near[start]] + slack < -best[-1, 0]:
                     break
                 read = near[start : start + 1024]
-                read = read[ids[read] != query_id]
                 best = np.concatenate([best, np.stack([-(vectors[read] @ query), ids[read]], axis=1)])
                 best = best[np.lexsort((best[:, 1], best[:, 0]))][:k]
             found += [(query_id, vec_id, -score) for score, vec_id in best.tolist()]

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from lapsekit.llm import catalog
 from lapsekit.llm.packing import packed, packing_plan, token_pieces
 from lapsekit.llm.sharding import byte_shards, minimax_cuts
-from lapsekit.llm.vector_search import TOP_MATCHES_SQL, top_matches
+from lapsekit.llm.vector_search import TOP_MATCHES_SQL, block_matches, top_matches
 
 TEXTS = [None, "", "One two", "don't STOP", "Ünï ß—ẞ ﬁ 日本語 é", "a\x1cb \u0085c ½", "x " * 5000, "same", "same", "<|endoftext|> in a text"]
 
@@ -95,6 +95,14 @@ def test_shards_keep_equal_texts_together_and_number_rows(spark):
     assert byte_shards(docs.limit(0), 4).count() == 0
 
 
+def test_rows_with_the_id_of_the_query_hide_no_match():
+    ids = np.array([7] * 20 + list(range(100, 150)))
+    vectors = np.array([[100_000, 5]] * 20 + [[10 * i, i] for i in range(50)])
+    found = block_matches(np.array([[1000, 1]]), vectors, np.array([7]), ids, 3)
+    assert found == [(7, 149, 490_049), (7, 148, 480_048), (7, 147, 470_047)]
+    assert block_matches(np.array([[1000, 1]]), vectors[:20], np.array([7]), ids[:20], 3) == []
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_search_equals_brute_force(spark, folder):
     root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
