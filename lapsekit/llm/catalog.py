@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsekit.llm import (
-    decontamination, line_alignment, packing, quality_trees, repeated_passages as passages, sharding, simhash, toxicity,
-    url_reputation, vector_search,
+    cover_tree, dataset_manifest, decontamination, filter_audit, line_alignment, packing, quality_trees,
+    repeated_passages as passages, sharding, simhash, toxicity, url_reputation, vector_search,
 )
 from lapsekit.llm.tables import table
 from lapsekit.llm.training import fold
@@ -18,6 +19,7 @@ SHARDS = 8
 SEQUENCE_TOKENS = 2048
 SHINGLE_WORDS, FINGERPRINT_BITS = 3, 2
 QUALITY_THRESHOLD, TOXICITY_THRESHOLD = 0.3, 0.7
+SAME_VECTOR_COSINE = 0.95
 SITE_RULES = {
     "org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block",
 }
@@ -98,3 +100,41 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def passages_repeated(spark: SparkSession, root: str) -> DataFrame:
     """Passages of 50 words or more that several documents hold."""
     return passages.repeated_passages(table(spark, root, "documents"))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What each of five text filters removes from every source, in every order of the filters.
+
+    The filters: A under 200 words, B fewer than half of the words distinct, C over
+    2% capitals, D any of ``#$%&*|``, E a text that a smaller doc_id holds.
+    """
+    labels = table(spark, root, "labels").groupBy(F.col("doc_id").cast("long").alias("id")).agg(
+        F.max((F.col("quality") == 1).cast("int")).alias("good"), F.max((F.col("toxic") == 1).cast("int")).alias("toxic"))
+    docs = table(spark, root, "documents").select("doc_id", "text", F.coalesce("source", F.lit("")).alias("part"))
+    checked = filter_audit.checked_texts(docs, ["part"]).join(labels, "id", "left").fillna(0, ["good", "toxic"])
+    counts = filter_audit.failure_counts(checked, ["part", "good", "toxic"])
+    kinds = {kind: F.col(kind) * F.col("rows") for kind in ("good", "toxic")}
+    return filter_audit.order_interactions(counts.withColumns(kinds), "ABCDE", "part", list(kinds))
+
+
+def dataset_manifest_proofs(spark: SparkSession, root: str) -> DataFrame:
+    """The Merkle root over all documents, each one's proof, and a check of a partly altered copy.
+
+    The copy has the capitals A to Z of every fifth document (by a hash of its id) in
+    lower case, which the roots folded from it must reveal.
+    """
+    docs = table(spark, root, "documents")
+    before = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    return dataset_manifest.merkle_manifest(
+        docs, "source", "doc_id", dataset_manifest.row_digest(*before, F.col("text")),
+        F.when(fold("doc_id", 5) == 0, dataset_manifest.row_digest(*before, lowered)),
+    ).withColumnRenamed("id", "doc_id")
+
+
+def embedding_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding's number of near duplicates and its group; one of each group is kept."""
+    groups = cover_tree.near_duplicate_vectors(table(spark, root, "embeddings"), SAME_VECTOR_COSINE)
+    return groups.select(
+        F.col("id").alias("vec_id"), F.col("links").alias("n_links"), F.col("component").alias("component_id"),
+        F.col("id").eqNullSafe(F.col("component")).alias("kept"))
