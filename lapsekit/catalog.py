@@ -13,7 +13,6 @@ read back: a rerun adds nothing twice and a restart goes on where it stopped.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +21,8 @@ from lapsekit import schemas
 from lapsekit.operators.anti import insert_missing, missing_rows, orphan_rows
 from lapsekit.params import DEFAULT, RunParams
 from lapsekit.plans import (
-    approvals, catch_up, certificates, contacts, daily, deliveries, digests, escalation, follow_up, forecast, integrity, mailboxes, migration,
-    outcomes, transfers, writeback,
+    approvals, catch_up, certificates, closing, contacts, daily, deliveries, digests, escalation, follow_up, forecast, integrity, mailboxes, migration,
+    outcomes, transfers,
 )
 from lapsekit.rules import CRITICAL, FINAL, NEEDS_ATTENTION, REMINDER
 from lapsekit.sinks.outbox import read_outbox, write_outbox
@@ -383,16 +382,8 @@ def legacy_snapshot_extract(spark: SparkSession, root: str) -> DataFrame:
 
 def state_writeback(spark: SparkSession, root: str, params: RunParams = P) -> DataFrame:
     """Column-level change set of the day's state jobs, ready for a keyed update."""
-    t = _tables(spark, root, "irb_submissions", "projectemails", "investigators", "deliveries")
-    changes = []
-    for rule in (NEEDS_ATTENTION, CRITICAL):
-        after = escalation.advance(t["irb_submissions"], t["projectemails"], t["deliveries"], rule, params)
-        changes.append(writeback.column_changes(t["irb_submissions"], after, "irb_submissions", "submission_id", ["expirystatus", rule.flag]))
-    for rule in (REMINDER, FINAL):
-        after = certificates.apply_deliveries(t["investigators"], t["deliveries"], rule, params)
-        flags = [rule.flag_column(c) for c in certificates.CERTIFICATES]
-        changes.append(writeback.column_changes(t["investigators"], after, "investigators", "investigator_id", flags))
-    return reduce(DataFrame.unionByName, changes)
+    changes = day_close_changes(spark, root, params)
+    return changes.withColumn("key_column", F.when(F.col("table_name") == "investigators", "investigator_id").otherwise("submission_id"))
 
 
 # ---------------------------------------------------------------- approvals
@@ -519,10 +510,35 @@ def due_forecast(spark: SparkSession, root: str, params: RunParams = P) -> DataF
 
 # ------------------------------------------------------------------- daily
 
+DAY_TABLES = ("irb_submissions", "projectemails", "investigators")
+
+
 def daily_reminder_run(spark: SparkSession, root: str, params: RunParams = P) -> DataFrame:
     """All four reminder jobs of the day in order; per job notices and heartbeat."""
-    t = _tables(spark, root, "irb_submissions", "projectemails", "investigators")
-    return daily.run_until_complete(spark, t, params, Store.lasting(spark, root, "daily"))
+    state = _src(spark, root).state(*DAY_TABLES)
+    return daily.run_until_complete(spark, _tables(spark, root, *DAY_TABLES), params, Store.lasting(spark, root, "daily"), state=state)
+
+
+def day_close_changes(spark: SparkSession, root: str, params: RunParams = P) -> DataFrame:
+    """Every status and sent flag that the day's delivery reports change, as one keyed list."""
+    names = (*DAY_TABLES, "deliveries")
+    return closing.recorded_changes(
+        spark, _tables(spark, root, *names), params, Store.lasting(spark, root, "day_close"), _src(spark, root).state(*names))
+
+
+def next_day_run(spark: SparkSession, root: str, params: RunParams = P) -> DataFrame:
+    """The messages of the day after ``params``' one, built on the records as that day left them."""
+    names = (*DAY_TABLES, "deliveries")
+    out = closing.next_day(
+        spark, _tables(spark, root, *names), params, Store.lasting(spark, root, "next_day"), _src(spark, root).state(*names))
+    return _keyed(out, "run_date", "job", "kind")
+
+
+def _keyed(messages: DataFrame, *first: str) -> DataFrame:
+    """Outbox rows by their notice key; certificate notices have no expiry date in it."""
+    board = F.col("job").isin(NEEDS_ATTENTION.job, CRITICAL.job)
+    return messages.select(
+        *first, "project", "regbody", F.when(board, F.col("expiry_date")).alias("expiry_date"), "investigator_id", "cert", "recipients")
 
 
 def _stops():
@@ -537,15 +553,11 @@ def _stops():
 
 def outbox_resume_after_stop(spark: SparkSession, root: str, params: RunParams = P) -> DataFrame:
     """The day's outbox after a run that was stopped three times and resumed."""
-    t = _tables(spark, root, "irb_submissions", "projectemails", "investigators")
-    store = Store.lasting(spark, root, "resume")
-    daily.run_until_complete(spark, t, params, store, stop=_stops())
-    out = read_outbox(spark, store.outbox, params.as_of).where(F.col("kind") == "reminder")
-    board = F.col("job").isin(NEEDS_ATTENTION.job, CRITICAL.job)
-    return out.select(
-        "job", "project", "regbody", F.when(board, F.col("expiry_date")).alias("expiry_date"),
-        "investigator_id", "cert", "recipients",
-    )
+    t, state, store = _tables(spark, root, *DAY_TABLES), _src(spark, root).state(*DAY_TABLES), Store.lasting(spark, root, "resume")
+    daily.run_until_complete(spark, t, params, store, stop=_stops(), state=state)
+    sent = read_outbox(spark, store.outbox, params.as_of).select("notice_id")
+    due = daily.day_messages(spark, t, params, store, state).where(F.col("kind") == "reminder")
+    return _keyed(due.join(sent, "notice_id"), "job")
 
 
 def notice_digest_messages(spark: SparkSession, root: str, params: RunParams = P) -> DataFrame:

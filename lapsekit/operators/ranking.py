@@ -18,24 +18,16 @@ also keeps the numbering stable when an executor is lost and tasks rerun.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsekit.sinks.store import scratch_root
+from lapsekit.sinks.store import written
 
 _POS_BITS = 33
 
 
-def _written(df: DataFrame) -> DataFrame:
-    """``df`` written once under the shared checkpoint folder and read back."""
-    path = f"{scratch_root(df.sparkSession)}/ranked-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def with_global_rank(
     df: DataFrame,
     order_by: Sequence[Column | str],
@@ -65,7 +57,7 @@ def with_global_rank(
         .withColumn("_pid", F.shiftright("_rid", _POS_BITS))
         .withColumn("_pos", F.col("_rid") - F.shiftleft(F.col("_pid"), _POS_BITS))
     )
-    tagged = _written(numbered)
+    tagged = written(numbered, "ranked")
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a bounded, broadcastable table of offsets.
     offsets = sizes.select(

@@ -27,7 +27,7 @@ from lapsekit.operators.state import mark_sent
 from lapsekit.params import RunParams
 from lapsekit.plans import messages
 from lapsekit.rules import CERTIFICATE_RULES, CERTIFICATES, FINAL, REMINDER, Certificate, CertificateRule
-from lapsekit.sinks.outbox import read_outbox, write_outbox
+from lapsekit.sinks.outbox import write_outbox
 from lapsekit.sinks.store import Store
 from lapsekit.sinks.versions import VersionedTable
 from lapsekit import schemas
@@ -107,13 +107,12 @@ def run_notices(
 ) -> DataFrame:
     """Write the rule's notices, or its heartbeat, to the outbox; audit each one and the per-certificate counts.
 
-    Returns the day's reminder notices as read back from the outbox.
+    Returns the notices due on the table as given.
     """
     notices = certificate_notices(investigators, rule, params)
     beat = messages.heartbeat(notices, rule.job, rule.heartbeat_subject, rule.heartbeat_body, params)
-    write_outbox(notices.unionByName(beat, allowMissingColumns=True), store.outbox, [rule.job], params.as_of)
-    everything = read_outbox(spark, store.outbox, params.as_of, rule.job)
-    written = everything.where(F.col("kind") == "reminder")
+    everything = notices.unionByName(beat, allowMissingColumns=True)
+    write_outbox(everything, store.outbox, [rule.job], params.as_of)
     counts = due_counts(investigators, [rule], params)
     count_events = conform(
         counts.select(
@@ -123,9 +122,9 @@ def run_notices(
         ),
         schemas.AUDIT_EVENTS,
     )
-    run = messages.run_event(spark, rule.job, "notices", written.count(), params)
+    run = messages.run_event(spark, rule.job, "notices", notices.count(), params)
     messages.append_audit(messages.message_events(everything, params).unionByName(count_events).unionByName(run), store.audit, params, rule.job)
-    return written
+    return notices
 
 
 def delivered_notices(notices: DataFrame, deliveries: DataFrame, rule: CertificateRule, params: RunParams) -> DataFrame:

@@ -25,7 +25,7 @@ from lapsekit.params import RunParams
 from lapsekit.plans import messages
 from lapsekit import schemas
 from lapsekit.rules import CRITICAL, NEEDS_ATTENTION, EscalationRule
-from lapsekit.sinks.outbox import read_outbox, write_outbox
+from lapsekit.sinks.outbox import write_outbox
 from lapsekit.sinks.store import Store
 from lapsekit.sinks.versions import VersionedTable
 
@@ -84,21 +84,19 @@ def run_notices(
 ) -> DataFrame:
     """Write the stage's notices, or its heartbeat, to the outbox and audit trail.
 
-    Returns the day's reminder notices as read back from the outbox. A rerun
-    for the same day adds no outbox rows and no audit events.
+    Returns the notices due on the tables as given. A rerun for the same day
+    adds no outbox rows and no audit events; after a change to the tables it
+    adds the new notices only.
     """
     notices = escalation_notices(submissions, projectemails, rule, params).drop("due_rows")
     beat = messages.heartbeat(notices, rule.job, rule.heartbeat_subject, rule.heartbeat_body, params)
     out = notices.unionByName(beat, allowMissingColumns=True)
     write_outbox(out, store.outbox, [rule.job], params.as_of)
-    written = read_outbox(spark, store.outbox, params.as_of, rule.job)
-    reminders = written.where(F.col("kind") == "reminder")
-    count = reminders.count()
-    events = messages.message_events(written, params).unionByName(
-        messages.run_event(spark, rule.job, "notices", count, params)
+    events = messages.message_events(out, params).unionByName(
+        messages.run_event(spark, rule.job, "notices", notices.count(), params)
     )
     messages.append_audit(events, store.audit, params, rule.job)
-    return reminders
+    return notices
 
 
 def delivered_keys(notices: DataFrame, deliveries: DataFrame, rule: EscalationRule, params: RunParams) -> DataFrame:
@@ -132,6 +130,13 @@ def advance(
     return _advance(submissions, projectemails, deliveries, rule, params, scope)[0]
 
 
+def moved_submissions(
+    submissions: DataFrame, projectemails: DataFrame, deliveries: DataFrame, rule: EscalationRule, params: RunParams, scope: str = "all_due",
+) -> DataFrame:
+    """The rows that :func:`advance` moves, as they were before."""
+    return _advance(submissions, projectemails, deliveries, rule, params, scope)[1]
+
+
 def _advance(submissions, projectemails, deliveries, rule, params, scope):
     keys = delivered_keys(notice_key_rows(submissions, projectemails, rule, params), deliveries, rule, params)
     due = due_condition(rule, params)

@@ -53,9 +53,10 @@ def message_events(messages: DataFrame, params: RunParams) -> DataFrame:
 
 
 def run_event(spark, job: str, event: str, row_count: int | None, params: RunParams, detail: str | None = None) -> DataFrame:
-    """A job-level audit event (run start, notice count, rows updated)."""
+    """A job-level audit event (run start, notice count, rows updated), one for each ``detail``."""
+    named = [F.lit(part) for part in (job, params.as_of, event, detail) if part is not None]
     df = spark.range(1).select(
-        stable_id(F.lit(job), F.lit(params.as_of), F.lit(event)).alias("event_id"),
+        stable_id(*named).alias("event_id"),
         F.lit(params.as_of).alias("run_date"),
         F.lit(job).alias("job"),
         F.lit(event).alias("event"),

@@ -20,7 +20,7 @@ from lapsekit.params import RunParams
 from lapsekit.plans import certificates, escalation
 from lapsekit.plans.messages import append_audit
 from lapsekit.rules import CERTIFICATE_RULES, ESCALATION_RULES, JOBS
-from lapsekit.sinks.store import Store
+from lapsekit.sinks.store import Store, written
 from lapsekit.sources.tables import conform
 from lapsekit.functions.dates import timestamp_literal
 
@@ -60,7 +60,7 @@ def day_audit_events(spark: SparkSession, tables: Mapping[str, DataFrame], param
     count); a certificate job changes each investigator with a delivered
     notice.
     """
-    outcomes = day_outcomes(tables, params).cache()
+    outcomes = written(day_outcomes(tables, params), "outcomes")
     event = F.when(F.col("outcome") == "delivered", F.lit("sent")).otherwise(F.col("outcome"))
     notice_events = outcomes.select(
         F.lit(params.as_of).alias("run_date"), "job", event.alias("event"),
@@ -104,14 +104,17 @@ AUDIT_COLUMNS = ("run_date", "job", "event", "project", "regbody", "expiry_date"
 
 
 def run_day_audit(spark: SparkSession, tables: Mapping[str, DataFrame], params: RunParams, store: Store) -> DataFrame:
-    """Append the day's audit events (a rerun adds none) and return the day's events."""
-    events = day_audit_events(spark, tables, params)
+    """Append the day's audit events and return those that hold for the tables as given.
+
+    A rerun adds none. When late reports have changed an outcome or a count, the
+    new event is added and the earlier one stays in the trail.
+    """
+    events = written(day_audit_events(spark, tables, params), "events")
     ided = events.withColumn(
-        "event_id", stable_id("run_date", "job", "event", "project", "regbody", "expiry_date", "investigator_id", "cert")
+        "event_id", stable_id("run_date", "job", "event", "project", "regbody", "expiry_date", "investigator_id", "cert", "row_count")
     ).withColumn("event_ts", timestamp_literal(params.run_ts))
     append_audit(conform(ided, schemas.AUDIT_EVENTS), store.audit, params, *JOBS)
-    written = spark.read.schema(schemas.AUDIT_EVENTS).parquet(store.audit).where(F.col("run_date") == F.lit(params.as_of))
-    return written.select(*AUDIT_COLUMNS)
+    return events.select(*AUDIT_COLUMNS)
 
 
 # ------------------------------------------------------------- reference SQL

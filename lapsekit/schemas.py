@@ -72,6 +72,10 @@ INTEGRITY_REPORT = _struct(
 )
 MANIFEST = _struct(("run_id", S), ("table_name", S), ("path", S), ("row_count", L))
 
+DAY_CHANGES = _struct(
+    ("table_name", S), ("record_id", L), ("column_name", S), ("old_value", S), ("new_value", S), ("run_date", D), ("state", S),
+)
+
 # Name of every table the sources know, with its schema.
 TABLES: dict[str, T.StructType] = {
     "irb_submissions": IRB_SUBMISSIONS,

@@ -47,6 +47,18 @@ def try_read(spark: SparkSession, path: str, schema: T.StructType | None = None,
         return None
 
 
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once under the shared checkpoint folder and read back.
+
+    Several later steps then use the same rows without computing them again,
+    also after an executor was lost. A small table read back this way also
+    leaves the other side of a join to be split where one key holds much of it.
+    """
+    path = f"{scratch_root(df.sparkSession)}/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @dataclass(frozen=True)
 class Store:
     """A folder holding the outbox, audit trail and table versions of runs."""

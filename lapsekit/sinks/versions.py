@@ -10,6 +10,7 @@ while it is read.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lapsekit.sinks.store import try_read
@@ -69,6 +70,11 @@ class VersionedTable:
         self.versions().add(v)
         return v
 
+    def write_once(self, df: DataFrame, note: str) -> int:
+        """The committed version with this ``note``; ``df`` is written as one only if there is none."""
+        known = self.log().where(F.col("note") == note).agg(F.max("version")).first()[0]
+        return self.write(df, note) if known is None else int(known)
+
     def read(self, version: int | None = None) -> DataFrame | None:
         """The given committed version, else the newest; ``None`` if there is none."""
         if version is None:

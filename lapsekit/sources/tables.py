@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,6 +79,18 @@ class ParquetSource(TableSource):
             raise
         return True
 
+    def state(self, *names: str) -> str:
+        """A short text that changes whenever a file behind one of the tables does.
+
+        Only the files' names, sizes and times are looked at, no column is read.
+        """
+        files = reduce(DataFrame.union, [
+            self.stored(n).select(F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("file")).distinct()
+            for n in names
+        ])
+        found = files.agg(F.count(F.lit(1)), F.hex(F.coalesce(F.bit_xor("file"), F.lit(0)))).first()
+        return f"{found[0]}-{found[1]}"
+
     def stored(self, name: str) -> DataFrame:
         """The table with all columns as they are stored."""
         return self.spark.read.parquet(self.path(name))

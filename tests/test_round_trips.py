@@ -27,7 +27,7 @@ def _apply(before, changes, table, key, cast):
     ch = changes.where(F.col("table_name") == table)
     rows = {r[key]: r.asDict() for r in before.collect()}
     for c in ch.collect():
-        k = cast(c.key_value)
+        k = cast(c.record_id)
         assert str(rows[k][c.column_name]) == str(c.old_value) or (rows[k][c.column_name] is None and c.old_value is None)
         value = c.new_value
         rows[k][c.column_name] = None if value is None else (int(value) if c.column_name != "expirystatus" else value)
