@@ -22,7 +22,7 @@ from lapsekit.operators.anti import insert_missing, missing_rows, orphan_rows
 from lapsekit.params import DEFAULT, RunParams
 from lapsekit.plans import (
     approvals, catch_up, certificates, closing, contacts, daily, deliveries, digests, escalation, follow_up, forecast, integrity, mailboxes, migration,
-    outcomes, transfers,
+    outcomes, repair, transfers,
 )
 from lapsekit.rules import CRITICAL, FINAL, NEEDS_ATTENTION, REMINDER
 from lapsekit.sinks.outbox import read_outbox, write_outbox
@@ -265,6 +265,14 @@ def submissions_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return approvals.quality_report(t["irb_submissions"], t["projects"], t["regbodies"])
 
 
+def repaired_submissions(spark: SparkSession, root: str) -> DataFrame:
+    """Approvals with misspelled study codes, boards and statuses corrected, as a new table version."""
+    names = ("irb_submissions", "projects", "regbodies")
+    t = _tables(spark, root, *names)
+    rows = repair.run_repair(spark, *t.values(), Store.lasting(spark, root, "repair"), _src(spark, root).state(*names))
+    return rows.select("submission_id", "project", "regbody", "expirystatus", F.transform("repairs", lambda r: r["column_name"]).alias("repaired"))
+
+
 def quarantine_bad_submissions(spark: SparkSession, root: str) -> DataFrame:
     """Approvals split into a clean table and a quarantine table with reasons.
 
@@ -356,6 +364,12 @@ def legacy_migration(spark: SparkSession, root: str, params: RunParams = P) -> D
     return result.summary
 
 
+def repaired_migration(spark: SparkSession, root: str, params: RunParams = P) -> DataFrame:
+    """Migration of the legacy lists with spellings unified, repeats merged and unmatched rows set aside."""
+    src = _src(spark, root)
+    return repair.repaired_migration(spark, src, src, Store.lasting(spark, root, "repaired_migration").root, params)
+
+
 def migration_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Legacy against live approvals per (project, regbody)."""
     t = _tables(spark, root, "projectbodies", "irb_submissions")

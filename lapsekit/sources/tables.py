@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -55,6 +56,19 @@ class TableSource:
         raise NotImplementedError
 
 
+class FrameSource(TableSource):
+    """Tables that are DataFrames already, such as cleaned copies of stored ones."""
+
+    def __init__(self, tables: Mapping[str, DataFrame]):
+        self.tables = tables
+
+    def exists(self, name: str) -> bool:
+        return name in self.tables
+
+    def stored(self, name: str) -> DataFrame:
+        return self.tables[name]
+
+
 class ParquetSource(TableSource):
     """Tables stored as ``<root>/<name>.parquet`` (a file or a folder).
 
