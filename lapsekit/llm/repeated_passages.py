@@ -29,15 +29,19 @@ GRAM = 12
 _CARRIED = 500
 
 
+def gram_hashes(codes: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Hash of the ``GRAM`` words from each position of ``at``."""
+    grams = np.zeros(len(at), np.uint64)
+    for i in range(GRAM):
+        grams = grams * np.uint64(0x100000001B3) + codes[at + i]
+    return mixed(grams)
+
+
 def minimisers(words: list[bytes], min_words: int) -> tuple[np.ndarray, np.ndarray]:
     """(positions, gram hashes) such that any ``min_words`` consecutive words hold one."""
     if len(words) < min_words:
         return np.empty(0, np.int64), np.empty(0, np.uint64)
-    codes = hashed(words).astype(np.uint64)
-    grams = np.zeros(len(words) - GRAM + 1, np.uint64)
-    for i in range(GRAM):
-        grams = grams * np.uint64(0x100000001B3) + codes[i : i + len(grams)]
-    grams = mixed(grams)
+    grams = gram_hashes(hashed(words).astype(np.uint64), np.arange(len(words) - GRAM + 1))
     window = min_words - GRAM + 1
     chosen = np.unique(sliding_window_view(grams, window).argmin(axis=1) + np.arange(len(grams) - window + 1))
     return chosen, grams[chosen]
@@ -59,29 +63,26 @@ def _kept_positions(min_words: int):
 
 
 def _contexts(min_words: int):
-    """The hashed words after and before each position, nearest first, as sortable bytes.
-
-    Words have two bytes, but four beside frequent grams, where many more contexts meet.
-    """
-    reach = np.arange(min_words)
+    """The hashed words after each position's gram and before the position, nearest first, as sortable bytes."""
+    side = min_words - GRAM
+    reach = np.arange(side)
 
     def per_document(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for doc_id, text, positions, grams, frequent in zip(
                     *(batch[c] for c in ("doc_id", "text", "positions", "grams", "frequent")), strict=True):
                 codes = hashed(text.split())
-                for often, most, kind in ((False, 65535, ">u2"), (True, 2**32 - 1, ">u4")):
-                    chosen = frequent.astype(bool) == often
-                    if not chosen.any():
-                        continue
-                    # Zero: past an end of the text, equal to nothing.
-                    padded = np.pad((codes % np.uint32(most) + np.uint32(1)).astype(kind), min_words)
-                    at = positions[chosen][:, None] + min_words
-                    yield pd.DataFrame({
-                        "after": [row.tobytes() for row in padded[at + reach]],
-                        "before": [row.tobytes() for row in padded[at - 1 - reach]],
-                        "doc_id": doc_id, "position": at[:, 0] - min_words, "gram": grams[chosen], "frequent": often,
-                    })
+                # An id can stand twice with different texts; each has only its own grams.
+                own = np.flatnonzero(positions + GRAM <= len(codes))
+                own = own[gram_hashes(codes.astype(np.uint64), positions[own]).view(np.int64) == grams[own]]
+                # Zero: past an end of the text, equal to nothing.
+                padded = np.pad(np.maximum(codes, 1).astype(">u4"), side)
+                at = positions[own][:, None] + side
+                yield pd.DataFrame({
+                    "after": [row.tobytes() for row in padded[at + GRAM + reach]],
+                    "before": [row.tobytes() for row in padded[at - 1 - reach]],
+                    "doc_id": doc_id, "position": positions[own], "gram": grams[own], "frequent": frequent[own].astype(bool),
+                })
 
     return lambda batches: _joined(per_document(batches), 10_000)
 
@@ -98,29 +99,31 @@ def _joined(frames: Iterator[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame]
         yield pd.concat(held, ignore_index=True)
 
 
-def _codes(column: pd.Series, width: int) -> np.ndarray:
-    kind = f">u{len(column.iloc[0]) // width}" if len(column) else ">u2"
-    return np.frombuffer(b"".join(column), kind).reshape(-1, width).astype(np.uint64)
-
-
-def _running(codes: np.ndarray) -> np.ndarray:
-    """Row ``n`` holds every suffix's hash of its first ``n`` codes."""
-    hashes = np.zeros((codes.shape[1] + 1, len(codes)), np.uint64)
+def _running(start: np.ndarray, column: pd.Series) -> np.ndarray:
+    """Row ``n`` holds every suffix's hash of ``start`` and the first ``n`` words of ``column``."""
+    codes = np.frombuffer(b"".join(column), ">u4").reshape(len(column), -1).astype(np.uint64)
+    hashes = np.empty((codes.shape[1] + 1, len(codes)), np.uint64)
+    hashes[0] = start
     for i, code in enumerate(codes.T):
         hashes[i + 1] = mixed(hashes[i] * np.uint64(0x100000001B3) + code)
     return hashes
 
 
+def _filled(column: pd.Series) -> np.ndarray:
+    """How many words of ``column`` lie inside the text."""
+    return (np.frombuffer(b"".join(column), ">u4").reshape(len(column), -1) != 0).sum(axis=1)
+
+
 def stretches(rows: pd.DataFrame, min_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the stretches of ``min_words`` words around each suffix's gram, and which lie inside the text.
 
     Row ``n`` is the stretch with ``n`` words to the left of the position.
     """
-    after, before = _codes(rows["after"], min_words), _codes(rows["before"], min_words)
-    right, left = _running(after), _running(before)
+    right = _running(rows["gram"].to_numpy(np.int64).view(np.uint64), rows["after"])
+    left = _running(np.zeros(len(rows), np.uint64), rows["before"])
     reach = np.arange(min_words - GRAM + 1)
-    keys = mixed(right[min_words - reach] * np.uint64(0x9E3779B97F4A7C15) + left[reach])
-    return keys, (after.T[min_words - reach - 1] != 0) & ((reach == 0)[:, None] | (before.T[reach - 1] != 0))
+    keys = mixed(right[::-1] * np.uint64(0x9E3779B97F4A7C15) + left)
+    return keys, (reach[::-1, None] <= _filled(rows["after"])) & (reach[:, None] <= _filled(rows["before"]))
 
 
 def suffix_matches(rows: pd.DataFrame, min_words: int) -> pd.DataFrame:
@@ -161,14 +164,13 @@ def _neighbour_matches(min_words: int):
         last = None
         for batch in batches:
             often = batch.pop("frequent").to_numpy(bool)
-            batch = batch.drop(columns="gram")
             if often.any():
                 yield batch[often].assign(start_word=None, end_word=None, other_doc=None)
             if often.all():
                 continue
             rows = batch[~often] if last is None else pd.concat([last, batch[~often]], ignore_index=True)
             last = rows.tail(_CARRIED)
-            yield suffix_matches(rows, min_words).assign(after=None, before=None, position=None)
+            yield suffix_matches(rows, min_words).assign(after=None, before=None, position=None, gram=None)
 
     return per_partition
 
@@ -190,8 +192,9 @@ def _frequent_matches(suffixes: DataFrame, min_words: int) -> DataFrame:
     Equal contexts are taken together first, so a large group of copies costs
     as much as one of them.
     """
-    suffixes = suffixes.withColumn("context", F.xxhash64("after", "before"))
+    suffixes = suffixes.withColumn("context", F.xxhash64("gram", "after", "before"))
     contexts = suffixes.groupBy("context").agg(
+        F.first("gram").alias("gram"),
         F.first("after").alias("after"), F.first("before").alias("before"), F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
     around = written(contexts.mapInPandas(
         _context_stretches(min_words), "context long, least long, most long, reach int, stretch long"), "stretches")
@@ -221,14 +224,15 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, id_col: str = "doc_i
     are merged. ``removable`` spans also stand in a document with a smaller
     id (``other_doc`` is one that holds it), so deleting all of them keeps
     at least one copy of every passage. Null or short texts and rows with a
-    null id have no spans; repeats inside one document do not count.
+    null id have no spans; repeats inside one document do not count, nor do
+    those among rows of the same id.
     """
     narrow = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc_id"), utf8(text_col).alias("text"))
     kept = written(narrow.mapInPandas(_kept_positions(min_words), "doc_id long, position int, gram long"), "minimisers")
-    shared = (
+    # Written by itself, so that the join with it can split a gram that holds many positions.
+    shared = written(
         kept.groupBy("gram").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count(F.lit(1)).alias("n"))
-        .where("a < b").select("gram", (F.col("n") > _CARRIED).alias("frequent"))
-    )
+        .where("a < b").select("gram", (F.col("n") > _CARRIED).alias("frequent")), "shared-grams")
     positions = (
         kept.join(shared, "gram").groupBy("doc_id").agg(F.collect_set(F.struct("position", "gram", "frequent")).alias("at"))
         .select("doc_id", F.col("at.position").alias("positions"), F.col("at.gram").alias("grams"), F.col("at.frequent").alias("frequent"))
@@ -236,12 +240,12 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, id_col: str = "doc_i
     suffixes = narrow.join(positions, "doc_id").mapInPandas(
         _contexts(min_words), "after binary, before binary, doc_id long, position int, gram long, frequent boolean")
     # All suffixes of a gram meet in one partition, except those of frequent grams, which are dealt out evenly.
-    dealt = suffixes.withColumn("gram", F.when(F.col("frequent"), F.xxhash64("doc_id", "position")).otherwise(F.col("gram")))
-    found = written(dealt.repartition("gram").sortWithinPartitions("gram", "after", "before", "doc_id", "position").mapInPandas(
+    dealt = F.when(F.col("frequent"), F.xxhash64("doc_id", "position")).otherwise(F.col("gram"))
+    found = written(suffixes.repartition(dealt).sortWithinPartitions("gram", "after", "before", "doc_id", "position").mapInPandas(
         _neighbour_matches(min_words),
-        "doc_id long, start_word int, end_word int, other_doc long, after binary, before binary, position int"), "suffix-matches")
+        "doc_id long, start_word int, end_word int, other_doc long, after binary, before binary, position int, gram long"), "suffix-matches")
     columns = ["doc_id", "start_word", "end_word", "other_doc"]
-    frequent = _frequent_matches(found.where("position is not null").select("after", "before", "doc_id", "position"), min_words)
+    frequent = _frequent_matches(found.where("position is not null").select("gram", "after", "before", "doc_id", "position"), min_words)
     spans = found.where("position is null").select(*columns).union(frequent).withColumn("removable", F.col("other_doc") < F.col("doc_id"))
     of_doc = Window.partitionBy("doc_id", "removable").orderBy("start_word", "end_word")
     reached = F.max("end_word").over(of_doc.rowsBetween(Window.unboundedPreceding, -1))
