@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsekit.llm.tables import written
@@ -210,6 +210,21 @@ def _deleted_ranges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"doc_id": batch["doc_id"], "starts": starts, "ends": ends, "sources": sources})
 
 
+def _stripped(line: Column) -> Column:
+    """A line without ASCII white space at its ends, such as a tab or a carriage return."""
+    return F.trim(line, F.lit(" \t\r\x0b\x0c"))
+
+
+def _one_text_each(docs: DataFrame) -> DataFrame:
+    """(doc_id, text) once for every id that stands with one text only."""
+    texts = F.xxhash64("text")
+    repeated = written(
+        docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"), F.min(texts).alias("one"), F.max(texts).alias("other"))
+        .where("n > 1").select("doc_id", (F.col("one") == F.col("other")).alias("same")), "repeated-ids")
+    copies = docs.join(repeated.where("same"), "doc_id").select("doc_id", "text").dropDuplicates(["doc_id"])
+    return docs.join(repeated, "doc_id", "left_anti").unionByName(copies)
+
+
 def without_repeated_blocks(docs: DataFrame, least: int = 40, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with lines copied from earlier documents deleted, and an array column ``copied_from``.
 
@@ -219,14 +234,15 @@ def without_repeated_blocks(docs: DataFrame, least: int = 40, id_col: str = "doc
     that no earlier document holds stays too, so none is lost. Every row
     stays: a text of ``least`` characters or more that is a copy throughout
     becomes empty, a null text or id changes nothing. Repeats inside one
-    document stay.
+    document stay. Rows repeated exactly all get the same result; an id that
+    stands with several texts is left alone and out of the comparison. A
+    column ``copied_from`` of ``docs`` is replaced.
     """
-    text, lines = F.col(text_col), F.split(F.col(text_col), "\n")
-    lined = written(
-        docs.where(F.col(id_col).isNotNull() & text.isNotNull()).select(
-            F.col(id_col).cast("long").alias("doc_id"),
-            F.transform(lines, lambda line: F.xxhash64(F.trim(line))).alias("lines"),
-            F.transform(lines, lambda line: F.length(F.trim(line))).alias("sizes")), "lines")
+    named = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    lines = F.split("text", "\n")
+    lined = written(_one_text_each(named).select(
+        "doc_id", F.transform(lines, lambda line: F.xxhash64(_stripped(line))).alias("lines"),
+        F.transform(lines, lambda line: F.length(_stripped(line))).alias("sizes")), "lines")
     runs = lined.mapInPandas(_runs_of_documents(least), "doc_id long, start int, end int, size int, run long")
     repeated = (
         runs.groupBy("run").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
@@ -250,10 +266,12 @@ def without_repeated_blocks(docs: DataFrame, least: int = 40, id_col: str = "doc
     )
     blocks = copied.drop("lines", "partners").join(aligned, "doc_id", "left").mapInPandas(
         _deleted_ranges, "doc_id long, starts array<int>, ends array<int>, sources array<long>"
-    ).where(F.size("starts") > 0).select(
-        F.col("doc_id").alias("_of"), F.arrays_zip("starts", "ends").alias("_blocks"), F.col("sources").alias("copied_from"))
-    kept = F.filter(lines, lambda line, i: ~F.exists("_blocks", lambda block: i.between(block["starts"], block["ends"])))
-    return (
-        docs.join(blocks, docs[id_col].cast("long") == blocks["_of"], "left")
-        .withColumn(text_col, F.when(F.col("_blocks").isNull(), text).otherwise(F.array_join(kept, "\n"))).drop("_of", "_blocks")
-    )
+    ).where(F.size("starts") > 0).select("doc_id", F.arrays_zip("starts", "ends").alias("blocks"), "sources")
+    # The columns of ``docs`` stay inside a struct, so that none can clash with those joined to it.
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    text = F.col("row")[text_col]
+    kept = F.filter(F.split(text, "\n"), lambda line, i: ~F.exists("blocks", lambda block: i.between(block["starts"], block["ends"])))
+    joined = rows.join(blocks, F.col("row")[id_col].cast("long") == F.col("doc_id"), "left")
+    left = F.when(F.col("blocks").isNull(), text).otherwise(F.array_join(kept, "\n"))
+    return joined.select(
+        *[(left if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns if c != "copied_from"], F.col("sources").alias("copied_from"))
