@@ -39,7 +39,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         .select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct(), "links")
 
     def state(df: DataFrame) -> tuple:
-        return tuple(df.agg(F.count(F.lit(1)), F.sum(F.xxhash64("high", "low") % 1_000_003)).first())
+        return tuple(df.agg(F.count(F.lit(1)), F.sum(F.xxhash64("high", "low").cast("decimal(20,0)"))).first())
 
     seen = state(links)
     while seen[0]:

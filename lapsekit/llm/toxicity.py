@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsekit.llm.tables import utf8
+from lapsekit.llm.tables import utf8, written
 from lapsekit.llm.training import training_texts
 from lapsekit.llm.words import hashed, mixed, plain_words
 
@@ -46,22 +46,21 @@ class Ftrl:
         shrunk = np.sign(z) * np.maximum(np.abs(z) - self.l1, 0)
         return -shrunk / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
 
-    def fit(self, rows: list[np.ndarray], labels: list[int]) -> np.ndarray:
-        """One weight per slot, most of them exactly 0. ``rows`` holds each text's distinct slots."""
+    def fit(self, rows: Iterable[tuple[np.ndarray, int]]) -> np.ndarray:
+        """One weight per slot, most of them exactly 0, after one pass over ``rows``: a text's distinct slots and its label."""
         z, n = np.zeros(SLOTS), np.zeros(SLOTS)
-        for _ in range(self.passes):
-            for at, label in zip(rows, labels, strict=True):
-                w = self.weights(z[at], n[at])
-                error = 1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - label
-                grown = n[at] + error**2
-                z[at] += error - (np.sqrt(grown) - np.sqrt(n[at])) / self.alpha * w
-                n[at] = grown
+        for at, label in rows:
+            w = self.weights(z[at], n[at])
+            error = 1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - label
+            grown = n[at] + error**2
+            z[at] += error - (np.sqrt(grown) - np.sqrt(n[at])) / self.alpha * w
+            n[at] = grown
         return self.weights(z, n)
 
 
 def _with_slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        yield pd.DataFrame({"label": batch["label"], "slots": [np.unique(slots(t)).astype(np.int32) for t in batch["text"]]})
+        yield batch[["doc_id", "label"]].assign(slots=[np.append(0, np.unique(slots(t))).astype(np.int32) for t in batch["text"]])
 
 
 def train(docs: DataFrame, labels: DataFrame, usable: Column, label: str = "toxic", most: int = 20_000,
@@ -69,23 +68,22 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column, label: str = "toxi
     """Fit on at most ``most`` labelled documents, in one task that the bound keeps small.
 
     The optimiser sees one document after the other, so the fit itself is not
-    split; texts are hashed in parallel before it. Returns (slot, weight)
+    split; texts are hashed in parallel before it. They reach it in an order
+    set by a hash of the id, once for each pass, and it holds a few of them at
+    a time. Returns (slot, weight)
     rows of the weights that L1 left, at most :data:`SLOTS`. Without labelled
     rows there are none and every score is 0.5.
     """
 
     def fitted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows, marks = [], []
-        for batch in batches:
-            rows += [np.append(0, at).astype(np.int32) for at in batch["slots"]]
-            marks += batch["label"].tolist()
-        weights = settings.fit(rows, marks)
+        weights = settings.fit(row for batch in batches for row in zip(batch["slots"], batch["label"], strict=True))
         kept = np.flatnonzero(weights)
         yield pd.DataFrame({"slot": kept, "weight": weights[kept]})
 
-    sample = training_texts(docs, labels, label, usable, most).select("label", "text")
-    hashed_texts = sample.mapInPandas(_with_slots, "label int, slots array<int>")
-    model = hashed_texts.repartition(1).mapInPandas(fitted, "slot int, weight double").toPandas()
+    sample = written(training_texts(docs, labels, label, usable, most).mapInPandas(_with_slots, "doc_id long, label int, slots array<int>"), "toxicity-sample")
+    passes = sample.withColumn("pass", F.explode(F.sequence(F.lit(1), F.lit(settings.passes))))
+    ordered = passes.repartition(1).sortWithinPartitions("pass", F.xxhash64("doc_id"), "doc_id", "label", "slots").select("slots", "label")
+    model = ordered.mapInPandas(fitted, "slot int, weight double").toPandas()
     return model.to_numpy(float)
 
 

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from lapsekit.llm import catalog
+from lapsekit.llm import catalog, toxicity
 from lapsekit.llm.decontamination import contaminated
 from lapsekit.llm.quality_trees import fit
+from lapsekit.llm.toxicity import Ftrl
 from lapsekit.llm.url_reputation import host_reputation, judge_urls
 
 
@@ -87,3 +90,27 @@ def test_bad_hosts_are_blocked_once_there_is_evidence(spark):
     assert got["fine.com"]["rate"] < 0.2 and got["unseen.net"]["pages"] == 0
     pages = table.selectExpr("monotonically_increasing_id() page_id", "concat('http://', host, '/') url", "bad")
     assert {r["host"] for r in judge_urls(pages, {}).where("verdict = 'block'").collect()} == {"bad.spam.com", "new.spam.com"}
+
+
+def test_optimiser_equals_a_loop_over_single_weights():
+    draw, settings = random.Random(4), Ftrl(alpha=0.5, l1=0.1, l2=0.01)
+    rows = [(np.array(sorted(draw.sample(range(40), 9))), draw.randrange(2)) for _ in range(300)]
+    z, n = [0.0] * 40, [0.0] * 40
+
+    def weight(i):
+        return 0.0 if abs(z[i]) <= 0.1 else -(z[i] - math.copysign(0.1, z[i])) / ((settings.beta + math.sqrt(n[i])) / settings.alpha + settings.l2)
+
+    for at, label in rows:
+        held = {i: weight(i) for i in at.tolist()}
+        error = 1 / (1 + math.exp(-sum(held.values()))) - label
+        for i, w in held.items():
+            z[i] += error - (math.sqrt(n[i] + error**2) - math.sqrt(n[i])) / settings.alpha * w
+            n[i] += error**2
+    assert settings.fit(rows)[:40] == pytest.approx([weight(i) for i in range(40)])
+
+
+def test_order_of_the_rows_does_not_change_toxicity_scores(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    docs, labels = (spark.read.parquet(f"{root}/{name}.parquet") for name in ("documents", "labels"))
+    one, two = (toxicity.train(d, labels, F.lit(True)) for d in (docs, docs.orderBy(F.desc("doc_id")).repartition(5)))
+    assert len(one) and (one == two).all()

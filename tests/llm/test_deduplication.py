@@ -171,3 +171,61 @@ def test_a_passage_around_a_very_common_one_is_found(spark):
         spark.conf.set(batch, before)
     assert sorted((r["doc_id"], r["start_word"], r["end_word"], r["removable"], r["other_doc"]) for r in found) == [
         (i, 30, 90, i % 2 == 1, i ^ 1) for i in range(40)]
+
+
+def test_passages_equal_a_comparison_of_all_stretches(spark):
+    draw = random.Random(23)
+    template = [f"w{i}" for i in range(70)]
+    # Made-up ids 32 and 700 stand where texts from one template differ; 65,000 more make chance matches likely.
+    texts = [template[:30] + [f"v{n}"] + template[31:50] for n in (32, 700)]
+    texts += [template[:45] + [f"x{draw.randrange(65_000)}"] + template[46:] for _ in range(700)]
+    texts += [texts[5] + ["end"], texts[9][:49], ["own"] * 60, ["own"] * 55, texts[7]]
+    rows = [(i, " ".join(words)) for i, words in enumerate(texts)] + [(3, "another text under the same id"), (3, " ".join(texts[8]))]
+    holders = {}
+    for i, text in rows:
+        words = text.split()
+        for at in range(len(words) - 49):
+            holders.setdefault(tuple(words[at : at + 50]), set()).add(i)
+    repeated, removable = set(), set()
+    for i, text in rows:
+        words = text.split()
+        for at in range(len(words) - 49):
+            held = holders[tuple(words[at : at + 50])]
+            if len(held) > 1:
+                (removable if min(held) < i else repeated).update((i, n) for n in range(at, at + 50))
+    got = {True: set(), False: set()}
+    for r in repeated_passages(_documents(spark, rows)).collect():
+        got[r["removable"]].update((r["doc_id"], n) for n in range(r["start_word"], r["end_word"]))
+    assert got == {True: removable, False: repeated}
+    assert not any(i in (0, 1) for i, _ in removable) and removable
+
+
+def test_lines_of_repeated_rows_and_odd_line_ends(spark):
+    one, two = "the first shared line is long enough to count", "and so is the second line that both of them hold"
+    rows = [(1, f"{one}\n{two}"), (2, f"\t{one}\r\n{two} \r\nown\r"), (2, f"\t{one}\r\n{two} \r\nown\r"), (3, f"{one}\n{two}"), (3, f"{two}\n{one}"), (None, one)]
+    docs = spark.createDataFrame([(i, t, "x", "y", 1) for i, t in rows], "doc_id long, text string, copied_from string, blocks string, row int")
+    got = without_repeated_blocks(docs)
+    assert got.columns == ["doc_id", "text", "blocks", "row", "copied_from"]
+    assert sorted(((r["doc_id"], r["text"]) for r in got.collect()), key=str) == sorted(
+        [rows[0], (2, "own\r"), (2, "own\r"), *rows[3:]], key=str)
+
+
+def test_no_line_that_only_one_document_holds_is_deleted_and_no_copied_run_stays(spark):
+    draw = random.Random(31)
+    pool = [f"line number {i} of a made-up text" for i in range(60)]
+    texts = []
+    for _ in range(80):
+        lines = [draw.choice(pool) + draw.choice(["", "", f" {draw.randrange(10**6)}"]) for _ in range(draw.randrange(1, 9))]
+        source = draw.choice(texts).split("\n") if texts else []
+        at = draw.randrange(len(source) + 1)
+        texts.append("\n".join(lines + source[at : at + 4]))
+    got = {r["doc_id"]: r["text"].split("\n") for r in without_repeated_blocks(_documents(spark, list(enumerate(texts)))).collect()}
+    earlier_lines, earlier_pairs = set(), set()
+    for i, text in enumerate(texts):
+        lines = text.split("\n")
+        # Two lines hold 40 characters: a pair that an earlier document holds may not stay, a line that none holds must.
+        assert [line for line in lines if line not in earlier_lines] == [line for line in got[i] if line not in earlier_lines]
+        copied = {n for n in range(len(lines) - 1) if (lines[n], lines[n + 1]) in earlier_pairs}
+        assert len(got[i]) <= max(1, sum(n not in copied and n - 1 not in copied for n in range(len(lines))))
+        earlier_lines |= set(lines)
+        earlier_pairs |= set(zip(lines, lines[1:]))
