@@ -13,6 +13,7 @@ read back: a rerun adds nothing twice and a restart goes on where it stopped.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,17 +22,19 @@ from lapsekit import schemas
 from lapsekit.operators.anti import insert_missing, missing_rows, orphan_rows
 from lapsekit.params import DEFAULT, RunParams
 from lapsekit.plans import (
-    approvals, catch_up, certificates, closing, contacts, daily, deliveries, digests, escalation, follow_up, forecast, integrity, mailboxes, migration,
-    outcomes, repair, transfers,
+    approvals, catch_up, certificates, closing, contacts, corrections, daily, deliveries, digests, escalation, follow_up, forecast, identities,
+    integrity, mailboxes, message_parts, migration, outcomes, repair, suggestions, transfers,
 )
 from lapsekit.rules import CRITICAL, FINAL, NEEDS_ATTENTION, REMINDER
-from lapsekit.sinks.outbox import read_outbox, write_outbox
+from lapsekit.sinks.outbox import read_outbox
 from lapsekit.sinks.store import Store
 from lapsekit.sinks.versions import VersionedTable
 from lapsekit.sources.tables import ParquetSource, empty_table
 from lapsekit.streaming import deliveries as streams
 
 P = DEFAULT
+#: Legacy approvals submitted from this day on are found by the second load only.
+SECOND_LOAD = dt.date(2001, 7, 1)
 
 
 def _src(spark: SparkSession, root: str) -> ParquetSource:
@@ -118,15 +121,12 @@ def regbody_workload(spark: SparkSession, root: str, params: RunParams = P) -> D
 
 def escalation_catch_up(spark: SparkSession, root: str, params: RunParams = P) -> DataFrame:
     """Both stages replayed for the 90 days from the run day; each day's notices go to the outbox once."""
-    t = _tables(spark, root, "irb_submissions", "projectemails")
-    start = params.as_of
-    replayed = catch_up.escalation_replay(t["irb_submissions"], t["projectemails"], start, start + dt.timedelta(days=89))
-    store = Store.lasting(spark, root, "escalation_catch_up")
-    snapshot = VersionedTable(spark, store.table("escalation_replay"))
-    result = snapshot.read(snapshot.write(replayed, note="replay"))
-    write_outbox(
-        catch_up.replay_notices(result, t["projectemails"], params), store.outbox,
-        [NEEDS_ATTENTION.job, CRITICAL.job], start, start + dt.timedelta(days=89))
+    names = ("irb_submissions", "projectemails")
+    parts = catch_up.resumed_escalation(
+        *_tables(spark, root, *names).values(), params.as_of + dt.timedelta(days=89), params,
+        Store.lasting(spark, root, "escalation_catch_up"), _src(spark, root).state(*names))
+    for _, result in parts:
+        pass
     return result.select("submission_id", "expirystatus", "needsattentionsent", "criticalsent", "na_date", "critical_date")
 
 
@@ -221,8 +221,10 @@ def cert_status_summary(spark: SparkSession, root: str, params: RunParams = P) -
 
 def cert_catch_up(spark: SparkSession, root: str, params: RunParams = P) -> DataFrame:
     """Certificate runs of the 31 days from the run day replayed, every notice delivered."""
-    start = params.as_of
-    return certificates.catch_up(_src(spark, root).read("investigators"), start, start + dt.timedelta(days=30))
+    src = _src(spark, root)
+    parts = catch_up.resumed_certificates(
+        src.read("investigators"), params.as_of + dt.timedelta(days=30), params, Store.lasting(spark, root, "cert_catch_up"), src.state("investigators"))
+    return reduce(DataFrame.unionByName, [notices for _, notices in parts])
 
 
 def shared_mailboxes(spark: SparkSession, root: str) -> DataFrame:
@@ -245,6 +247,11 @@ def fk_orphan_keys(spark: SparkSession, root: str) -> DataFrame:
     return integrity.orphan_keys(_tables(spark, root, *CURRENT), integrity.CURRENT_KEYS)
 
 
+def orphan_key_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """The parents that misspelled codes, boards and addresses probably mean."""
+    return suggestions.suggested_parents(_tables(spark, root, *CURRENT))
+
+
 def sample_transfer_orphans(spark: SparkSession, root: str) -> DataFrame:
     """Samples with no transfer agreement for their study and institution."""
     t = _tables(spark, root, "sample_tracking", "mta_tracking")
@@ -351,6 +358,15 @@ def migrate_irb_submissions(spark: SparkSession, root: str, params: RunParams =
     return migration.migrate_submissions(_src(spark, root).read("projectbodies"), params)
 
 
+def second_migration(spark: SparkSession, root: str) -> DataFrame:
+    """Legacy approvals migrated twice: the second load keeps the ids that the first one gave."""
+    src = _src(spark, root)
+    rows = src.read("projectbodies").withColumnsRenamed({"submissiondate": "submission_date", "expirydate": "expiry_date"})
+    register = identities.IdRegister(spark, f"{Store.lasting(spark, root, 'approval_ids').root}/{src.state('projectbodies')}")
+    register.load(rows.where(F.col("submission_date") < F.lit(SECOND_LOAD)), 1)
+    return register.load(rows, 2).select("submission_id", *rows.columns, "load")
+
+
 def migration_key_report(spark: SparkSession, root: str, params: RunParams = P) -> DataFrame:
     """The fifteen schema keys checked on the migrated snapshot."""
     snap = migration.migrated_snapshot(spark, _src(spark, root), params)
@@ -483,6 +499,13 @@ def retry_summary(spark: SparkSession, root: str) -> DataFrame:
     return deliveries.retry_summary(_deliveries(spark, root))
 
 
+def late_report_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Notices of closed run days whose outcome changed through later reports."""
+    names = ("deliveries", "investigators")
+    return corrections.run_corrections(
+        spark, *_tables(spark, root, *names).values(), Store.lasting(spark, root, "corrections"), _src(spark, root).state(*names))
+
+
 def latest_delivery_status(spark: SparkSession, root: str) -> DataFrame:
     """The latest attempt of every reported notice."""
     return deliveries.latest_status(_deliveries(spark, root))
@@ -580,6 +603,12 @@ def notice_digest_messages(spark: SparkSession, root: str, params: RunParams = P
     return digests.run_digests(spark, t["irb_submissions"], t["projectemails"], params, Store.lasting(spark, root, digests.JOB))
 
 
+def notice_message_parts(spark: SparkSession, root: str, params: RunParams = P) -> DataFrame:
+    """First-stage notices as messages of at most 50 addresses."""
+    t = _tables(spark, root, "irb_submissions", "projectemails")
+    return message_parts.run_parts(spark, *t.values(), params, Store.lasting(spark, root, message_parts.JOB))
+
+
 # --------------------------------------------------------------- follow-up
 
 def board_response_times(spark: SparkSession, root: str) -> DataFrame:

@@ -7,18 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsekit.sinks.store import written
+
 
 def missing_rows(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Source rows whose key equals no target key (plain equality).
 
     A NULL key part never matches, so such rows are always missing; repeats
     within the source are kept. This is ``NOT EXISTS`` decorrelated into a
-    left anti join. The target's keys are deduplicated first (with a
-    map-side partial phase): a key repeated in a third of the target then
-    costs one row, and splitting a skewed source partition never re-reads
-    a hot target partition.
+    left anti join. The target's keys are deduplicated and written first: a key
+    repeated in a third of the target then costs one row, and a key that holds
+    a third of the source is split over many tasks.
     """
-    return source.join(target.select(*keys).distinct(), list(keys), "left_anti")
+    return source.join(written(target.select(*keys).distinct(), "keys"), list(keys), "left_anti")
 
 
 def insert_missing(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -42,4 +43,4 @@ def orphan_counts(child: DataFrame, parent: DataFrame, columns: Sequence[str]) -
 def orphan_rows(child: DataFrame, parent: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Child rows whose non-NULL key matches no parent row."""
     cols = list(columns)
-    return child.dropna(how="any", subset=cols).join(parent.select(*cols).distinct(), cols, "left_anti")
+    return child.dropna(how="any", subset=cols).join(written(parent.select(*cols).distinct(), "keys"), cols, "left_anti")

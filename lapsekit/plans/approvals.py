@@ -16,6 +16,7 @@ from lapsekit.operators.sequence import consecutive_pairs, latest_per_group
 from lapsekit.operators.anti import orphan_counts
 from lapsekit.params import RunParams
 from lapsekit.rules import ESCALATION_RULES, EscalationRule
+from lapsekit.sinks.store import written
 
 
 def current_approval(submissions: DataFrame) -> DataFrame:
@@ -158,8 +159,8 @@ def _row_rules() -> dict:
 
 
 def _orphan_values(submissions: DataFrame, parent: DataFrame, column: str) -> DataFrame:
-    """Distinct values of ``column`` that the parent lacks, marked."""
-    return orphan_counts(submissions, parent, [column]).select(column, F.lit(True).alias(f"_orphan_{column}"))
+    """Distinct values of ``column`` that the parent lacks, marked and written, so that joins can split a frequent value."""
+    return written(orphan_counts(submissions, parent, [column]).select(column, F.lit(True).alias(f"_orphan_{column}")), "orphans")
 
 
 def rule_checks(submissions: DataFrame, projects: DataFrame, regbodies: DataFrame) -> DataFrame:

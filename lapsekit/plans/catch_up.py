@@ -21,6 +21,7 @@ the rows the first advanced on the same day.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +30,11 @@ from lapsekit.functions.text import notice_id, render, iso_date
 from lapsekit.operators.contacts import contacted_projects
 from lapsekit.operators.grouping import group_recipients, notice_keys, with_admin
 from lapsekit.params import RunParams
+from lapsekit.plans import certificates
 from lapsekit.rules import CRITICAL, NEEDS_ATTENTION, EscalationRule
+from lapsekit.sinks.outbox import write_outbox
+from lapsekit.sinks.store import Store, written
+from lapsekit.sinks.versions import VersionedTable
 from lapsekit.sources.tables import conform
 from lapsekit import schemas
 
@@ -58,15 +63,16 @@ def next_firing(days: list[dt.date], first_due: Column) -> Column:
 
 def escalation_replay(
     submissions: DataFrame, projectemails: DataFrame, start: dt.date, end: dt.date,
-    first: EscalationRule = NEEDS_ATTENTION, second: EscalationRule = CRITICAL,
+    first: EscalationRule = NEEDS_ATTENTION, second: EscalationRule = CRITICAL, keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Per approval row: the day each stage advanced it (NULL if never) and its final state.
+    """Per approval row: the day each stage advanced it (NULL if never) and its final state, with the columns ``keep``.
 
     Two small aggregations over the contacted rows find each stage's firing
     days; the result itself is one projection over the table, with no join
     and no shuffle.
     """
-    contacted = contacted_projects(projectemails).withColumn("_contacted", F.lit(True))
+    # Written by itself, so that the join with it can split the approvals of a very large study.
+    contacted = written(contacted_projects(projectemails).withColumn("_contacted", F.lit(True)), "contacted")
     with_contact = submissions.join(contacted, "project", "left").withColumn(
         "_contacted", F.coalesce("_contacted", F.lit(False))
     )
@@ -98,16 +104,58 @@ def escalation_replay(
         .otherwise(F.col("expirystatus")).alias("expirystatus"),
         F.when(F.col("na_date").isNotNull(), F.lit(1)).otherwise(F.col(first.flag)).cast("int").alias(first.flag),
         F.when(F.col("critical_date").isNotNull(), F.lit(1)).otherwise(F.col(second.flag)).cast("int").alias(second.flag),
-        "na_date", "critical_date",
+        "na_date", "critical_date", *keep,
     )
 
 
-def replay_notices(replayed: DataFrame, projectemails: DataFrame, params: RunParams,
+def spans(start: dt.date, end: dt.date, days: int) -> list[tuple[dt.date, dt.date]]:
+    """First and last day of the parts of ``start`` to ``end``, each of at most ``days`` days."""
+    firsts = [start + dt.timedelta(days=n) for n in range(0, (end - start).days + 1, days)]
+    return [(first, min(end, first + dt.timedelta(days=days - 1))) for first in firsts]
+
+
+def resumed_escalation(
+    submissions: DataFrame, projectemails: DataFrame, end: dt.date, params: RunParams, store: Store, state: str, days: int = 31,
+) -> Iterator[tuple[dt.date, DataFrame]]:
+    """Replay both stages from the run day to ``end``, some days at a time; yields each part's last day and the state after it.
+
+    Each part starts from the table version that the one before it left. Its
+    notices are in the outbox before its version counts, so a restart on the
+    same ``state`` of the tables goes on after the last completed part.
+    """
+    versions = VersionedTable(submissions.sparkSession, store.table("escalation_replay"))
+    never = F.lit(None).cast("date")
+    rows = submissions.withColumns({"na_date": never, "critical_date": never})
+    for first, last in spans(params.as_of, end, days):
+        before = {"na_date": "na_before", "critical_date": "critical_before"}
+        note = f"{state} {first} to {last}"
+        if versions.find(note) is None:
+            replayed = escalation_replay(rows.withColumnsRenamed(before), projectemails, first, last, keep=tuple(before.values()))
+            after = replayed.withColumns({new: F.coalesce(old, new) for new, old in before.items()}).drop(*before.values())
+            jobs = [NEEDS_ATTENTION.job, CRITICAL.job]
+            versions.write(after, note, before=lambda r, first=first, last=last: write_outbox(
+                replay_notices(r, projectemails, params, since=first), store.outbox, jobs, first, last))
+        rows = versions.read(versions.find(note))
+        yield last, rows
+
+
+def resumed_certificates(
+    investigators: DataFrame, end: dt.date, params: RunParams, store: Store, state: str, days: int = 31,
+) -> Iterator[tuple[dt.date, DataFrame]]:
+    """Replay the certificate runs like :func:`resumed_escalation`; yields each part's last day and its notices."""
+    versions = VersionedTable(investigators.sparkSession, store.table("certificate_replay"))
+    for first, last in spans(params.as_of, end, days):
+        sent = certificates.catch_up(investigators, params.as_of, last).where(F.col("run_date") >= F.lit(first))
+        yield last, versions.read(versions.write_once(sent, f"{state} {first} to {last}"))
+
+
+def replay_notices(replayed: DataFrame, projectemails: DataFrame, params: RunParams, since: dt.date | None = None,
                    first: EscalationRule = NEEDS_ATTENTION, second: EscalationRule = CRITICAL) -> DataFrame:
-    """Outbox rows of every replayed day: each stage's notices on each firing day."""
+    """Outbox rows of every replayed day from ``since``: each stage's notices on each firing day."""
     parts = []
     for rule, day in ((first, "na_date"), (second, "critical_date")):
-        due = replayed.where(F.col(day).isNotNull()).select(F.col(day).alias("run_date"), "project", "regbody", "expiry_date")
+        replays = F.col(day).isNotNull() if since is None else F.col(day) >= F.lit(since)
+        due = replayed.where(replays).select(F.col(day).alias("run_date"), "project", "regbody", "expiry_date")
         keyed = notice_keys(due, ["run_date", "project", "regbody", "expiry_date"])
         with_r = group_recipients(keyed, projectemails)
         parts.append(with_r.select(

@@ -112,8 +112,8 @@ def delivered_keys(notices: DataFrame, deliveries: DataFrame, rule: EscalationRu
 
 def notice_key_rows(submissions: DataFrame, projectemails: DataFrame, rule: EscalationRule, params: RunParams) -> DataFrame:
     """Distinct keys of the stage's notices, without rendering messages."""
-    due = due_submissions(submissions, rule, params)
-    return due.join(contacted_projects(projectemails), "project", "left_semi").select(*NOTICE_KEY).distinct()
+    keys = due_submissions(submissions, rule, params).select(*NOTICE_KEY).distinct()
+    return keys.join(contacted_projects(projectemails), "project", "left_semi")
 
 
 def advance(

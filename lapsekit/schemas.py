@@ -72,6 +72,10 @@ INTEGRITY_REPORT = _struct(
 )
 MANIFEST = _struct(("run_id", S), ("table_name", S), ("path", S), ("row_count", L))
 
+CORRECTIONS = _struct(
+    ("correction_id", S), ("run_date", D), ("job", S), ("project", S), ("regbody", S), ("expiry_date", D), ("investigator_id", L), ("cert", S),
+    ("outcome_at_close", S), ("outcome_now", S), ("changed_at", TS),
+)
 DAY_CHANGES = _struct(
     ("table_name", S), ("record_id", L), ("column_name", S), ("old_value", S), ("new_value", S), ("run_date", D), ("state", S),
 )

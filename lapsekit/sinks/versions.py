@@ -9,6 +9,8 @@ while it is read.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,9 +56,14 @@ class VersionedTable:
     def has_version(self, version: int) -> bool:
         return version in self.versions()
 
-    def write(self, df: DataFrame, note: str = "", version: int | None = None) -> int:
+    def write(
+        self, df: DataFrame, note: str = "", version: int | None = None, before: Callable[[DataFrame], None] | None = None,
+    ) -> int:
         """Write ``df`` as the next version (or the given one) and commit it.
 
+        ``before`` gets the written rows and runs before the commit: what belongs to
+        the version (such as its messages) is then complete once the version counts.
+
         Writing an explicit version again replaces it, which makes a
         replayed streaming batch idempotent.
         """
@@ -64,16 +71,24 @@ class VersionedTable:
         v = version if version is not None else (latest + 1 if latest is not None else 1)
         target = f"{self.path}/v={v:08d}"
         df.write.mode("overwrite").parquet(target)
-        count = self.spark.read.parquet(target).count()
+        rows = self.spark.read.parquet(target)
+        if before:
+            before(rows)
+        count = rows.count()
         entry = self.spark.createDataFrame([(v, target, count, note)], LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").json(self.log_path)
         self.versions().add(v)
         return v
 
+    def find(self, note: str) -> int | None:
+        """The newest committed version with this ``note``."""
+        found = self.log().where(F.col("note") == note).agg(F.max("version")).first()[0]
+        return None if found is None else int(found)
+
     def write_once(self, df: DataFrame, note: str) -> int:
         """The committed version with this ``note``; ``df`` is written as one only if there is none."""
-        known = self.log().where(F.col("note") == note).agg(F.max("version")).first()[0]
-        return self.write(df, note) if known is None else int(known)
+        known = self.find(note)
+        return self.write(df, note) if known is None else known
 
     def read(self, version: int | None = None) -> DataFrame | None:
         """The given committed version, else the newest; ``None`` if there is none."""

@@ -8,7 +8,12 @@ import os
 import pandas as pd
 import pytest
 
+from compare import spark_rows
 from lapsekit import catalog
+from lapsekit.params import DEFAULT
+from lapsekit.plans import catch_up, certificates
+from lapsekit.sinks.outbox import read_outbox
+from lapsekit.sinks.store import Store
 from lapsekit.sources.tables import ParquetSource
 
 
@@ -87,3 +92,26 @@ def test_cert_catch_up_equals_daily_replay(spark, sf0001):
     want = _brute_certificates(inv, dt.date(2002, 1, 1), dt.date(2002, 1, 31))
     got = {tuple(r) for r in catalog.cert_catch_up(spark, sf0001).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_a_stopped_catch_up_goes_on_after_its_last_completed_days(spark, request, tmp_path, folder):
+    src = ParquetSource(spark, request.getfixturevalue(folder))
+    subs, contacts, people = (src.read(n) for n in ("irb_submissions", "projectemails", "investigators"))
+    end, store = dt.date(2002, 2, 20), Store(str(tmp_path / "store"))
+    whole = catch_up.escalation_replay(subs, contacts, DEFAULT.as_of, end)
+    first = next(catch_up.resumed_escalation(subs, contacts, end, DEFAULT, store, "a", days=17))
+    assert first[0] == dt.date(2002, 1, 17)
+    sent = read_outbox(spark, store.outbox).count()
+    # The restart gets no approvals: what it returns can only come from the completed days.
+    *_, (last, resumed) = catch_up.resumed_escalation(subs.limit(0), contacts, end, DEFAULT, store, "a", days=17)
+    assert last == end and spark_rows(resumed) == spark_rows(whole)
+    outbox = read_outbox(spark, store.outbox)
+    expected = catch_up.replay_notices(whole, contacts, DEFAULT)
+    assert 0 < sent < outbox.count() and spark_rows(outbox.select("notice_id", "recipients")) == spark_rows(expected.select("notice_id", "recipients"))
+
+    next(catch_up.resumed_certificates(people, end, DEFAULT, store, "a", days=17))
+    parts = list(catch_up.resumed_certificates(people.where("false"), end, DEFAULT, store, "a", days=17))
+    assert [rows.count() > 0 for _, rows in parts] == [True, False, False]
+    parts = [rows for _, rows in catch_up.resumed_certificates(people, end, DEFAULT, store, "b", days=17)]
+    assert spark_rows(parts[0].union(parts[1]).union(parts[2])) == spark_rows(certificates.catch_up(people, DEFAULT.as_of, end))
