@@ -23,7 +23,7 @@ from lapsekit.operators.anti import insert_missing, missing_rows, orphan_rows
 from lapsekit.params import DEFAULT, RunParams
 from lapsekit.plans import (
     approvals, catch_up, certificates, closing, contacts, corrections, daily, deliveries, digests, escalation, follow_up, forecast, identities,
-    integrity, mailboxes, message_parts, migration, outcomes, repair, suggestions, transfers,
+    inserts, integrity, mailboxes, message_parts, migration, outcomes, repair, suggestions, transfers,
 )
 from lapsekit.rules import CRITICAL, FINAL, NEEDS_ATTENTION, REMINDER
 from lapsekit.sinks.outbox import read_outbox
@@ -281,18 +281,15 @@ def repaired_submissions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_bad_submissions(spark: SparkSession, root: str) -> DataFrame:
-    """Approvals split into a clean table and a quarantine table with reasons.
-
-    One pass writes both: the ``valid=true`` partition is the clean table
-    (reasons empty) and ``valid=false`` the quarantine, each row carrying
-    the rules it breaks; together they hold every input row once.
-    """
+    """Approvals split into a clean table and a quarantine table, each row there with the rules it breaks."""
     t = _tables(spark, root, "irb_submissions", "projects", "regbodies")
     checked = approvals.with_reasons(t["irb_submissions"], t["projects"], t["regbodies"])
-    path = Store.fresh(spark, "quarantine").table("checked_submissions")
-    checked.write.mode("overwrite").partitionBy("valid").parquet(path)
-    back = spark.read.parquet(path)
-    return back.select("submission_id", F.col("valid").cast("boolean").alias("valid"), "reasons")
+    store = Store.fresh(spark, "quarantine")
+    parts = []
+    for name, valid in (("clean_submissions", True), ("quarantined_submissions", False)):
+        checked.where(F.col("valid") == F.lit(valid)).write.parquet(store.table(name))
+        parts.append(spark.read.parquet(store.table(name)).select("submission_id", F.lit(valid).alias("valid"), "reasons"))
+    return parts[0].union(parts[1])
 
 
 # ----------------------------------------------------------------- migration
@@ -410,10 +407,19 @@ def legacy_snapshot_extract(spark: SparkSession, root: str) -> DataFrame:
     return migration.snapshot(spark, _src(spark, root), LEGACY_TABLES, Store.fresh(spark, "legacy_snapshot").table("snapshots"))
 
 
+def _inserts(spark: SparkSession, root: str, params: RunParams, name: str) -> dict[str, DataFrame]:
+    t = _tables(spark, root, *CURRENT, "legacy_projects", "legacy_projectemails", "projectbodies")
+    return inserts.run_inserts(spark, t, params, Store.fresh(spark, name))
+
+
+def legacy_insert_list(spark: SparkSession, root: str, params: RunParams = P) -> DataFrame:
+    """New projects, contacts and approvals from the legacy lists that the live database accepts."""
+    return inserts.insert_list(_inserts(spark, root, params, "insert_list"))
+
+
 def state_writeback(spark: SparkSession, root: str, params: RunParams = P) -> DataFrame:
-    """Column-level change set of the day's state jobs, ready for a keyed update."""
-    changes = day_close_changes(spark, root, params)
-    return changes.withColumn("key_column", F.when(F.col("table_name") == "investigators", "investigator_id").otherwise("submission_id"))
+    """The day's changed values as keyed updates, and new legacy rows as inserts, for the operational database."""
+    return inserts.writeback(day_close_changes(spark, root, params), _inserts(spark, root, params, "writeback"))
 
 
 # ---------------------------------------------------------------- approvals
@@ -637,13 +643,15 @@ def investigator_certificate_history(spark: SparkSession, root: str, params: Run
 
 # --------------------------------------------------------------- streaming
 
-#: The deliveries table, as a pattern: a stream takes a single file only by one.
-REPORTS = "deliveries.parque[t]"
+def _arrivals(spark: SparkSession, root: str, name: str) -> tuple[str, Store]:
+    """The folder of reports to stream, topped up with those that are new in the table, and the stream's store."""
+    store = Store.lasting(spark, root, name)
+    return streams.collect_arrivals(_deliveries(spark, root), store), store
 
 
 def deliveries_stream_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Notice outcomes kept current from the streamed delivery reports."""
-    out = streams.run_outcomes(spark, root, Store.lasting(spark, root, "stream_outcomes"), pattern=REPORTS)
+    out = streams.run_outcomes(spark, *_arrivals(spark, root, "stream_outcomes"))
     return out.select(
         "run_date", "job", "kind", "project", "regbody", "expiry_date", "investigator_id", "cert",
         F.col("attempts").cast("long"), "delivered", "last_attempt_at",
@@ -653,11 +661,11 @@ def deliveries_stream_outcomes(spark: SparkSession, root: str) -> DataFrame:
 def deliveries_stream_flag_updates(spark: SparkSession, root: str) -> DataFrame:
     """Investigators with certificate flags upserted from the streamed reports."""
     inv = _src(spark, root).read("investigators")
-    out = streams.run_flag_updates(spark, inv, root, Store.lasting(spark, root, "stream_flags"), pattern=REPORTS)
+    out = streams.run_flag_updates(spark, inv, *_arrivals(spark, root, "stream_flags"))
     return out.select(*schemas.INVESTIGATORS.fieldNames())
 
 
 def deliveries_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
     """Attempts and successes per job and hour from the streamed reports."""
-    out = streams.run_hourly_counts(spark, root, Store.lasting(spark, root, "stream_hourly"), pattern=REPORTS)
+    out = streams.run_hourly_counts(spark, *_arrivals(spark, root, "stream_hourly"))
     return out.select("job", "window_start", F.col("attempts").cast("long"), F.col("delivered").cast("long"))

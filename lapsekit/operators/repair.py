@@ -7,6 +7,8 @@ holds many of them does not end up in one task.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,3 +33,13 @@ def corrected(rows: DataFrame, valid: DataFrame, column: str) -> DataFrame:
     found = corrections(rows, valid, column).withColumnsRenamed({"old": f"{column}_stored", "new": "_new"})
     joined = rows.withColumnRenamed(column, f"{column}_stored").join(found, f"{column}_stored", "left")
     return joined.withColumn(column, F.coalesce("_new", f"{column}_stored")).drop("_new")
+
+
+def with_unknown_parents(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """``rows`` with ``reasons``: ``unknown_<column>`` for each non-NULL value that equals none of its parent's."""
+    checked = rows
+    for column, valid in parents.items():
+        known = rows.select(column).distinct().join(valid.select(column).distinct(), column, "left_semi")
+        checked = checked.join(written(known.withColumn(f"_known_{column}", F.lit(True)), f"known-{column}"), column, "left")
+    unknown = [F.when(F.col(c).isNotNull() & F.col(f"_known_{c}").isNull(), F.lit(f"unknown_{c}")) for c in parents]
+    return checked.select(*rows.columns, F.array_compact(F.array(*unknown)).alias("reasons"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsekit.functions.predicates import fold
-from lapsekit.operators.repair import corrected
+from lapsekit.operators.repair import corrected, with_unknown_parents
 from lapsekit.params import RunParams
 from lapsekit.plans import migration
 from lapsekit.rules import CRITICAL, NEEDS_ATTENTION
@@ -81,10 +81,7 @@ def clean_children(rows: DataFrame, parents: dict[str, DataFrame]) -> CleanList:
     checked = rows
     for column, loaded in parents.items():
         checked = corrected(checked, loaded, column)
-        known = written(checked.select(column).distinct().join(loaded, column, "left_semi").withColumn(f"{column}_known", F.lit(True)), f"known-{column}")
-        checked = checked.join(known, column, "left")
-    reasons = F.array_compact(F.array(*[F.when(F.col(c).isNotNull() & F.col(f"{c}_known").isNull(), F.lit(f"unknown_{c}")) for c in parents]))
-    checked = written(checked.withColumn("reasons", reasons), "checked-children")
+    checked = written(with_unknown_parents(checked, parents), "checked-children")
     groups = written(checked.where(F.size("reasons") == 0).groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("rows")), "clean-children")
     aside = checked.where(F.size("reasons") > 0).select(*[F.col(f"{c}_stored").alias(c) if c in parents else c for c in rows.columns], "reasons")
     return CleanList(groups.select(*rows.columns), aside, _merged(groups))

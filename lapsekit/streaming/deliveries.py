@@ -24,11 +24,24 @@ from lapsekit import schemas
 from lapsekit.operators.outcomes import NOTICE_KEY
 from lapsekit.rules import CERTIFICATES
 from lapsekit.sinks.changelog import ChangelogTable
-from lapsekit.sinks.store import Store, try_read
-from lapsekit.sinks.versions import VersionedTable
+from lapsekit.sinks.store import Store, try_read, written
 
 
-def delivery_stream(spark: SparkSession, folder: str, pattern: str = "deliveries*.parquet", files_per_batch: int | None = None) -> DataFrame:
+def collect_arrivals(reports: DataFrame, store: Store) -> str:
+    """Copy the reports that are new since the last run into the store's own folder, and return it.
+
+    A stream remembers the files it has read. A table that is replaced as a whole
+    under one name would therefore look unchanged, so its new ``attempt_id``s are
+    put where every run adds files.
+    """
+    folder = store.state("arrivals")
+    known = try_read(reports.sparkSession, folder, schemas.DELIVERIES)
+    new = reports if known is None else reports.join(written(known.select("attempt_id").distinct(), "known-attempts"), "attempt_id", "left_anti")
+    new.select(*schemas.DELIVERIES.fieldNames()).write.mode("append").parquet(folder)
+    return folder
+
+
+def delivery_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
     """Reports arriving in ``folder`` as a stream with the declared schema.
 
     ``pattern`` matches report files or folders of them. A batch takes every
@@ -63,7 +76,7 @@ OUTCOME_SCHEMA = T.StructType(
 )
 
 
-def run_outcomes(spark: SparkSession, folder: str, store: Store, pattern: str = "deliveries*.parquet") -> DataFrame:
+def run_outcomes(spark: SparkSession, folder: str, store: Store, pattern: str = "*.parquet") -> DataFrame:
     """Stream every available report into the outcomes changelog; return the compacted table."""
     table = ChangelogTable(spark, store.table("delivery_outcomes"), NOTICE_KEY, OUTCOME_SCHEMA)
     agg = outcome_rows(delivery_stream(spark, folder, pattern))
@@ -87,7 +100,7 @@ HOURLY_SCHEMA = T.StructType([
 ])
 
 
-def run_hourly_counts(spark: SparkSession, folder: str, store: Store, pattern: str = "deliveries*.parquet") -> DataFrame:
+def run_hourly_counts(spark: SparkSession, folder: str, store: Store, pattern: str = "*.parquet") -> DataFrame:
     """Stream every available report into the hourly counts changelog; return the compacted table."""
     table = ChangelogTable(spark, store.table("hourly_counts"), ["job", "window_start"], HOURLY_SCHEMA)
     writer = hourly_rows(delivery_stream(spark, folder, pattern)).writeStream.outputMode("update").foreachBatch(
@@ -126,28 +139,24 @@ def apply_flags(investigators: DataFrame, updates: DataFrame) -> DataFrame:
     return joined.withColumns(changes).select(*cols)
 
 
-def run_flag_updates(spark: SparkSession, investigators: DataFrame, folder: str, store: Store,
-                     pattern: str = "deliveries*.parquet") -> DataFrame:
-    """Merge every arriving batch of successful reports into the investigators table.
+FLAG_SCHEMA = T.StructType([
+    T.StructField("investigator_id", T.LongType()), T.StructField("flag", T.StringType()), T.StructField("value", T.IntegerType()),
+])
 
-    Each batch appends its distinct (investigator, flag) pairs to a flag
-    event log (one folder per batch id) and commits the base table with every
-    logged flag set as a new version, which readers see at once. Setting a
-    flag twice is harmless, so the result does not depend on order, batching
-    or replayed copies.
-    """
-    events_path = store.table("flag_events")
 
-    table = VersionedTable(spark, store.table("investigators"))
-    event = T.StructType([T.StructField("investigator_id", T.LongType()), T.StructField("flag", T.StringType())])
+def run_flag_updates(spark: SparkSession, investigators: DataFrame, folder: str, store: Store, pattern: str = "*.parquet") -> DataFrame:
+    """``investigators`` with the flags that all reports so far have set.
+
+    Each batch appends its distinct (investigator, flag) pairs to a changelog
+    that is merged with the table when read, so no batch rewrites the table,
+    and investigators who are new there appear at once. Setting a flag twice is
+    harmless, so the result does not depend on order, batching or replayed copies.
+    """
+    table = ChangelogTable(spark, store.table("flags"), ["investigator_id", "flag"], FLAG_SCHEMA)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch.distinct().write.mode("overwrite").parquet(f"{events_path}/batch={batch_id}")
-        events = try_read(spark, events_path, event).select("investigator_id", "flag")
-        table.write(apply_flags(investigators, events), note=f"flags through batch {batch_id}")
+        table.append_batch(batch.distinct().withColumn("value", F.lit(1)), batch_id)
 
     writer = flag_events(delivery_stream(spark, folder, pattern)).writeStream.outputMode("append").foreachBatch(merge)
     _run(writer, store.state("flag_updates"))
-    if table.latest_version() is None:
-        table.write(investigators, note="no reports yet")
-    return table.read()
+    return apply_flags(investigators, table.compact())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from compare import spark_rows
 from lapsekit import catalog, schemas
 from lapsekit.params import DEFAULT
-from lapsekit.plans import certificates, escalation
+from lapsekit.plans import certificates, escalation, integrity
 from lapsekit.rules import CRITICAL, FINAL, NEEDS_ATTENTION, REMINDER
 from lapsekit.sources.tables import ParquetSource
 
@@ -24,7 +24,7 @@ def test_snapshots_read_back_equal_to_the_source(spark, sf0001):
 
 def _apply(before, changes, table, key, cast):
     """Apply a column-level change set to ``before`` (the database side of the round trip)."""
-    ch = changes.where(F.col("table_name") == table)
+    ch = changes.where((F.col("table_name") == table) & (F.col("operation") == "update"))
     rows = {r[key]: r.asDict() for r in before.collect()}
     for c in ch.collect():
         k = cast(c.record_id)
@@ -49,3 +49,20 @@ def test_writeback_change_set_reproduces_the_new_state(spark, sf0001):
     got = _apply(inv, changes, "investigators", "investigator_id", int)
     want = {r.investigator_id: r.asDict() for r in after_inv.collect()}
     assert got == want
+
+
+def test_writeback_inserts_break_no_foreign_key(spark, odd):
+    src = ParquetSource(spark, odd)
+    live = {n: src.read(n) for n in catalog.CURRENT}
+    added = catalog.state_writeback(spark, odd).where("operation = 'insert'")
+    assert {(r["load_order"], r["table_name"]) for r in added.select("load_order", "table_name").distinct().collect()} == {
+        (1, "projects"), (2, "projectemails"), (3, "irb_submissions")}
+    after = dict(live)
+    for name in ("projects", "projectemails", "irb_submissions"):
+        rows = added.where(F.col("table_name") == name).select(F.from_json("new_row", schemas.TABLES[name]).alias("row")).select("row.*")
+        after[name] = live[name].unionByName(rows)
+    ids = after["irb_submissions"].select("submission_id")
+    assert ids.count() == ids.distinct().count() > live["irb_submissions"].count()
+    assert after["projects"].count() == after["projects"].select("project").distinct().count()
+    orphans = [{tuple(r)[:3]: r["orphan_rows"] for r in integrity.integrity_report(spark, t, integrity.CURRENT_KEYS).collect()} for t in (live, after)]
+    assert all(orphans[1][key] <= before for key, before in orphans[0].items())

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -92,6 +94,16 @@ def test_streams_read_a_folder_like_a_file_and_go_on_with_new_files(spark, sf000
     assert sorted(map(repr, getattr(catalog, job)(spark, str(tmp_path)).collect())) == expected
 
 
+@pytest.mark.parametrize("job", ["deliveries_stream_outcomes", "deliveries_hourly_counts", "deliveries_stream_flag_updates"])
+def test_streams_follow_a_table_that_is_replaced_under_one_name(spark, sf0001, tmp_path, job):
+    for share in (2, 1):
+        for name, key in (("deliveries", "attempt_id"), ("investigators", "investigator_id")):
+            rows = spark.read.parquet(f"{sf0001}/{name}.parquet").where(f"{key} % {share} = 0").toPandas()
+            pq.write_table(pa.Table.from_pandas(rows, schema=pq.read_schema(f"{sf0001}/{name}.parquet"), preserve_index=False), f"{tmp_path}/{name}.parquet")
+        got = sorted(map(repr, getattr(catalog, job)(spark, str(tmp_path)).collect()))
+    assert got == sorted(map(repr, getattr(catalog, job)(spark, sf0001).collect()))
+
+
 def test_kept_tables_stay_and_emptied_ones_keep_their_columns(spark, sf0001, tmp_path):
     # Made-up site tables.
     users = spark.createDataFrame([(1, "ann", True), (2, "bo", None)], "id int, login string, active boolean")
