@@ -13,6 +13,7 @@ read back: a rerun adds nothing twice and a restart goes on where it stopped.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,11 +24,11 @@ from lapsekit.operators.anti import insert_missing, missing_rows, orphan_rows
 from lapsekit.params import DEFAULT, RunParams
 from lapsekit.plans import (
     approvals, catch_up, certificates, closing, contacts, corrections, daily, deliveries, digests, escalation, follow_up, forecast, identities,
-    inserts, integrity, mailboxes, message_parts, migration, outcomes, repair, suggestions, transfers,
+    inserts, integrity, mailboxes, message_parts, migration, outcomes, overview, people, pseudonyms, recovery, repair, suggestions, transfers,
 )
 from lapsekit.rules import CRITICAL, FINAL, NEEDS_ATTENTION, REMINDER
 from lapsekit.sinks.outbox import read_outbox
-from lapsekit.sinks.store import Store
+from lapsekit.sinks.store import Store, written
 from lapsekit.sinks.versions import VersionedTable
 from lapsekit.sources.tables import ParquetSource, empty_table
 from lapsekit.streaming import deliveries as streams
@@ -641,6 +642,49 @@ def investigator_certificate_history(spark: SparkSession, root: str, params: Run
     return certificates.notice_history(inv, params.as_of, params.as_of + dt.timedelta(days=364))
 
 
+def missed_reminders(spark: SparkSession, root: str, params: RunParams = P) -> DataFrame:
+    """Notices still owed for records marked as reminded although no report confirms it."""
+    names = (*DAY_TABLES, "deliveries")
+    out = recovery.missed_reminders(
+        spark, _tables(spark, root, *names), params, Store.lasting(spark, root, "missed_reminders"), _src(spark, root).state(*names))
+    return _keyed(out, "run_date", "job", "kind")
+
+
+# ------------------------------------------------------------ people, studies
+
+def repaired_contacts(spark: SparkSession, root: str) -> DataFrame:
+    """The contact list with valid spellings, repeats merged, and unusable rows in a table of their own."""
+    names = ("projectemails", "projects", "emails", "delivery_recipients", "deliveries")
+    state, store = _src(spark, root).state(*names), Store.lasting(spark, root, "repaired_contacts")
+    aside, clean = VersionedTable(spark, store.table("contacts_set_aside")), VersionedTable(spark, store.table("projectemails"))
+    checked = written(people.checked_contacts(*_tables(spark, root, *names).values()), "contacts")
+    aside.write_once(checked.where(F.size("reasons") > 0), state)
+    return clean.read(clean.write_once(people.merged_contacts(checked), state))
+
+
+def merged_investigators(spark: SparkSession, root: str) -> DataFrame:
+    """Investigators registered more than once merged into one record each, as a new table version."""
+    return _new_version(spark, root, people.merged_investigators(_src(spark, root).read("investigators")), "merged_investigators")
+
+
+def pseudonymised_copy(spark: SparkSession, root: str) -> DataFrame:
+    """Copies of seven tables without real names and addresses; the secret behind them is kept nowhere."""
+    store = Store.fresh(spark, "pseudonymised")
+    for name, rows in pseudonyms.pseudonymised(_tables(spark, root, *pseudonyms.TABLES), secrets.token_hex(32)).items():
+        rows.write.parquet(f"{store.root}/{name}.parquet")
+    return _src(spark, store.root).read("investigators")
+
+
+def study_overview(spark: SparkSession, root: str) -> DataFrame:
+    """One record per study: current approvals, contacts and transfer agreements."""
+    return overview.study_overview(*_tables(spark, root, "projects", "irb_submissions", "projectemails", "mta_tracking", "sample_tracking").values())
+
+
+def approval_coverage_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Studies covered, gained and lost per board and month end, 1999 to 2001."""
+    return overview.coverage_by_month(*_tables(spark, root, "irb_submissions", "regbodies").values(), first=dt.date(1999, 1, 1), months=36)
+
+
 # --------------------------------------------------------------- streaming
 
 def _arrivals(spark: SparkSession, root: str, name: str) -> tuple[str, Store]:

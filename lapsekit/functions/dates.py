@@ -17,11 +17,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def days_until(expiry: Column | str, as_of: dt.date) -> Column:
-    """Calendar days from ``as_of`` to ``expiry`` (negative when past)."""
-    return F.datediff(_col(expiry), F.lit(as_of))
-
-
 def due_within(expiry: Column | str, as_of: dt.date, days: int) -> Column:
     """Expires at most ``days`` after ``as_of``, overdue included; NULL never due."""
     return _col(expiry) <= F.lit(as_of + dt.timedelta(days=days))

@@ -31,11 +31,6 @@ def has_content(text: Column | str) -> Column:
     return t.isNotNull() & (F.trim(t) != F.lit(""))
 
 
-def contactable(expiry: Column | str, address: Column | str) -> Column:
-    """Has an expiry date and a non-blank address."""
-    return _col(expiry).isNotNull() & has_content(address)
-
-
 def fold(text: Column | str) -> Column:
     """Case- and space-insensitive form: strip U+0020 at both ends, then lowercase."""
     return F.lower(F.trim(_col(text)))

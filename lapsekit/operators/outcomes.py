@@ -58,9 +58,3 @@ def with_outcomes(notices: DataFrame, deliveries: DataFrame, keys: Sequence[str]
         .otherwise(F.lit("pending"))
     )
     return joined.withColumn("outcome", outcome).withColumn("attempts", F.coalesce("attempts", F.lit(0)).cast("long"))
-
-
-def delivered_count(outcomes: DataFrame) -> DataFrame:
-    """One row: how many reminder notices were delivered (heartbeats do not count)."""
-    reminders = outcomes.where(F.col("kind") == "reminder") if "kind" in outcomes.columns else outcomes
-    return reminders.agg(F.count_if(F.col("outcome") == "delivered").alias("delivered"))

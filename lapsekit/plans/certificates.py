@@ -208,8 +208,8 @@ def flags_blocking_renewal(investigators: DataFrame, params: RunParams) -> DataF
     """Set flags whose certificate now expires outside that flag's window."""
     long = unpivot_certificates(investigators, keep=("investigator_id",))
     days = F.datediff("expiry_date", F.lit(params.as_of))
-    f60 = long.where((F.col("sent_60") == 1) & (days > 30)).select("investigator_id", "cert", F.lit("60_day").alias("flag"), "expiry_date")
-    f30 = long.where((F.col("sent_30") == 1) & (days > 7)).select("investigator_id", "cert", F.lit("30_day").alias("flag"), "expiry_date")
+    f60 = long.where((F.col("sent_60") == 1) & (days > REMINDER.hi)).select("investigator_id", "cert", F.lit("60_day").alias("flag"), "expiry_date")
+    f30 = long.where((F.col("sent_30") == 1) & (days > FINAL.hi)).select("investigator_id", "cert", F.lit("30_day").alias("flag"), "expiry_date")
     return f60.unionByName(f30)
 
 
@@ -224,8 +224,8 @@ def status_summary(investigators: DataFrame, params: RunParams) -> DataFrame:
     bucket = (
         F.when(F.col("expiry_date").isNull(), "missing")
         .when(days < 0, "expired")
-        .when(days <= 7, "final_window")
-        .when(days <= 30, "reminder_window")
+        .when(days <= FINAL.hi, "final_window")
+        .when(days <= REMINDER.hi, "reminder_window")
         .otherwise("valid")
     )
     counts = long.groupBy("cert", bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("investigators"))

@@ -43,8 +43,10 @@ def try_read(spark: SparkSession, path: str, schema: T.StructType | None = None,
         if schema is None:
             df.schema  # resolve now so a missing path fails here
         return df
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def written(df: DataFrame, label: str) -> DataFrame:
