@@ -199,10 +199,10 @@ def _frequent_matches(suffixes: DataFrame, min_words: int) -> DataFrame:
     around = written(contexts.mapInPandas(
         _context_stretches(min_words), "context long, least long, most long, reach int, stretch long"), "stretches")
     shared = around.groupBy("stretch").agg(F.min("least").alias("least"), F.max("most").alias("most")).where("least < most")
-    of_context = (
+    # Written by itself, so that the join with it can split a context that many documents hold.
+    of_context = written(
         around.select("context", "reach", "stretch").join(shared, "stretch")
-        .groupBy("context").agg(F.sort_array(F.collect_list(F.struct("reach", "least", "most"))).alias("shared"))
-    )
+        .groupBy("context").agg(F.sort_array(F.collect_list(F.struct("reach", "least", "most"))).alias("shared")), "shared-contexts")
     matched = suffixes.select("context", "doc_id", "position").join(of_context, "context")
     doc = F.col("doc_id")
 
