@@ -244,10 +244,10 @@ def without_repeated_blocks(docs: DataFrame, least: int = 40, id_col: str = "doc
         "doc_id", F.transform(lines, lambda line: F.xxhash64(_stripped(line))).alias("lines"),
         F.transform(lines, lambda line: F.length(_stripped(line))).alias("sizes")), "lines")
     runs = lined.mapInPandas(_runs_of_documents(least), "doc_id long, start int, end int, size int, run long")
-    repeated = (
+    # Written by itself, so that the join with it can split a run that many documents hold.
+    repeated = written(
         runs.groupBy("run").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-        .where("last_doc > first_doc").select("run", "first_doc")
-    )
+        .where("last_doc > first_doc").select("run", "first_doc"), "repeated-runs")
     columns = ["start", "end", "size", "first_doc"]
     gathered = (
         runs.join(repeated, "run").where("doc_id > first_doc")
