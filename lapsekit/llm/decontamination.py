@@ -88,14 +88,16 @@ def best_end(item: np.ndarray, text: np.ndarray, anchored: bool = False) -> tupl
 class ItemIndex:
     """Benchmark items by length, with what is needed to look windows up."""
 
-    def __init__(self, texts: list[bytes], similarity: float):
+    def __init__(self, texts: list[bytes], similarity: float, least_words: int = 3):
         self.vocabulary = _Vocabulary()
         self.items: list[np.ndarray] = []
         for text in texts:
             self.items.append(np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in plain_words(text)], np.int64))
+        #: Items too short for word triples, which must occur exactly.
+        self.short = [i for i, item in enumerate(self.items) if max(least_words, 1) <= len(item) < 3]
         by_length = defaultdict(list)
         for i, item in enumerate(self.items):
-            if len(item) >= 3:
+            if len(item) >= max(least_words, 3):
                 by_length[len(item)].append(i)
         self.groups = []
         self.any_gram = np.zeros(1 << _GRAM_BITS, bool)
@@ -134,13 +136,29 @@ class ItemIndex:
         window that has fewer triples of any item than remain cannot match
         and is not looked up; nothing else is left out.
         """
-        if not self.groups:
+        if not self.groups and not self.short:
             return []
         symbols, ends = self._joined(texts)
+        exact = self._exact(symbols, ends)
+        if not self.groups:
+            return exact
         least = min(needed for _, _, needed, *_ in self.groups)
         dense = self._windows(self.any_gram[self.grams(symbols)], self.groups[-1][0], least)
         near = np.unique(np.searchsorted(ends, dense, side="right"))
-        return [m._replace(text=int(near[m.text])) for m in self._looked_up([texts[i] for i in near if i < len(texts)])]
+        return exact + [m._replace(text=int(near[m.text])) for m in self._looked_up([texts[i] for i in near if i < len(texts)])]
+
+    def _exact(self, symbols: np.ndarray, ends: np.ndarray) -> list[Match]:
+        """The first occurrence of each short item in each text."""
+        matches = []
+        for i in self.short:
+            item = self.items[i]
+            same = np.logical_and.reduce([symbols[at : len(symbols) - len(item) + 1 + at] == word for at, word in enumerate(item)])
+            places = np.flatnonzero(same)
+            held, first = np.unique(np.searchsorted(ends, places, side="right"), return_index=True)
+            for text, start in zip(held.tolist(), places[first].tolist(), strict=True):
+                start -= int(ends[text - 1]) if text else 0
+                matches.append(Match(text, i, start, start + len(item), 0))
+        return matches
 
     @staticmethod
     def _joined(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -187,9 +205,9 @@ class ItemIndex:
         return best
 
 
-def _finder(item_ids: list[int], item_texts: list[bytes], similarity: float):
+def _finder(item_ids: list[int], item_texts: list[bytes], similarity: float, least_words: int):
     def per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        index = ItemIndex(item_texts, similarity)
+        index = ItemIndex(item_texts, similarity, least_words)
         number = index.vocabulary.__getitem__
 
         def matches(ids: list[int], texts: list[np.ndarray]) -> pd.DataFrame:
@@ -211,14 +229,14 @@ def _finder(item_ids: list[int], item_texts: list[bytes], similarity: float):
     return per_batch
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
+def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, least_words: int = 3) -> DataFrame:
     """(doc_id, item_id, start_word, end_word, edits, similarity): benchmark items that documents hold.
 
     An item of n words counts as held if some part of the text turns into it
     with at most ``(1 - similarity) * n`` words changed, added or removed. Case
     and ASCII punctuation do not matter. A pair appears once, with its closest
-    occurrence. Items of fewer than three words are no evidence and are never
-    found; null and empty texts hold nothing; rows with a null id are left out.
+    occurrence. Items of fewer than ``least_words`` words are no evidence and are
+    never found, as a word or two occur in most texts; null and empty texts hold nothing; rows with a null id are left out.
 
     The benchmark is taken in blocks of :data:`BLOCK_BYTES`, each matched
     against all documents, so that what the tasks receive stays bounded.
@@ -231,7 +249,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8)
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
         part = narrow.mapInPandas(
-            _finder([r["item_id"] for r in rows], [bytes(r["text"]) for r in rows], similarity),
+            _finder([r["item_id"] for r in rows], [bytes(r["text"]) for r in rows], similarity, least_words),
             "doc_id long, item_id long, start_word int, end_word int, edits int, similarity double")
         found = part if found is None else found.union(part)
     return found

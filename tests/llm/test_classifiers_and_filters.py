@@ -114,3 +114,70 @@ def test_order_of_the_rows_does_not_change_toxicity_scores(spark):
     docs, labels = (spark.read.parquet(f"{root}/{name}.parquet") for name in ("documents", "labels"))
     one, two = (toxicity.train(d, labels, F.lit(True)) for d in (docs, docs.orderBy(F.desc("doc_id")).repartition(5)))
     assert len(one) and (one == two).all()
+
+
+@pytest.mark.parametrize("least_words", [1, 3])
+def test_leaks_equal_a_search_of_every_part(spark, least_words):
+    def fewest_edits(item, text):
+        row = [0] * (len(text) + 1)
+        for i, word in enumerate(item, 1):
+            row, last = [i], row
+            for j, other in enumerate(text, 1):
+                row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (word != other)))
+        return min(row)
+
+    draw = random.Random(12)
+    vocabulary = [f"w{i}" for i in range(60)]
+    items = {i: draw.choices(vocabulary, k=n) for i, n in enumerate([1, 2, 2, 3, 4, 5, 6, 8, 10, 15, 20, 30])}
+    texts = {}
+    for i in range(250):
+        item = list(draw.choice(list(items.values())))
+        for _ in range(draw.randrange(3)):
+            item[draw.randrange(len(item))] = draw.choice(vocabulary)
+        texts[i] = draw.choices(vocabulary, k=draw.randrange(20)) + item + draw.choices(vocabulary, k=draw.randrange(20))
+    expected = {}
+    for i, text in texts.items():
+        for j, item in items.items():
+            edits = fewest_edits(item, text)
+            if len(item) >= least_words and edits <= 0.2 * len(item) + 1e-9:
+                expected[i, j] = edits
+    docs, benchmark = (spark.createDataFrame([(i, " ".join(t)) for i, t in rows.items()], f"{name} long, text string") for rows, name in ((texts, "doc_id"), (items, "item_id")))
+    got = contaminated(docs, benchmark, least_words=least_words).collect()
+    assert {(r["doc_id"], r["item_id"]): r["edits"] for r in got}.items() <= expected.items()
+    assert len(got) >= 0.97 * len(expected) > 100
+    assert all(fewest_edits(items[r["item_id"]], texts[r["doc_id"]][r["start_word"] : r["end_word"]]) == r["edits"] for r in got)
+
+
+def test_trees_score_like_a_walk_through_their_nodes():
+    draw = np.random.default_rng(3)
+    rows = draw.random((500, 4))
+    trees = fit(rows, (rows[:, 0] + draw.random(500) * 0.2 > rows[:, 2]).astype(float), trees=12, depth=3)
+    for row, score in zip(rows[:60], trees.score(rows), strict=False):
+        total = trees.base
+        for feature, threshold, value in zip(trees.feature, trees.threshold, trees.value, strict=True):
+            node = 0
+            while node < len(feature):
+                node = 2 * node + (2 if row[feature[node]] > threshold[node] else 1)
+            total += value[node - len(feature)]
+        assert score == pytest.approx(1 / (1 + math.exp(-total)))
+
+
+def test_host_reputation_equals_plain_shrinkage(spark):
+    draw = random.Random(9)
+    hosts = [f"{sub}.{domain}.{suffix}" for suffix in ("com", "org", "co.uk") for domain in "abcd" for sub in "xyz"]
+    rates = {host: draw.random() for host in hosts}
+    pages = [(host, draw.choice([None, int(draw.random() < rates[host])])) for host in hosts for _ in range(draw.randrange(30))]
+    levels = {host: (host.split(".", 2)[2], host.split(".", 1)[1], host) for host, _ in pages}
+
+    known = [(levels[host], bad) for host, bad in pages if bad is not None]
+    priors, rate = {}, (sum(bad for _, bad in known) + 0.5) / (len(known) + 1)
+    for level in range(3):
+        groups = {key[level]: (rate if level == 0 else priors[key[level - 1]]) for key in levels.values()}
+        counts = {g: (sum(k[level] == g for k, _ in known), sum(bad for k, bad in known if k[level] == g)) for g in groups}
+        excess = sum((bad - n * groups[g]) ** 2 - n * groups[g] * (1 - groups[g]) for g, (n, bad) in counts.items())
+        pairs = sum(n * (n - 1) * groups[g] * (1 - groups[g]) for g, (n, _) in counts.items())
+        weight = 1 / min(max(excess / pairs, 0.001), 0.9) - 1
+        priors |= {g: (bad + weight * groups[g]) / (n + weight) for g, (n, bad) in counts.items()}
+    got = host_reputation(spark.createDataFrame(pages, "host string, bad int")).collect()
+    assert {r["host"]: r["rate"] for r in got} == pytest.approx({host: priors[host] for host in levels})
+    assert all(r["surely"] < r["rate"] for r in got)
