@@ -76,7 +76,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
 
     ``tokenizer_file``, readable on every executor, is a BPE tokenizer that
     lower-cases, splits by a pattern and drops white space. Null and empty
-    texts are the end id alone.
+    texts are the end id alone. Repeated rows and rows with a null id have
+    pieces of their own.
     """
     width = 4 * capacity
 

@@ -116,7 +116,7 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column, label: str = "qual
 
 
 def quality_scores(docs: DataFrame, model: Trees) -> DataFrame:
-    """(doc_id, score) for every row; null and empty texts are scored like any other."""
+    """(doc_id, score) for every row, also repeated ones and those with a null id; a null text counts as empty."""
 
     def per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -52,7 +52,8 @@ def byte_shards(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col:
 
     A row's size is the UTF-8 bytes of its text and one more. Equal texts have
     equal hashes and share a shard; null and empty texts count as equal. Slots
-    number a shard's rows from 0. Texts are read once and never shuffled.
+    number a shard's rows from 0. Repeated rows and rows with a null id each
+    take a slot of their own. Texts are read once and never shuffled.
     """
     text = utf8(text_col)
     rows = written(

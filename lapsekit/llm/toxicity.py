@@ -88,7 +88,10 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column, label: str = "toxi
 
 
 def toxicity_scores(docs: DataFrame, model: np.ndarray) -> DataFrame:
-    """(doc_id, score) for every row; a null or empty text gets the score of the bias alone."""
+    """(doc_id, score) for every row, also repeated ones and those with a null id.
+
+    A null or empty text gets the score of the bias alone.
+    """
 
     def per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         weights = np.zeros(SLOTS)

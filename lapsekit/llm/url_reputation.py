@@ -111,6 +111,8 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], worst_rate: float = 0.5)
     fitting rule decides; without one, a page is blocked if the rate of bad pages
     on its host surely exceeds ``worst_rate``, and else allowed. A url that is
     null or has no scheme has an empty host, which is judged like any other.
+    Repeated rows and rows with a null id each get a verdict and count as
+    pages of their own; an empty table gives none.
     """
     parsed = pages.select("page_id", "bad", url_host("url").alias("host"), url_path("url").alias("path"))
     blocked = host_reputation(parsed.select("host", "bad")).where(F.col("surely") > worst_rate).select("host", F.lit(True).alias("blocked"))
