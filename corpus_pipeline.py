@@ -4,6 +4,12 @@ Each stage is a function of (spark, docs, folder). ``docs`` is what the stage
 before it kept, with the columns of the documents table; the folder holds the
 tables that a stage needs besides (labels, benchmark). The result of a stage
 is written before the next one reads it.
+
+All stages treat odd rows alike. A null text counts as empty, and an empty one
+is scored, linked and packed like any other. A row with a null id can't be named
+by a verdict, so every filter keeps it. Rows that share an id are one document:
+they stay or go together, and none is merged. Other columns are passed on
+whatever their names, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
