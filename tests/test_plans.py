@@ -8,6 +8,10 @@ import re
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from lapsekit.operators.anti import missing_rows, orphan_rows
+from lapsekit.operators.repair import corrected, with_unknown_parents
 from lapsekit import catalog
 from lapsekit.params import DEFAULT
 from lapsekit.plans import certificates, escalation
@@ -44,3 +48,31 @@ def test_no_python_udf(spark, sf0001, name):
     p = plan(getattr(catalog, name)(spark, sf0001))
     for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas"):
         assert marker not in p
+
+
+def _split(df) -> bool:
+    """Whether the finished plan split a join's frequent key over several tasks."""
+    df.collect()
+    return "skew=true" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_joins_split_a_key_that_holds_a_third_of_the_rows(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k", "spark.sql.shuffle.partitions": "31",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        code = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.concat(F.lit("p"), F.col("id") % 997))
+        rows = spark.range(0, 60_000, 1, 12).select(code.alias("project"), F.sha2(F.col("id").cast("string"), 256).alias("regbody"))
+        known = spark.createDataFrame([("hot",), ("p1",), ("P2",)], "project string")
+        assert _split(missing_rows(rows, known, ["project"]))
+        assert _split(orphan_rows(rows, known, ["project"]))
+        assert _split(with_unknown_parents(rows, {"project": known}))
+        assert _split(corrected(rows, known, "project"))
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
