@@ -10,7 +10,7 @@ together with the path above it, which is all that its proofs need.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from hashlib import sha256
 from typing import NamedTuple
 
@@ -76,15 +76,20 @@ def _sides(path) -> list[tuple[str, str]]:
     return [(step["left"], step["right"]) for step in path]
 
 
-def tree_paths(nodes: DataFrame) -> DataFrame:
-    """(tree, position, root, path) of every node (tree, position, digest); positions are gapless from 0."""
-    blocks = nodes.withColumn("block", F.floor(F.col("position") / SUPERBLOCK).cast("long"))
+def _tops(nodes: DataFrame) -> DataFrame:
+    """(tree, position, digest): one node for each superblock (tree, block) of ``nodes``."""
 
     def top(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         node = reduced(rows.sort_values("position")["digest"].tolist(), key[1], paths=False).top
         return pd.DataFrame({"tree": [key[0]], "position": [key[1]], "digest": [node]})
 
-    tops = written(blocks.groupBy("tree", "block").applyInPandas(top, "tree long, position long, digest string"), "manifest-nodes")
+    return written(nodes.groupBy("tree", "block").applyInPandas(top, "tree long, position long, digest string"), "manifest-nodes")
+
+
+def tree_paths(nodes: DataFrame) -> DataFrame:
+    """(tree, position, root, path) of every node (tree, position, digest); positions are gapless from 0."""
+    blocks = nodes.withColumn("block", F.floor(F.col("position") / SUPERBLOCK).cast("long"))
+    tops = _tops(blocks)
     if tops.where("position > 0").isEmpty():
         above = tops.select("tree", F.col("position").alias("block"), F.col("digest").alias("root"), F.array().cast(PATH).alias("path"))
     else:
@@ -137,13 +142,8 @@ def merkle_manifest(rows: DataFrame, group: str, id_col: str, leaf: Column, pres
     narrow = rows.select(named.alias("named"), F.col(id_col).cast("long").alias("id"), leaf.alias("leaf"),
                          (F.lit(None) if presented is None else presented).cast("string").alias("presented"))
     leaves = written(_positions(narrow).withColumn("block", F.floor(F.col("position") / SUPERBLOCK).cast("long")), "manifest-positions")
-
-    def top(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
-        node = reduced(block.sort_values("position")["leaf"].tolist(), key[1], paths=False).top
-        return pd.DataFrame({"tree": [key[0]], "position": [key[1]], "digest": [node]})
-
     keys = ["tree", "block"]
-    inner = tree_paths(written(leaves.select(*keys, "position", "leaf").groupBy(*keys).applyInPandas(top, "tree long, position long, digest string"), "superblocks"))
+    inner = tree_paths(_tops(leaves.select(*keys, "position", F.col("leaf").alias("digest"))))
     groups = tree_paths(inner.where("position = 0").select(F.lit(0).cast("long").alias("tree"), F.col("tree").alias("position"), F.col("root").alias("digest")))
     outer = inner.withColumnsRenamed({"position": "block", "root": "subroot", "path": "inner"}).join(
         groups.select(F.col("position").alias("tree"), "root", F.col("path").alias("outer")), "tree"
