@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from lapsekit.llm import catalog
 from lapsekit.llm.packing import packed, packing_plan, token_pieces
 from lapsekit.llm.sharding import byte_shards, minimax_cuts
-from lapsekit.llm.vector_search import TOP_MATCHES_SQL, block_matches, top_matches
+from lapsekit.llm.vector_search import TOP_MATCHES_SQL, score_bounds, top_matches
 
 TEXTS = [None, "", "One two", "don't STOP", "Ünï ß—ẞ ﬁ 日本語 é", "a\x1cb \u0085c ½", "x " * 5000, "same", "same", "<|endoftext|> in a text"]
 
@@ -95,12 +95,42 @@ def test_shards_keep_equal_texts_together_and_number_rows(spark):
     assert byte_shards(docs.limit(0), 4).count() == 0
 
 
-def test_rows_with_the_id_of_the_query_hide_no_match():
-    ids = np.array([7] * 20 + list(range(100, 150)))
-    vectors = np.array([[100_000, 5]] * 20 + [[10 * i, i] for i in range(50)])
-    found = block_matches(np.array([[1000, 1]]), vectors, np.array([7]), ids, 3)
+def test_rows_with_the_id_of_the_query_hide_no_match(spark):
+    own = [(7, [100_000, 5])] * 20
+    vectors = spark.createDataFrame([*own, *[(100 + i, [10 * i, i]) for i in range(50)]], "vec_id long, vector array<long>")
+    query = spark.createDataFrame([(7, [1000, 1])], vectors.schema)
+    found = [(r["query_id"], r["vec_id"], r["score"]) for r in top_matches(vectors, query, 3).orderBy("rank").collect()]
     assert found == [(7, 149, 490_049), (7, 148, 480_048), (7, 147, 470_047)]
-    assert block_matches(np.array([[1000, 1]]), vectors[:20], np.array([7]), ids[:20], 3) == []
+    assert top_matches(vectors.where("vec_id = 7"), query, 3).count() == 0
+
+
+@given(st.integers(0, 2**32), st.sampled_from([1, 3, 64, 700]), st.sampled_from([2, 1000, 10**6]))
+@settings(max_examples=40, deadline=None)
+def test_bounds_hold_the_exact_score(seed, dims, size):
+    draw = np.random.default_rng(seed)
+    vectors, queries = draw.integers(-size, size, (50, dims)), draw.integers(-size, size, (20, dims))
+    low = vectors.min(axis=1).astype(float)
+    width = np.maximum((vectors.max(axis=1) - low) / 255, 1e-9)
+    cells = (np.rint((vectors - low[:, None]) / width[:, None]) - 128).astype(np.int8)
+    lower, upper = score_bounds(queries, cells, low, width)
+    exact = queries @ vectors.T
+    assert (lower <= exact).all() and (exact <= upper).all()
+
+
+def test_near_copies_and_a_vector_close_to_every_query(spark, monkeypatch):
+    monkeypatch.setattr("lapsekit.llm.vector_search.BLOCK", 40)
+    draw = np.random.default_rng(5)
+    vectors = draw.integers(-1000, 1000, (600, 8))
+    vectors[:200] = vectors[0] + draw.integers(0, 2, (200, 8))  # a third are near copies
+    vectors[599] = 0
+    vectors[:, 0], vectors[599, 0] = 1000, 10**7  # the best match of every query
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, vector array<long>")
+    scores = vectors @ vectors.T
+    expected = {
+        (q, rank + 1, v, int(scores[q, v])) for q in range(0, 600, 3)
+        for rank, v in enumerate(sorted(set(range(600)) - {q}, key=lambda v: (-scores[q, v], v))[:10])
+    }
+    assert {tuple(r) for r in top_matches(table, table.where("vec_id % 3 = 0")).collect()} == expected
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
