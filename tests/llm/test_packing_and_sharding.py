@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from lapsekit.llm import catalog
 from lapsekit.llm.packing import packed, packing_plan, token_pieces
-from lapsekit.llm.sharding import byte_shards, minimax_cuts
+from lapsekit.llm.sharding import byte_shards, hash_cuts, minimax_cuts
 from lapsekit.llm.vector_search import TOP_MATCHES_SQL, score_bounds, top_matches
 
 TEXTS = [None, "", "One two", "don't STOP", "Ünï ß—ẞ ﬁ 日本語 é", "a\x1cb \u0085c ½", "x " * 5000, "same", "same", "<|endoftext|> in a text"]
@@ -80,6 +80,22 @@ def test_cuts_have_the_smallest_largest_shard(sizes, shards):
     assert max(sum(sizes[a:b]) for a, b in zip(cuts, cuts[1:])) == best(sizes, shards)
 
 
+@pytest.mark.parametrize("hot", [0, 4000])
+def test_cuts_between_ranges_are_those_of_single_places(spark, monkeypatch, hot):
+    monkeypatch.setattr("lapsekit.llm.sharding.RANGE_BITS", 4)
+    monkeypatch.setattr("lapsekit.llm.sharding.SPLIT_BITS", 3)
+    draw = np.random.default_rng(hot)
+    places = draw.integers(-(2**63), 2**63 - 1, 500)
+    places[:250] = places[250:]  # every text twice
+    sizes = draw.integers(1, 90, 500)
+    sizes[7] += hot
+    cuts = hash_cuts(spark.createDataFrame(list(zip(places.tolist(), sizes.tolist())), "place long, size long"), 8)
+    shards = np.searchsorted(cuts, places, side="right")
+    alone = np.array([sizes[places == place].sum() for place in np.unique(places)])
+    best = np.diff([0, *np.cumsum(alone)[np.array(minimax_cuts(alone, 8)) - 1], alone.sum()]).max()
+    assert np.bincount(shards, sizes, 8).max() == best
+
+
 def test_shards_keep_equal_texts_together_and_number_rows(spark):
     rows = [(i, f"text {i % 300}" if i % 3 else "one hot text", 5, 0) for i in range(3000)] + [(3000, None, 5, 0), (3001, "", 5, 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, size int, shard int")
