@@ -191,7 +191,7 @@ def certificates_long(investigators: DataFrame) -> DataFrame:
 
 def uncontactable(investigators: DataFrame, params: RunParams) -> DataFrame:
     """Investigators owed a reminder today whose address is NULL, empty or only spaces."""
-    wide = investigators.where(~F.coalesce(has_content("email_address"), F.lit(False)))
+    wide = investigators.where(window_prefilter(CERTIFICATE_RULES, params) & ~F.coalesce(has_content("email_address"), F.lit(False)))
     long = unpivot_certificates(wide)
     owed = None
     for r in CERTIFICATE_RULES:

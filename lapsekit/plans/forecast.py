@@ -6,20 +6,23 @@ as given (no delivery assumed). A board rule's window has no lower bound,
 so an approval is first due on ``max(as_of, expiry - window)``; a
 certificate rule's window is ``expiry - hi .. expiry - lo``, so a
 certificate is first due on ``max(as_of, expiry - hi)`` if that is not past
-``expiry - lo``. Each row is one column expression away from its day: the
-forecast is a single scan and one aggregation.
+``expiry - lo``. Which expiries fall due within the horizon is a range of
+dates, so the files are read for these only.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsekit.functions.dates import due_between, due_within
 from lapsekit.functions.predicates import has_content, in_stage, unsent
 from lapsekit.operators.reshape import unpivot_certificates
 from lapsekit.params import RunParams
+from lapsekit.plans.certificates import window_prefilter
 from lapsekit.rules import CERTIFICATE_RULES, ESCALATION_RULES
 
 
@@ -29,23 +32,18 @@ def due_forecast(submissions: DataFrame, investigators: DataFrame, params: RunPa
     parts = []
     for rule in ESCALATION_RULES:
         first = F.greatest(F.lit(start), F.date_sub("expiry_date", rule.window_days))
-        rows = submissions.where(F.col("expiry_date").isNotNull() & in_stage("expirystatus", rule.status, rule.flag))
+        rows = submissions.where(due_within("expiry_date", end, rule.window_days) & in_stage("expirystatus", rule.status, rule.flag))
         parts.append(rows.select(first.alias("day"), F.lit(rule.job).alias("job")))
-    long = unpivot_certificates(investigators.where(has_content("email_address")))
+    rules = [replace(rule, hi=rule.hi + days) for rule in CERTIFICATE_RULES]
+    long = unpivot_certificates(investigators.where(window_prefilter(rules, params) & has_content("email_address")))
     for rule in CERTIFICATE_RULES:
-        flag = rule.flag
         first = F.greatest(F.lit(start), F.date_sub("expiry_date", rule.hi))
-        last = F.date_sub("expiry_date", rule.lo)
-        rows = long.where(F.col("expiry_date").isNotNull() & unsent(flag) & (first <= last))
+        rows = long.where(due_between("expiry_date", start, rule.lo, rule.hi + days) & unsent(rule.flag))
         parts.append(rows.select(first.alias("day"), F.lit(rule.job).alias("job")))
     allrows = parts[0]
     for p in parts[1:]:
         allrows = allrows.unionByName(p)
-    return (
-        allrows.where(F.col("day") <= F.lit(end))
-        .groupBy("day", "job")
-        .agg(F.count(F.lit(1)).alias("newly_due"))
-    )
+    return allrows.groupBy("day", "job").agg(F.count(F.lit(1)).alias("newly_due"))
 
 
 # ------------------------------------------------------------- reference SQL

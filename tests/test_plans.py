@@ -42,6 +42,12 @@ def test_certificate_prefilter_is_pushed_and_scanned_once(spark, sf001):
     assert "GreaterThanOrEqual(apl_expiry_date,2002-01-01)" in p
 
 
+def test_forecast_and_uncontactable_read_only_their_dates(spark, sf001):
+    p = plan(catalog.due_forecast(spark, sf001))
+    assert "LessThanOrEqual(expiry_date,2002-04-02)" in p and "LessThanOrEqual(apl_expiry_date,2002-03-02)" in p
+    assert "LessThanOrEqual(apl_expiry_date,2002-01-31)" in plan(catalog.uncontactable_investigators(spark, sf001))
+
+
 @pytest.mark.parametrize("name", ["needs_attention_notices", "contact_digest", "renewal_gaps", "fk_integrity_report",
                                   "delivery_failure_rates", "approx_distinct_recipients", "quarantine_bad_submissions"])
 def test_no_python_udf(spark, sf0001, name):
