@@ -68,6 +68,10 @@ def fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
     ``max_bits`` bits differ in at most half as many in one of the segments,
     so looking up every value within that distance of a segment finds every
     partner; the whole distance is then checked.
+
+    The looked-up values are many times the rows they come from, which Spark's
+    size estimate does not see, so the join is told to sort and merge: else
+    all of them could be gathered in the driver and sent to every executor.
     """
     segments = F.array(
         F.struct(F.lit(0).alias("segment"), F.shiftrightunsigned("fingerprint", 32).alias("value")),
@@ -79,7 +83,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
         entries.select(F.col("id").alias("a"), F.col("fingerprint").alias("print_a"), "segment", "value", F.explode(masks).alias("mask"))
         .select("a", "print_a", "segment", F.col("value").bitwiseXOR(F.col("mask")).alias("value"))
     )
-    found = entries.join(probes, ["segment", "value"]).where(
+    found = entries.join(probes.hint("merge"), ["segment", "value"]).where(
         (F.col("a") < F.col("id")) & (F.bit_count(F.col("print_a").bitwiseXOR(F.col("fingerprint"))) <= max_bits)
     )
     return found.select("a", F.col("id").alias("b")).distinct()

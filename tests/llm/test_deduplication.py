@@ -10,7 +10,7 @@ import xxhash
 from lapsekit.llm.components import connected_components
 from lapsekit.llm.line_alignment import patience, without_repeated_blocks
 from lapsekit.llm.repeated_passages import repeated_passages
-from lapsekit.llm.simhash import fingerprint, near_duplicate_groups
+from lapsekit.llm.simhash import fingerprint, fingerprint_links, near_duplicate_groups
 
 DOCS = "doc_id long, text string, fingerprint string, line string"
 
@@ -52,6 +52,13 @@ def test_groups_equal_a_comparison_of_all_pairs(spark):
     assert len(set(smallest.values())) < len(rows) - 5
 
 
+def test_values_looked_up_are_never_gathered_in_the_driver(spark, tmp_path):
+    spark.range(1, 4).selectExpr("id", "id AS fingerprint").write.parquet(f"{tmp_path}/prints")
+    links = fingerprint_links(spark.read.parquet(f"{tmp_path}/prints"), 2)
+    assert sorted(map(tuple, links.collect())) == [(1, 2), (1, 3), (2, 3)]
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 140)] + [(7, 7), (101, 100)]
     got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
