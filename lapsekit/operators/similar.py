@@ -29,13 +29,15 @@ def nearest(texts: DataFrame, candidates: DataFrame, keys: list[str]) -> DataFra
 
     Both tables have ``keys``, which must agree, and ``compared``, the text to compare;
     ``candidates`` also has ``stored``. Without a candidate at most two edits away
-    the distance is NULL and the list empty.
+    the distance is NULL and the list empty. A text has hundreds of shortened
+    spellings, which Spark's size estimate does not see, so the join is told to
+    sort and merge: else all of them could be gathered in the driver.
     """
     names = [*keys, "compared"]
     distinct = texts.select(*names).distinct()
     near = (
         distinct.withColumn("_short", F.explode(shortened(F.col("compared"))))
-        .join(candidates.select(*keys, F.col("compared").alias("_other"), "stored", F.explode(shortened(F.col("compared"))).alias("_short")), [*keys, "_short"])
+        .join(candidates.select(*keys, F.col("compared").alias("_other"), "stored", F.explode(shortened(F.col("compared"))).alias("_short")).hint("merge"), [*keys, "_short"])
         .withColumn("distance", F.levenshtein("compared", "_other", 2)).where("distance >= 0")
     )
     best = near.groupBy(*names).agg(F.min("distance").alias("distance"), F.collect_set(F.struct("distance", "stored")).alias("_near"))

@@ -100,3 +100,13 @@ def test_messages_and_corrections_are_recorded_once(spark, sf0001):
     for r in flags.read().collect():
         for column, value in r.asDict().items():
             assert value == expected.get((r["investigator_id"], column), before[r["investigator_id"]][column])
+
+
+def test_spellings_are_never_gathered_in_the_driver(spark, tmp_path):
+    spark.createDataFrame([("abcd", "Abcd"), ("xyz", "xyz")], "compared string, stored string").write.parquet(f"{tmp_path}/parents")
+    parents = spark.read.parquet(f"{tmp_path}/parents")
+    got = nearest(spark.createDataFrame([("abc",)], "compared string"), parents, [])
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in got.collect()] == [("abc", 1, ["Abcd"])]
+    spelled = plan[plan.index("_short"):]
+    assert "SortMergeJoin [_short" in plan and "BroadcastHashJoin [_short" not in spelled
