@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lapsekit import schemas
-from lapsekit.sinks.store import try_read
+from lapsekit.sinks.store import COMPRESSION, try_read
 from lapsekit.sources.tables import conform, empty_table
 
 PARTITIONS = ("run_date", "job")
@@ -30,17 +30,22 @@ def append_new(
 
     ``rows`` belong to ``jobs`` and to the run days ``first`` to ``last`` (one day
     by default). Only those partitions are read back, so the check does not
-    grow with history. Rows are brought together by partition before the
-    write, which keeps the files few and splits large days. Ids must be
-    unique within ``rows``; the jobs derive them from unique keys.
+    grow with history, and rows are compared only if one of them holds any.
+    Rows of several days are brought together by partition before the write,
+    which keeps the files few; those of one day are written where they are.
+    Ids must be unique within ``rows``; the jobs derive them from unique keys.
     """
     spark = rows.sparkSession
     new = conform(rows, schema)
     existing = try_read(spark, path, schema)
     if existing is not None:
         same = F.col("run_date").between(F.lit(first), F.lit(last or first)) & F.col("job").isin(*jobs)
-        new = new.join(existing.where(same).select(id_column), id_column, "left_anti")
-    new.hint("rebalance", *PARTITIONS).write.mode("append").partitionBy(*PARTITIONS).parquet(path)
+        known = existing.where(same).select(id_column)
+        if not known.isEmpty():
+            new = new.join(known, id_column, "left_anti")
+    if last is not None:
+        new = new.hint("rebalance", *PARTITIONS)
+    new.write.mode("append").option("compression", COMPRESSION).partitionBy(*PARTITIONS).parquet(path)
 
 
 def write_outbox(messages: DataFrame, path: str, jobs: Sequence[str], first: dt.date, last: dt.date | None = None) -> None:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lapsekit.sinks.store import try_read
+from lapsekit.sinks.store import COMPRESSION, try_read
 from lapsekit.sources.tables import empty_table
 
 LOG_SCHEMA = T.StructType([
@@ -70,7 +70,7 @@ class VersionedTable:
         latest = self.latest_version()
         v = version if version is not None else (latest + 1 if latest is not None else 1)
         target = f"{self.path}/v={v:08d}"
-        df.write.mode("overwrite").parquet(target)
+        df.write.mode("overwrite").option("compression", COMPRESSION).parquet(target)
         rows = self.spark.read.parquet(target)
         if before:
             before(rows)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import io
 import re
 
@@ -16,6 +17,7 @@ from lapsekit import catalog
 from lapsekit.params import DEFAULT
 from lapsekit.plans import certificates, escalation
 from lapsekit.rules import NEEDS_ATTENTION, REMINDER
+from lapsekit.sinks.outbox import read_outbox, write_outbox
 from lapsekit.sources.tables import ParquetSource
 
 
@@ -82,3 +84,19 @@ def test_joins_split_a_key_that_holds_a_third_of_the_rows(spark):
     finally:
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_messages_of_one_day_are_appended_without_a_shuffle(spark, tmp_path):
+    made_up = [(f"n{i}", dt.date(2002, 1, 1), "critical", ["a@example.org"]) for i in range(6)]
+    rows = spark.createDataFrame(made_up, "notice_id string, run_date date, job string, recipients array<string>").repartition(3)
+    rows.write.parquet(f"{tmp_path}/staged")
+    staged = spark.read.parquet(f"{tmp_path}/staged")
+    tracker, group = spark.sparkContext.statusTracker(), f"append-{tmp_path.name}"
+    spark.sparkContext.setJobGroup(group, "append")
+    try:
+        write_outbox(staged.where("notice_id < 'n4'"), f"{tmp_path}/outbox", ["critical"], dt.date(2002, 1, 1))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert [len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(group)] == [1]
+    write_outbox(staged, f"{tmp_path}/outbox", ["critical"], dt.date(2002, 1, 1))
+    assert sorted(r["notice_id"] for r in read_outbox(spark, f"{tmp_path}/outbox").collect()) == [n for n, *_ in made_up]
