@@ -100,3 +100,14 @@ def test_messages_of_one_day_are_appended_without_a_shuffle(spark, tmp_path):
     assert [len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(group)] == [1]
     write_outbox(staged, f"{tmp_path}/outbox", ["critical"], dt.date(2002, 1, 1))
     assert sorted(r["notice_id"] for r in read_outbox(spark, f"{tmp_path}/outbox").collect()) == [n for n, *_ in made_up]
+
+
+def test_known_notices_are_left_out_and_the_others_keep_their_ranks(spark, sf0001):
+    source = ParquetSource(spark, sf0001)
+    approvals, contacts, people = (source.read(n) for n in ("irb_submissions", "projectemails", "investigators"))
+    for build in (lambda *known: escalation.escalation_notices(approvals, contacts, NEEDS_ATTENTION, DEFAULT, *known),
+                  lambda *known: certificates.certificate_notices(people, REMINDER, DEFAULT, *known)):
+        every = build()
+        rest = build(every.where("notice_rank % 2 = 0").select("notice_id"))
+        expected = {r["notice_id"]: r for r in every.collect() if r["notice_rank"] % 2}
+        assert {r["notice_id"]: r for r in rest.collect()} == expected and expected
