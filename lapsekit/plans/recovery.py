@@ -54,8 +54,7 @@ def missed_reminders(spark: SparkSession, tables: Mapping[str, DataFrame], param
     for name in closing.CHANGED:
         versions = VersionedTable(spark, store.table(name))
         reset[name] = versions.read(versions.write_once(closing.apply_changes(tables[name], changes, name), f"reset {state}"))
-    given = daily.day_messages(spark, tables, params, store, state).select("notice_id")
-    owed = written(daily.day_messages(spark, reset, params, store, f"{state}+reset").where(F.col("kind") == "reminder").join(
-        given, "notice_id", "left_anti"), "missed-reminders")
+    given = daily.day_messages(spark, tables, params, store, state).select("job", "notice_id")
+    owed = daily.day_messages(spark, reset, params, store, f"{state}+owed", known=given).where(F.col("kind") == "reminder")
     write_outbox(owed, store.outbox, [rule.job for rule in daily.ORDER], params.as_of)
     return owed
