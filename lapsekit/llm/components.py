@@ -13,7 +13,7 @@ def _large_star(links: DataFrame) -> DataFrame:
     both = links.union(links.select("low", "high")).toDF("node", "other")
     least = both.groupBy("node").agg(F.min("other").alias("_least"))
     return (
-        both.where("other > node").join(least, "node")
+        both.where("other > node").join(least.hint("merge"), "node")
         .select(F.col("other").alias("high"), F.least("_least", "node").alias("low")).distinct()
     )
 
@@ -21,7 +21,7 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
     least = links.groupBy("high").agg(F.min("low").alias("_least"))
-    moved = links.join(least, "high").where("low > _least").select(F.col("low").alias("high"), F.col("_least").alias("low"))
+    moved = links.join(least.hint("merge"), "high").where("low > _least").select(F.col("low").alias("high"), F.col("_least").alias("low"))
     return moved.union(least.select("high", F.col("_least").alias("low"))).distinct()
 
 
@@ -31,7 +31,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two columns of one orderable type; direction, repeats and
     links of a node to itself do not matter. Each round writes its links to
     shared storage, and the rounds grow with the logarithm of the longest
-    chain. A node's neighbours are never gathered in one row.
+    chain. A node's neighbours are never gathered in one row, and the joins sort
+    and merge, so that no links are gathered in the driver: links of a large
+    component take far more memory than their files suggest to Spark.
     """
     a, b = links.columns
     links = written(

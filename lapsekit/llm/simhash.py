@@ -98,10 +98,14 @@ def near_duplicate_groups(
     of thousands of copies costs one entry. Null and empty texts share
     fingerprint 0 and link like any other. A null id keeps its fingerprint but
     names no group (its component is the group's smallest id, or null).
+
+    The joins are told to sort and merge, as each side can have a row per
+    document. Their files are so small that Spark would otherwise gather
+    the fingerprints of a large corpus in the driver.
     """
     prints = written(fingerprints(docs, shingle_words, id_col, text_col), "fingerprints")
     distinct = written(prints.groupBy("fingerprint").agg(F.min("id").alias("id")), "distinct-fingerprints")
     parts = connected_components(fingerprint_links(distinct, max_bits))
-    grouped = distinct.join(parts, distinct["id"] == parts["node"], "left").select(
+    grouped = distinct.join(parts.hint("merge"), distinct["id"] == parts["node"], "left").select(
         "fingerprint", F.coalesce("component", "id").alias("component"))
-    return prints.join(grouped, "fingerprint")
+    return prints.join(grouped.hint("merge"), "fingerprint")

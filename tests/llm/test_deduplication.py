@@ -7,10 +7,12 @@ import random
 import pytest
 import xxhash
 
+from lapsekit.llm import components
 from lapsekit.llm.components import connected_components
 from lapsekit.llm.line_alignment import patience, without_repeated_blocks
 from lapsekit.llm.repeated_passages import repeated_passages
 from lapsekit.llm.simhash import fingerprint, fingerprint_links, near_duplicate_groups
+from lapsekit.llm.tables import written
 
 DOCS = "doc_id long, text string, fingerprint string, line string"
 
@@ -59,6 +61,23 @@ def test_values_looked_up_are_never_gathered_in_the_driver(spark, tmp_path):
     assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
 
 
+def test_groups_and_links_are_never_gathered_in_the_driver(spark, monkeypatch):
+    plans = []
+
+    def planned(df, label):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return written(df, label)
+
+    monkeypatch.setattr(components, "written", planned)
+    chain = components.connected_components(spark.createDataFrame([(1, 2), (2, 3), (4, 3)], "a long, b long"))
+    assert {r["node"]: r["component"] for r in chain.collect()} == dict.fromkeys([1, 2, 3, 4], 1)
+    groups = near_duplicate_groups(_documents(spark, [(1, "one two three"), (2, "one two three"), (3, None)]), 3, 2)
+    assert {r["id"]: r["component"] for r in groups.collect()} == {1: 1, 2: 1, 3: 3}
+    plans.append(groups._jdf.queryExecution().executedPlan().toString())
+    assert sum("SortMergeJoin" in plan for plan in plans) > 2
+    assert not any("Broadcast" in plan for plan in plans)
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 140)] + [(7, 7), (101, 100)]
     got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
